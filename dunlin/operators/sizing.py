@@ -1,0 +1,20 @@
+"""Broadcast a join side only when its size is known to be small.
+
+``broadcast_if_small`` counts the rows of a candidate side (one distributed
+job over that side alone) and marks it for broadcast only when the count is
+within the limit; otherwise the join is left to Catalyst and adaptive
+execution (sort-merge, with skew splitting). The limit is in rows, so the
+check does not depend on file-size estimates.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+DEFAULT_BROADCAST_ROWS = 2_000_000
+
+
+def broadcast_if_small(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+    rows = df.count()
+    return F.broadcast(df) if rows <= max_rows else df

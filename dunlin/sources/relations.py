@@ -43,7 +43,7 @@ def _classified(lines: DataFrame, rels: tuple[str, ...], n_fields: int,
     def field(pos: int) -> Column:
         return F.try_element_at(f, F.lit(pos + 1))
 
-    typed = {pos: F.when(field(pos).rlike(pattern), F.expr(f"try_cast(split(line, ',', -1)[{pos}] AS {kind})"))
+    typed = {pos: F.when(field(pos).rlike(pattern), field(pos).try_cast(kind))
              for pos, (pattern, kind) in numeric.items()}
     reason: Column = F.when(F.size(f) != n_fields, F.lit(f"expected {n_fields} fields"))
     for pos, (pattern, kind) in numeric.items():
