@@ -8,11 +8,16 @@ in SQL over a view named ``user_log``.
 
 from __future__ import annotations
 
+import logging
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dunlin.functions.time import utc_date
 from dunlin.operators import commerce as C
+from dunlin.operators.approx import activity_quantiles, approx_distinct_buyers, top_brand_views_estimate
+from dunlin.operators.sampling import sample_by_action
 from dunlin.operators.relational import select_equal
 from dunlin.sources.tables import USER_LOG_COLUMNS, read_table
 from dunlin.sources.text_sinks import delimited, write_lines
@@ -293,3 +298,77 @@ def select_purchase_rows(spark: SparkSession, tables_dir: str, **equalities) ->
 
 
 SELECT_PURCHASE_ROWS_SQL = "SELECT * FROM user_log WHERE action = '2' AND gender = '0'"
+
+
+def approx_distinct_buyers_by_province(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Estimated distinct buyers per province (HyperLogLog++, 1% standard error)."""
+    return approx_distinct_buyers(user_log(spark, tables_dir), ["province"])
+
+
+def approx_top_brand_views(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
+    return top_brand_views_estimate(user_log(spark, tables_dir), k)
+
+
+def approx_user_activity_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Approximate median, 90th and 99th percentile of valid-action rows per user."""
+    return activity_quantiles(user_log(spark, tables_dir))
+
+
+def sample_log_by_action(spark: SparkSession, tables_dir: str, fraction: float = 0.01,
+                         seed: int = 42) -> DataFrame:
+    """A repeatable one-percent sample of valid-action rows, stratified by action."""
+    return sample_by_action(user_log(spark, tables_dir), fraction, seed)
+
+
+RANKINGS = ("category_sales", "item_sales", "brand_views")
+
+# The warehouse brand query, run as SQL over the loaded log as a cross-check.
+BRAND_VIEWS_WAREHOUSE_SQL = """
+SELECT CAST(row_number() OVER (ORDER BY count(*) DESC, brand_id) AS INT) AS rank, brand_id, count(*) AS n
+FROM {table} WHERE action = '0' AND brand_id IS NOT NULL
+GROUP BY brand_id ORDER BY n DESC, brand_id LIMIT {k}"""
+
+
+def _differences(a: DataFrame, b: DataFrame) -> DataFrame:
+    return a.exceptAll(b).withColumn("side", F.lit("job")).unionByName(
+        b.exceptAll(a).withColumn("side", F.lit("check")))
+
+
+def shop_rankings_job(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
+                      mode: str = "error", k: int = 10) -> DataFrame:
+    """Per-province top categories and products by purchases, and top viewed brands.
+
+    The product ranking is compared with the product-sales job and the brand
+    ranking with the warehouse brand query run as SQL over a view of the log;
+    differing rows are logged and, with ``out_dir``, written to
+    ``<out_dir>/differences``. The rankings go to ``<out_dir>/rankings``.
+    """
+    log_ = user_log(spark, tables_dir)
+    items = C.top_items_by_sales(log_, k)
+    cats = C.top_categories_by_sales(log_, k)
+    brands = C.top_brands_by_views(log_, k)
+    rows = (cats.select(F.lit("category_sales").alias("ranking"), "province", "rank", F.col("cat_id").alias("id"), "n")
+            .unionByName(items.select(F.lit("item_sales").alias("ranking"), "province", "rank",
+                                      F.col("item_id").alias("id"), "n"))
+            .unionByName(brands.select(F.lit("brand_views").alias("ranking"), F.lit(None).cast("string").alias("province"),
+                                       "rank", F.col("brand_id").alias("id"), "n")))
+    view = f"shop_log_{uuid.uuid4().hex[:12]}"
+    log_.createOrReplaceTempView(view)
+    checked_brands = spark.sql(BRAND_VIEWS_WAREHOUSE_SQL.format(table=view, k=k))
+    product_job = sales_top_items_job(spark, tables_dir, k=k)
+    diffs = (_differences(items, product_job).withColumn("check", F.lit("item_sales"))
+             .unionByName(_differences(brands.select("rank", "brand_id", "n"), checked_brands)
+                          .withColumn("check", F.lit("brand_views")), allowMissingColumns=True))
+    differing = diffs.count()
+    if differing:
+        logging.getLogger(__name__).warning("shop rankings disagree with their cross-checks in %d rows", differing)
+    if out_dir:
+        rows.write.mode(mode).parquet(f"{out_dir}/rankings")
+        diffs.write.mode(mode).parquet(f"{out_dir}/differences")
+    return rows
+
+
+SHOP_RANKINGS_JOB_SQL = (
+    "SELECT 'category_sales' AS ranking, province, rank, cat_id AS id, n FROM (" + CATEGORY_SALES_TOP10_SQL + ") a"
+    " UNION ALL SELECT 'item_sales', province, rank, item_id, n FROM (" + SALES_TOP_ITEMS_JOB_SQL + ") b"
+    " UNION ALL SELECT 'brand_views', NULL, rank, brand_id, n FROM (" + WAREHOUSE_TOP_BRAND_VIEWS_SQL + ") c")
