@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from dunlin.functions.numeric import int32_running_sum
 from dunlin.operators.sizing import DEFAULT_BROADCAST_ROWS, broadcast_if_small
+from dunlin.session import checkpoint_root
 
 
 def _terms(m: DataFrame, n: DataFrame, broadcast_rows: int | None) -> DataFrame:
@@ -49,8 +50,11 @@ def power_chain(m: DataFrame, n: DataFrame, times: int,
 
     The power of the square matrix N is formed first (its size is fixed by its
     shape), so the large matrix M is joined only once however long the chain.
+    Each power is checkpointed to the shared checkpoint folder, which cuts its
+    lineage so later steps neither recompute nor re-plan it.
     """
+    checkpoint_root(n.sparkSession)
     power = n
     for _ in range(times - 1):
-        power = multiply(power, n, broadcast_rows)
+        power = multiply(power, n, broadcast_rows).checkpoint()
     return multiply(m, power, broadcast_rows).filter(F.col("v") != 0)

@@ -4,11 +4,14 @@
 job over that side alone) and marks it for broadcast only when the count is
 within the limit; otherwise the join is left to Catalyst and adaptive
 execution (sort-merge, with skew splitting). The limit is in rows, so the
-check does not depend on file-size estimates.
+check does not depend on file-size estimates. The counted side is persisted
+while it is counted, so the broadcast reuses it instead of recomputing it;
+a side over the limit is released again.
 """
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -16,5 +19,8 @@ DEFAULT_BROADCAST_ROWS = 2_000_000
 
 
 def broadcast_if_small(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
-    rows = df.count()
-    return F.broadcast(df) if rows <= max_rows else df
+    kept = df.persist(StorageLevel.MEMORY_AND_DISK)
+    if kept.count() <= max_rows:
+        return F.broadcast(kept)
+    kept.unpersist()
+    return df
