@@ -104,11 +104,23 @@ def latest_per_key(df: DataFrame, key: str, order: str, payload: Sequence[str])
 
 
 def merge_latest(left: DataFrame, right: DataFrame, key: str, order: str,
-                 left_payload: Sequence[str], right_payload: Sequence[str]) -> DataFrame:
-    """One row per key present on both sides; on each side the latest row wins."""
-    lw = latest_per_key(left, key, order, left_payload).drop(order)
-    rw = latest_per_key(right, key, order, right_payload).drop(order)
-    return lw.join(rw, key, "inner").select(key, *left_payload, *right_payload)
+                 left_payload: Sequence[str], right_payload: Sequence[str],
+                 unmatched: str = "drop") -> DataFrame:
+    """One row per key; on each side the row with the largest ``order`` wins.
+
+    ``unmatched="drop"`` keeps keys present on both sides only;
+    ``unmatched="error"`` fails the query when any key is on one side only.
+    """
+    lw = latest_per_key(left, key, order, left_payload).drop(order).withColumn("_l", F.lit(True))
+    rw = latest_per_key(right, key, order, right_payload).drop(order).withColumn("_r", F.lit(True))
+    if unmatched == "drop":
+        return lw.join(rw, key, "inner").select(key, *left_payload, *right_payload)
+    if unmatched != "error":
+        raise ValueError("unmatched must be 'drop' or 'error'")
+    both = lw.join(rw, key, "full")
+    check = F.when(F.col("_l").isNull() | F.col("_r").isNull(),
+                   F.raise_error(F.concat(F.lit("key on one side only: "), F.col(key).cast("string"))))
+    return both.filter(F.coalesce(check.cast("boolean"), F.lit(True))).select(key, *left_payload, *right_payload)
 
 
 def one_sided_keys(left: DataFrame, right: DataFrame, key: str,
