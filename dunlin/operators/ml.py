@@ -91,11 +91,13 @@ def feature_pipeline(columns: Sequence[str] = FEATURE_COLUMNS) -> Pipeline:
     ])
 
 
-def classifier(algorithm: str, label: str = "label", max_categories: int = 32):
+def classifier(algorithm: str, label: str = "label", max_categories: int = 32, train_rows: int | None = None):
     """An unfitted estimator for one of ``ALGORITHMS``.
 
-    Linear models and naive Bayes read the one-hot ``features``; the forest
-    reads ``category_features`` with enough bins for the largest category.
+    Linear models and naive Bayes read the one-hot ``features``. The forest
+    reads ``category_features`` with a bin per category value; Spark caps the
+    bins at the number of training rows, so with fewer rows than the largest
+    category has values the forest reads the one-hot vector instead.
     """
     if algorithm == "logistic":
         return LogisticRegression(labelCol=label, maxIter=30, regParam=0.001, elasticNetParam=0.0)
@@ -104,7 +106,9 @@ def classifier(algorithm: str, label: str = "label", max_categories: int = 32):
     if algorithm == "naive_bayes":
         return NaiveBayes(labelCol=label, modelType="multinomial", smoothing=1.0)
     if algorithm == "random_forest":
-        return RandomForestClassifier(labelCol=label, featuresCol="category_features", numTrees=20,
+        nominal = train_rows is None or train_rows > max_categories
+        return RandomForestClassifier(labelCol=label, featuresCol="category_features" if nominal else "features",
+                                      numTrees=20,
                                       maxDepth=5, seed=42, featureSubsetStrategy="all",
                                       maxBins=max(32, max_categories + 1))
     raise ValueError(f"unknown algorithm {algorithm!r}; expected one of {ALGORITHMS}")
@@ -116,9 +120,12 @@ def category_sizes(encoder: PipelineModel) -> list[int]:
     return [len(labels) + 1 for labels in indexer.labelsArray]
 
 
-def fit(encoded_train: DataFrame, algorithm: str, label: str = "label", max_categories: int = 32):
+def fit(encoded_train: DataFrame, algorithm: str, label: str = "label", max_categories: int = 32,
+        train_rows: int | None = None):
     """Fit one classifier on rows that already carry the encoded features."""
-    return classifier(algorithm, label, max_categories).fit(
+    if algorithm == "random_forest" and train_rows is None:
+        train_rows = encoded_train.count()
+    return classifier(algorithm, label, max_categories, train_rows).fit(
         encoded_train.withColumn(label, F.col(label).cast("double")))
 
 

@@ -67,8 +67,8 @@ class Prepared:
         self.counts = ml.class_counts(self.train)
         self.max_categories = max(ml.category_sizes(self.encoder))
 
-    def fit(self, rows: DataFrame, algorithm: str):
-        return ml.fit(rows, algorithm, max_categories=self.max_categories)
+    def fit(self, rows: DataFrame, algorithm: str, train_rows: int | None = None):
+        return ml.fit(rows, algorithm, max_categories=self.max_categories, train_rows=train_rows)
 
 
 def _single_model(spark: SparkSession, tables_dir: str, algorithm: str,
@@ -137,7 +137,7 @@ def _sweep(prep: Prepared, algorithms, ratios, workers: int = 4):
         algorithm, ratio = setting
         train = ml.resample_class_ratio(prep.train, ratio, counts=prep.counts)
         rows = train.count()
-        model = prep.fit(train, algorithm)
+        model = prep.fit(train, algorithm, rows)
         report = ml.accuracy_report(ml.predict(model, prep.test)).first()
         return algorithm, float(ratio), rows, float(report["accuracy"]), float(report["majority_share"]), model
 
