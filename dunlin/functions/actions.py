@@ -18,10 +18,19 @@ VALID_ACTIONS = (ACTION_VIEW, ACTION_CART, ACTION_PURCHASE, ACTION_FOLLOW)
 
 
 def is_action(code: str, column: str = "action") -> Column:
-    """True where the stored code equals ``code`` exactly (null is never true)."""
-    return F.coalesce(F.col(column) == F.lit(code), F.lit(False))
+    """True where the stored code equals ``code`` exactly.
+
+    A null code gives null, which filters and conditional counts treat as
+    false; the plain comparison is pushed down to the Parquet scan.
+    """
+    return F.col(column) == F.lit(code)
 
 
 def is_valid_action(column: str = "action") -> Column:
-    """True where the stored code is one of the four actions."""
-    return F.coalesce(F.col(column).isin(*VALID_ACTIONS), F.lit(False))
+    """True where the stored code is one of the four actions (pushed down as ``In``)."""
+    return F.col(column).isin(*VALID_ACTIONS)
+
+
+def is_invalid_action(column: str = "action") -> Column:
+    """True where the code is anything else, a null code included."""
+    return ~F.coalesce(F.col(column).isin(*VALID_ACTIONS), F.lit(False))

@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dunlin.functions.actions import (ACTION_CART, ACTION_FOLLOW, ACTION_PURCHASE, ACTION_VIEW,
-                                      is_action, is_valid_action)
+                                      is_action, is_invalid_action, is_valid_action)
 from dunlin.functions.numeric import ratio
 from dunlin.functions.time import utc_date, utc_hour_start, utc_micros
 from dunlin.operators.ranking import rank_by_count
@@ -177,7 +177,7 @@ def quality_report(log: DataFrame, allowance: dt.timedelta = LATE_AFTER) -> Data
     counts = dedup_with_copies(log).agg(
         F.coalesce(F.sum("copies"), F.lit(0)).cast("long").alias("total"),
         F.count(F.lit(1)).alias("distinct_rows"),
-        copies_where(~is_valid_action()).alias("invalid_action"),
+        copies_where(is_invalid_action()).alias("invalid_action"),
         copies_where(F.col("brand_id").isNull()).alias("null_brand"),
         copies_where(F.col("age_range").isNull()).alias("null_age_range"),
         copies_where(F.col("gender").isNull()).alias("null_gender"),

@@ -17,10 +17,13 @@ from pyspark.sql import functions as F
 
 
 def select_equal(df: DataFrame, **values) -> DataFrame:
-    """Whole rows matching every ``column = value``; a null never matches."""
+    """Whole rows matching every ``column = value``; a null never matches.
+
+    Plain equalities, so the scan receives them as pushed filters.
+    """
     cond = F.lit(True)
     for column, value in values.items():
-        cond = cond & F.coalesce(F.col(column) == F.lit(value), F.lit(False))
+        cond = cond & (F.col(column) == F.lit(value))
     return df.filter(cond)
 
 
@@ -57,6 +60,24 @@ def compare_sets(a: DataFrame, b: DataFrame, columns: Sequence[str] | None = Non
     return tagged.groupBy(*cols).agg(F.max("_a").alias("in_a"), F.max("_b").alias("in_b"))
 
 
+def compare_tagged(rows: DataFrame, side: str, a_value: str, b_value: str,
+                   columns: Sequence[str]) -> DataFrame:
+    """Like ``compare_sets`` for rows of both inputs in one frame, told apart by ``side``.
+
+    Both inputs come from one scan, and one aggregation gives the flags.
+    """
+    return rows.groupBy(*columns).agg(F.max(F.col(side) == a_value).alias("in_a"),
+                                      F.max(F.col(side) == b_value).alias("in_b"))
+
+
+def operations_from_flags(flags: DataFrame, cols: Sequence[str], op_col: str = "op") -> DataFrame:
+    """Expand ``in_a``/``in_b`` flags into ``(op, row)`` rows for the three operations."""
+    ops = F.array(F.lit("union"),
+                  F.when(F.col("in_a") & F.col("in_b"), F.lit("intersection")),
+                  F.when(F.col("in_b") & ~F.col("in_a"), F.lit("difference")))
+    return flags.select(F.explode(F.filter(ops, lambda x: x.isNotNull())).alias(op_col), *cols)
+
+
 def set_operations(a: DataFrame, b: DataFrame, columns: Sequence[str] | None = None,
                    op_col: str = "op") -> DataFrame:
     """``(op, row)`` for union, intersection and difference ``b - a`` in one pass.
@@ -65,11 +86,7 @@ def set_operations(a: DataFrame, b: DataFrame, columns: Sequence[str] | None = N
     both and ``'difference'`` for rows of ``b`` absent from ``a``.
     """
     cols = list(columns or a.columns)
-    flags = compare_sets(a, b, cols)
-    ops = F.array(F.lit("union"),
-                  F.when(F.col("in_a") & F.col("in_b"), F.lit("intersection")),
-                  F.when(F.col("in_b") & ~F.col("in_a"), F.lit("difference")))
-    return (flags.select(F.explode(F.filter(ops, lambda x: x.isNotNull())).alias(op_col), *cols))
+    return operations_from_flags(compare_sets(a, b, cols), cols, op_col)
 
 
 def set_union(a: DataFrame, b: DataFrame) -> DataFrame:

@@ -57,16 +57,23 @@ def top_terms(tf: DataFrame, k: int = 100) -> DataFrame:
 
 
 def document_token_stats(corpus: DataFrame) -> DataFrame:
-    """Per document: lines, empty lines, token occurrences and distinct terms."""
-    per_line = corpus.select("doc", F.size(tokens("text")).alias("n"))
-    lines = per_line.groupBy("doc").agg(
-        F.count(F.lit(1)).alias("lines"),
-        F.count_if(F.col("n") == 0).cast("long").alias("empty_lines"),
-        F.sum("n").cast("long").alias("tokens"))
-    distinct = term_frequency(corpus).groupBy("doc").agg(F.count(F.lit(1)).alias("distinct_terms"))
-    return (lines.join(distinct, "doc", "left")
-            .select("doc", "lines", "empty_lines", "tokens",
-                    F.coalesce("distinct_terms", F.lit(0)).cast("long").alias("distinct_terms")))
+    """Per document: lines, empty lines, token occurrences and distinct terms.
+
+    One scan: each line yields a marker row (null term) carrying its line
+    counts plus one row per token; grouping by (doc, term) then by doc gives
+    every statistic.
+    """
+    per_line = corpus.select("doc", tokens("text").alias("t"))
+    rows = per_line.select("doc", F.explode(F.concat(F.array(F.lit(None).cast("string")), F.col("t"))).alias("term"),
+                           (F.size("t") == 0).alias("empty"))
+    per_term = rows.groupBy("doc", "term").agg(F.count(F.lit(1)).alias("c"),
+                                                F.count_if(F.col("empty")).alias("e"))
+    marker = F.col("term").isNull()
+    return per_term.groupBy("doc").agg(
+        F.coalesce(F.sum(F.when(marker, F.col("c"))), F.lit(0)).cast("long").alias("lines"),
+        F.coalesce(F.sum(F.when(marker, F.col("e"))), F.lit(0)).cast("long").alias("empty_lines"),
+        F.coalesce(F.sum(F.when(~marker, F.col("c"))), F.lit(0)).cast("long").alias("tokens"),
+        F.count("term").alias("distinct_terms"))
 
 
 def conjunctive_search(tf: DataFrame, terms: Sequence[str]) -> DataFrame:

@@ -12,8 +12,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dunlin.operators.relational import (latest_per_key, merge_latest, natural_join,
-                                         one_sided_keys, project, select_cases, set_operations)
+from dunlin.operators.relational import (compare_tagged, latest_per_key, merge_latest, natural_join,
+                                         one_sided_keys, operations_from_flags, project, select_cases)
 from dunlin.session import run_folder
 from dunlin.sources.relations import Parsed, parse_ra, parse_rb, raw_lines
 from dunlin.sources.tables import read_table
@@ -113,9 +113,7 @@ def set_operations_job(spark: SparkSession, tables_dir: str, out_dir: str | None
                        mode: str = "error") -> DataFrame:
     """Intersection, difference (Ra2 - Ra1) and union of Ra1 and Ra2 as whole raw lines."""
     lines = raw_lines(rel_lines(spark, tables_dir), ("Ra1", "Ra2"))
-    a = lines.filter(F.col("rel") == "Ra1").select("line")
-    b = lines.filter(F.col("rel") == "Ra2").select("line")
-    result = set_operations(a, b, ["line"])
+    result = operations_from_flags(compare_tagged(lines, "rel", "Ra1", "Ra2", ["line"]), ["line"])
     if out_dir:
         write_sections([(op, result.filter(F.col("op") == op), "line", ["line"])
                         for op in SET_SECTIONS], out_dir, mode)
@@ -137,9 +135,8 @@ def typed_set_operations(spark: SparkSession, tables_dir: str, quarantine_dir: s
     """Union, intersection and difference (Ra2 - Ra1) of the tuple files as typed rows."""
     parsed = parse_ra(rel_lines(spark, tables_dir), ("Ra1", "Ra2"), keep_rel=True)
     _quarantine(parsed, quarantine_dir, mode)
-    a = parsed.rows.filter(F.col("rel") == "Ra1").select(*RA_COLUMNS)
-    b = parsed.rows.filter(F.col("rel") == "Ra2").select(*RA_COLUMNS)
-    return set_operations(a, b, RA_COLUMNS)
+    flags = compare_tagged(parsed.rows, "rel", "Ra1", "Ra2", RA_COLUMNS)
+    return operations_from_flags(flags, RA_COLUMNS)
 
 
 TYPED_SET_OPERATIONS_SQL = """

@@ -26,6 +26,13 @@ class ParsedCells(NamedTuple):
 def _distinct_lines(lines: DataFrame, max_i: int | None, max_j: int | None) -> DataFrame:
     """Distinct lines with copy counts, typed fields and a format/range reason."""
     counted = lines.groupBy("line").agg(F.count(F.lit(1)).alias("copies"))
+    return _judged_rows(counted, max_i, max_j)
+
+
+def _judged_rows(counted: DataFrame, max_i: int | None, max_j: int | None) -> DataFrame:
+    """Typed fields and a format/range reason for each line (null reason when fine)."""
+    if "copies" not in counted.columns:
+        counted = counted.withColumn("copies", F.lit(1).cast("long"))
     ok_format = F.col("line").rlike(CELL_PATTERN)
     i = F.regexp_extract("line", CELL_PATTERN, 1).try_cast("bigint")
     j = F.regexp_extract("line", CELL_PATTERN, 2).try_cast("bigint")
@@ -44,11 +51,17 @@ def _distinct_lines(lines: DataFrame, max_i: int | None, max_j: int | None) -> D
 
 
 def parse_cells(lines: DataFrame, max_i: int | None = None, max_j: int | None = None) -> ParsedCells:
-    """Typed cells of one matrix from its raw lines (a ``line`` column)."""
+    """Typed cells of one matrix from its raw lines (a ``line`` column).
+
+    The cells need one shuffle: every well-formed line in range goes straight
+    to its cell, where the smallest and largest value tell a conflict apart
+    (exact repeats cannot, so they need no de-duplication first). The
+    distinct lines with copy counts, for rejects and reports, are a separate
+    aggregation that only runs when asked for.
+    """
     distinct = _distinct_lines(lines, max_i, max_j)
-    candidates = distinct.filter(F.col("reason").isNull())
-    per_cell = (candidates.groupBy("i", "j")
-                .agg(F.min("v").alias("lo"), F.max("v").alias("hi")))
+    per_cell = (_judged_rows(lines, max_i, max_j).filter(F.col("reason").isNull())
+                .groupBy("i", "j").agg(F.min("v").alias("lo"), F.max("v").alias("hi")))
     conflicts = per_cell.filter(F.col("lo") != F.col("hi")).select("i", "j", F.lit(True).alias("conflict"))
     cells = per_cell.filter(F.col("lo") == F.col("hi")).select("i", "j", F.col("hi").alias("v"))
     judged = (distinct.join(conflicts, ["i", "j"], "left")

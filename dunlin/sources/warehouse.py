@@ -24,7 +24,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dunlin.functions.actions import is_valid_action
+from dunlin.functions.actions import is_invalid_action, is_valid_action
 from dunlin.functions.time import utc_date
 from dunlin.sources.tables import USER_LOG_COLUMNS, USER_LOG_SCHEMA, check_schema
 
@@ -39,9 +39,8 @@ class Validated(NamedTuple):
 
 def validate_log(log: DataFrame) -> Validated:
     check_schema(log, USER_LOG_SCHEMA, "user_log")
-    valid = is_valid_action()
-    rows = log.filter(valid).withColumn("event_date", utc_date("event_time"))
-    rejects = log.filter(~valid).withColumn("reason", F.lit("invalid action code"))
+    rows = log.filter(is_valid_action()).withColumn("event_date", utc_date("event_time"))
+    rejects = log.filter(is_invalid_action()).withColumn("reason", F.lit("invalid action code"))
     return Validated(rows, rejects)
 
 

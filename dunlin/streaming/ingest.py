@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dunlin.functions.actions import is_valid_action
+from dunlin.functions.actions import is_invalid_action, is_valid_action
 from dunlin.functions.time import utc_date
 from dunlin.session import run_folder
 from dunlin.sources.tables import USER_LOG_COLUMNS, USER_LOG_SCHEMA
@@ -34,7 +34,7 @@ def ingest_log_stream(spark: SparkSession, source_dir: str, table_dir: str, chec
         for column in REQUIRED:
             fits = fits & F.col(column).isNotNull()
         reason = (F.when(~fits, F.lit("missing required field"))
-                  .when(~is_valid_action(), F.lit("invalid action code")))
+                  .when(is_invalid_action(), F.lit("invalid action code")))
         judged = batch.withColumn("reason", reason).cache()
         write_batch(judged.filter(F.col("reason").isNotNull()), quarantine_dir, batch_id)
         good = (judged.filter(F.col("reason").isNull()).select(*USER_LOG_COLUMNS)
