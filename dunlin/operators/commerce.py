@@ -14,7 +14,7 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from dunlin.functions.actions import (ACTION_CART, ACTION_FOLLOW, ACTION_PURCHASE, ACTION_VIEW,
@@ -193,3 +193,16 @@ def quality_report(log: DataFrame, allowance: dt.timedelta = LATE_AFTER) -> Data
 
 def with_event_date(log: DataFrame) -> DataFrame:
     return log.withColumn("event_date", utc_date("event_time"))
+
+
+def province_spellings(log: DataFrame) -> DataFrame:
+    """Stored province spellings grouped by their case- and space-folded form.
+
+    One row per stored spelling: its folded form, rows, and how many stored
+    spellings share that form (more than one means the log spells it several
+    ways). The window runs over one row per spelling, not over log rows.
+    """
+    counts = (with_province(log).groupBy("province").agg(F.count(F.lit(1)).alias("rows"))
+              .withColumn("canonical", F.lower(F.trim("province"))))
+    return counts.select("canonical", "province", "rows",
+                         F.count(F.lit(1)).over(Window.partitionBy("canonical")).alias("variants"))

@@ -85,3 +85,28 @@ def conjunctive_search(tf: DataFrame, terms: Sequence[str]) -> DataFrame:
     return (hits.groupBy("doc")
             .agg(F.count(F.lit(1)).alias("_n"), F.min("tf").alias("min_tf"), F.sum("tf").cast("long").alias("total_tf"))
             .filter(F.col("_n") == len(wanted)).drop("_n"))
+
+
+def document_fingerprints(corpus: DataFrame) -> DataFrame:
+    """Per document, an order-aware fingerprint of its lines, built without gathering them.
+
+    Each line is hashed with its line number and the 64-bit hashes are summed
+    in two 32-bit halves, so the fingerprint is an ordinary aggregate.
+    """
+    h = F.xxhash64("line_no", "text")
+    low = h.bitwiseAND(F.lit(0xFFFFFFFF))
+    high = F.shiftrightunsigned(h, 32)
+    return corpus.groupBy("doc").agg(F.count(F.lit(1)).alias("lines"), F.sum(low).alias("h1"), F.sum(high).alias("h2"))
+
+
+def duplicate_documents(corpus: DataFrame) -> DataFrame:
+    """Documents whose lines equal another document's, line for line.
+
+    One row per such document: ``first_doc`` (the smallest name with the same
+    content) and ``copies`` (documents with that content).
+    """
+    prints = document_fingerprints(corpus)
+    groups = (prints.groupBy("lines", "h1", "h2")
+              .agg(F.min("doc").alias("first_doc"), F.count(F.lit(1)).alias("copies"))
+              .filter(F.col("copies") > 1))
+    return prints.join(groups, ["lines", "h1", "h2"]).select("doc", "first_doc", "copies")

@@ -372,3 +372,15 @@ SHOP_RANKINGS_JOB_SQL = (
     "SELECT 'category_sales' AS ranking, province, rank, cat_id AS id, n FROM (" + CATEGORY_SALES_TOP10_SQL + ") a"
     " UNION ALL SELECT 'item_sales', province, rank, item_id, n FROM (" + SALES_TOP_ITEMS_JOB_SQL + ") b"
     " UNION ALL SELECT 'brand_views', NULL, rank, brand_id, n FROM (" + WAREHOUSE_TOP_BRAND_VIEWS_SQL + ") c")
+
+
+def province_spelling_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each stored province spelling with its rows and the number of spellings of the same name."""
+    return C.province_spellings(user_log(spark, tables_dir))
+
+
+PROVINCE_SPELLING_REPORT_SQL = """
+WITH c AS (SELECT province, count(*) AS rows FROM user_log WHERE province IS NOT NULL GROUP BY province)
+SELECT lower(trim(province)) AS canonical, province, rows,
+       count(*) OVER (PARTITION BY lower(trim(province))) AS variants
+FROM c"""

@@ -31,6 +31,7 @@ CASES = [
     (Q.log_quality_report, Q.LOG_QUALITY_REPORT_SQL),
     (Q.log_dedup, Q.LOG_DEDUP_SQL),
     (Q.select_purchase_rows, Q.SELECT_PURCHASE_ROWS_SQL),
+    (Q.province_spelling_report, Q.PROVINCE_SPELLING_REPORT_SQL),
 ]
 
 
