@@ -37,10 +37,13 @@ def multiply_int32(m: DataFrame, n: DataFrame, broadcast_rows: int | None = DEFA
 
     The fold is not associative, so each output cell gathers its terms; a
     cell has at most one term per inner index, so the group is bounded by the
-    inner dimension, not by the data volume.
+    inner dimension, not by the data volume. A partial gather before the
+    shuffle would reduce nothing (it keeps every term), so the products are
+    shuffled by output cell first; the shuffle is then sized by the product
+    volume rather than by the smaller input the join expanded.
     """
-    terms = _terms(m, n, broadcast_rows)
-    grouped = terms.groupBy("i", "j").agg(F.array_sort(F.collect_list(F.struct("t", "p"))).alias("terms"))
+    terms = _terms(m, n, broadcast_rows).repartition("i", "j")
+    grouped = terms.groupBy("i", "j").agg(F.sort_array(F.collect_list(F.struct("t", "p"))).alias("terms"))
     return grouped.select("i", "j", int32_running_sum("terms").alias("v"))
 
 
