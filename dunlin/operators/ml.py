@@ -30,6 +30,8 @@ SPLIT_SEED = 42
 RESAMPLE_SEED = 43
 NULL_CATEGORY = "null"
 ALGORITHMS = ("logistic", "svm", "naive_bayes", "random_forest")
+# Largest category count the forest splits on directly (one bin per value).
+MAX_NOMINAL_BINS = 4096
 # Target positives per negative for the class-ratio sweep: 0.1, 0.2, ..., 1.0.
 SWEEP_RATIOS = tuple(round(0.1 * step, 1) for step in range(1, 11))
 
@@ -95,9 +97,10 @@ def classifier(algorithm: str, label: str = "label", max_categories: int = 32, t
     """An unfitted estimator for one of ``ALGORITHMS``.
 
     Linear models and naive Bayes read the one-hot ``features``. The forest
-    reads ``category_features`` with a bin per category value; Spark caps the
-    bins at the number of training rows, so with fewer rows than the largest
-    category has values the forest reads the one-hot vector instead.
+    reads ``category_features`` with a bin per category value. Spark caps the
+    bins at the number of training rows, and bins cost memory per tree node,
+    so with fewer rows than the largest category has values, or with more
+    than ``MAX_NOMINAL_BINS`` values, the forest reads the one-hot vector.
     """
     if algorithm == "logistic":
         return LogisticRegression(labelCol=label, maxIter=30, regParam=0.001, elasticNetParam=0.0)
@@ -106,7 +109,7 @@ def classifier(algorithm: str, label: str = "label", max_categories: int = 32, t
     if algorithm == "naive_bayes":
         return NaiveBayes(labelCol=label, modelType="multinomial", smoothing=1.0)
     if algorithm == "random_forest":
-        nominal = train_rows is None or train_rows > max_categories
+        nominal = max_categories <= MAX_NOMINAL_BINS and (train_rows is None or train_rows > max_categories)
         return RandomForestClassifier(labelCol=label, featuresCol="category_features" if nominal else "features",
                                       numTrees=20,
                                       maxDepth=5, seed=42, featureSubsetStrategy="all",
@@ -145,3 +148,9 @@ def accuracy_report(predictions: DataFrame, label: str = "label") -> DataFrame:
 
 def fit_features(train_rows: DataFrame) -> PipelineModel:
     return feature_pipeline().fit(train_rows)
+
+
+def predict_repeat_buyers(model: PipelineModel, unlabelled: DataFrame) -> DataFrame:
+    """Score pairs with a fitted pipeline (encoder and classifier): ``prediction`` 1 = will buy again."""
+    return (model.transform(unlabelled).withColumn("prediction", F.col("prediction").cast("int"))
+            .select(*unlabelled.columns, "prediction"))

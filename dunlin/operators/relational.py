@@ -149,3 +149,8 @@ def one_sided_keys(left: DataFrame, right: DataFrame, key: str,
     return (counts.filter((F.col("nl") == 0) | (F.col("nr") == 0))
             .select(key, F.when(F.col("nr") == 0, F.lit(left_name)).otherwise(F.lit(right_name)).alias("side"),
                     F.greatest("nl", "nr").alias("lines")))
+
+
+def sort_by_key(df: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Rows in key order, as a global sort (range-partitioned, part files in key order)."""
+    return df.orderBy(*keys)

@@ -177,8 +177,7 @@ def repeat_buyer_job(spark: SparkSession, tables_dir: str, out_dir: str | None =
     chosen = PipelineModel(stages=[*prep.encoder.stages, best[5]])
     chosen.write().save(f"{root}/model") if mode == "error" else chosen.write().overwrite().save(f"{root}/model")
     candidates = read_table(spark, tables_dir, "repeat_candidates").distinct()
-    scored = (ml.predict(chosen, candidates)
-              .select("user_id", "merchant_id", "age_range", "gender", "prediction"))
+    scored = ml.predict_repeat_buyers(chosen, candidates.select("user_id", "merchant_id", "age_range", "gender"))
     write_lines(scored, delimited("user_id", "merchant_id", "prediction"), f"{root}/predictions",
                 ["user_id", "merchant_id"], mode)
     return scored

@@ -54,9 +54,7 @@ def load_log_table(spark: SparkSession, log: DataFrame, table: str, location: st
     rejected = checked.rejects.count()
     if quarantine_dir:
         checked.rejects.write.mode("overwrite").parquet(quarantine_dir)
-    (checked.rows.select(*WAREHOUSE_COLUMNS).write.mode("overwrite").partitionBy("event_date")
-     .option("path", location).saveAsTable(table))
-    return spark.table(table).select(*WAREHOUSE_COLUMNS), rejected
+    return load_table(checked.rows.select(*WAREHOUSE_COLUMNS), table, location, ("event_date",)), rejected
 
 
 def _day_range(day: dt.date):
@@ -99,3 +97,9 @@ def merge_increment(spark: SparkSession, log: DataFrame, day: dt.date, table_dir
 
 def read_merged_table(spark: SparkSession, table_dir: str) -> DataFrame:
     return spark.read.parquet(table_dir).select(*WAREHOUSE_COLUMNS)
+
+
+def load_table(df: DataFrame, table: str, location: str, partition_by: tuple[str, ...] = ()) -> DataFrame:
+    """Write ``df`` as the named table stored at ``location``, replacing it, for SQL queries."""
+    df.write.mode("overwrite").partitionBy(*partition_by).option("path", location).saveAsTable(table)
+    return df.sparkSession.table(table).select(*df.columns)

@@ -171,3 +171,13 @@ def test_log_rankings_and_counts(small_log):
     g = C.gender_purchase_counts(small_log).first()
     assert (g.gender0_rows, g.gender1_rows, g.ratio) == (2, 1, 2.0)
     assert [(r.brand_id, r.n) for r in C.top_brands_by_views(small_log).orderBy("rank").collect()] == [(8, 2), (7, 1)]
+
+
+def test_read_relation_types_and_fails_on_bad_value(spark, scratch):
+    schema = T.StructType([T.StructField("id", T.LongType()), T.StructField("name", T.StringType()),
+                           T.StructField("age", T.IntegerType()), T.StructField("weight", T.StringType())])
+    good = files.read_relation(spark, write(scratch, "Ra.txt", RA), schema)
+    assert [(r.id, r.weight) for r in good.orderBy("id").collect()][:2] == [(1, "50"), (2, "60.50")]
+    bad = files.read_relation(spark, write(scratch, "bad.txt", "1,ann,x,50\n"), schema)
+    with pytest.raises(Exception):
+        bad.collect()
