@@ -9,6 +9,8 @@ lines aside (written to ``quarantine_dir`` when one is given) and, when given
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,6 +21,8 @@ from dunlin.sources.relations import Parsed, parse_ra, parse_rb, raw_lines
 from dunlin.sources.tables import read_table
 from dunlin.sources.text_sinks import delimited, write_lines, write_sections
 
+log = logging.getLogger(__name__)
+
 
 def rel_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "rel_lines")
@@ -177,12 +181,22 @@ SELECT a.line_id AS ra_line_id, b.line_id AS rb_line_id, a.id, a.name, a.age, b.
 FROM ({RA_ROWS_SQL}) a JOIN ({RB_ROWS_SQL}) b ON a.id = b.id"""
 
 
-def merge_latest_by_id(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """One row per id on both sides, from the latest well-formed line of each side."""
+def merge_latest_by_id(spark: SparkSession, tables_dir: str, unmatched_dir: str | None = None,
+                       mode: str = "error") -> DataFrame:
+    """One row per id on both sides, from the latest well-formed line of each side.
+
+    Ids found on one side only are reported: counted in the log and, with
+    ``unmatched_dir``, written there as ``unmatched_join_keys`` rows.
+    """
     lines = rel_lines(spark, tables_dir)
-    return merge_latest(parse_ra(lines).rows, parse_rb(lines).rows, "id", "line_id",
-                        ["name", "age", "weight"], ["gender", "height"]).select(*[
-                            "id", "name", "age", "gender", "weight", "height"])
+    ra, rb = parse_ra(lines).rows, parse_rb(lines).rows
+    one_sided = one_sided_keys(ra, rb, "id", "Ra", "Rb")
+    if unmatched_dir:
+        one_sided.write.mode(mode).parquet(unmatched_dir)
+    counts = {r["side"]: r["n"] for r in one_sided.groupBy("side").agg(F.count(F.lit(1)).alias("n")).collect()}
+    log.info("merge by id: %d ids only in Ra, %d only in Rb", counts.get("Ra", 0), counts.get("Rb", 0))
+    return merge_latest(ra, rb, "id", "line_id", ["name", "age", "weight"], ["gender", "height"]).select(
+        "id", "name", "age", "gender", "weight", "height")
 
 
 MERGE_LATEST_BY_ID_SQL = f"""

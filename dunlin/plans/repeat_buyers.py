@@ -76,11 +76,13 @@ def _single_model(spark: SparkSession, tables_dir: str, algorithm: str,
     prep = Prepared(spark, tables_dir)
     model = prep.fit(prep.train, algorithm)
     predictions = ml.predict(model, prep.test)
-    target = model_dir or run_folder(spark, f"{algorithm}_model")
+    target = (model_dir or run_folder(spark, f"{algorithm}_model")).rstrip("/")
     PipelineModel(stages=[*prep.encoder.stages, model]).write().overwrite().save(target)
-    report = ml.accuracy_report(predictions).first()
+    report = ml.accuracy_report(predictions).select(F.lit(algorithm).alias("algorithm"), "*")
+    report.write.mode("overwrite").json(f"{target}/test_accuracy")
+    row = report.first()
     log.info("%s: test accuracy %.4f, majority share %.4f over %d rows",
-             algorithm, report["accuracy"] or 0.0, report["majority_share"] or 0.0, report["rows"])
+             algorithm, row["accuracy"] or 0.0, row["majority_share"] or 0.0, row["rows"])
     return predictions.select("user_id", "merchant_id", "label", "prediction")
 
 

@@ -181,3 +181,17 @@ def test_read_relation_types_and_fails_on_bad_value(spark, scratch):
     bad = files.read_relation(spark, write(scratch, "bad.txt", "1,ann,x,50\n"), schema)
     with pytest.raises(Exception):
         bad.collect()
+
+
+def test_upsert_is_idempotent_and_later_lines_win(spark, scratch):
+    from dunlin.plans.relational import upsert_latest
+
+    first = spark.createDataFrame([(1, "F", "160", 1), (2, "M", "170", 2)], "id bigint, gender string, height string, line_id bigint")
+    later = spark.createDataFrame([(1, "F", "161", 5), (3, "M", "180", 6)], "id bigint, gender string, height string, line_id bigint")
+    table = f"{scratch}/rb"
+    upsert_latest(spark, table, first)
+    upsert_latest(spark, table, later)
+    once = sorted(tuple(r) for r in upsert_latest(spark, table, later).select("id", "height", "line_id").collect())
+    assert once == [(1, "161", 5), (2, "170", 2), (3, "180", 6)]
+    again = sorted(tuple(r) for r in upsert_latest(spark, table, first).select("id", "height", "line_id").collect())
+    assert again == once

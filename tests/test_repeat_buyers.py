@@ -81,3 +81,14 @@ def test_buyer_features_cover_all_pairs(spark, sf001):
     assert feats.filter("split = 'candidate'").count() == \
         spark.read.parquet(f"{sf001}/repeat_candidates.parquet").distinct().count()
     assert feats.filter(F.size("feature_slots") != 3).count() == 0
+
+
+def test_model_folder_holds_pipeline_and_accuracy(spark, sf0001, scratch):
+    from pyspark.ml import PipelineModel
+
+    R.svm_repeat_model(spark, sf0001, model_dir=f"{scratch}/svm")
+    report = spark.read.json(f"{scratch}/svm/test_accuracy").first()
+    assert report["algorithm"] == "svm" and 0 <= report["accuracy"] <= 1
+    model = PipelineModel.load(f"{scratch}/svm")
+    candidates = spark.read.parquet(f"{sf0001}/repeat_candidates.parquet")
+    assert ml.predict_repeat_buyers(model, candidates).filter("prediction IS NULL").count() == 0
