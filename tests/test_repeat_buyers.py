@@ -92,3 +92,30 @@ def test_model_folder_holds_pipeline_and_accuracy(spark, sf0001, scratch):
     model = PipelineModel.load(f"{scratch}/svm")
     candidates = spark.read.parquet(f"{sf0001}/repeat_candidates.parquet")
     assert ml.predict_repeat_buyers(model, candidates).filter("prediction IS NULL").count() == 0
+
+
+def test_sweep_has_forty_consistent_rows(spark, sf001):
+    sweep = R.class_ratio_sweep(spark, sf001).collect()
+    assert len(sweep) == 40
+    assert {(r.algorithm, r.ratio) for r in sweep} == {(a, r) for a in ml.ALGORITHMS for r in ml.SWEEP_RATIOS}
+    assert len({r.majority_share for r in sweep}) == 1
+    assert all(0 <= r.accuracy <= 1 for r in sweep)
+    for ratio in (0.1, 1.0):
+        expected = R.resample_class_ratio(spark, sf001, ratio).count()
+        assert {r.train_rows for r in sweep if r.ratio == ratio} == {expected}
+
+
+def test_repeat_buyer_job_outputs(spark, sf0001, scratch):
+    from pyspark.ml import PipelineModel
+
+    out = f"{scratch}/job"
+    scored = R.repeat_buyer_job(spark, sf0001, out_dir=out)
+    distinct = spark.read.parquet(f"{sf0001}/repeat_candidates.parquet").distinct()
+    assert scored.count() == distinct.count()
+    assert scored.select("user_id", "merchant_id").distinct().count() == distinct.count()
+    assert spark.read.parquet(f"{out}/accuracy").count() == 40
+    lines = spark.read.text(f"{out}/predictions").collect()
+    assert len(lines) == distinct.count() and all(len(r.value.split(",")) == 3 for r in lines)
+    PipelineModel.load(f"{out}/model")
+    per_features = scored.groupBy("age_range", "gender", "merchant_id").agg(F.countDistinct("prediction").alias("k"))
+    assert per_features.filter("k > 1").count() == 0
