@@ -20,7 +20,7 @@ CELL_PATTERN = r"^([0-9]+),([0-9]+)\t([+-]?[0-9]+(\.[0-9]+)?)$"
 class ParsedCells(NamedTuple):
     cells: DataFrame      # (i, j, v): one row per distinct valid cell
     rejects: DataFrame    # (line, copies, reason): invalid lines with their copy counts
-    lines: DataFrame      # (line, copies, i, j, v, ok): distinct lines with their verdicts
+    lines: DataFrame      # (line, copies, i, j, v, ok): distinct lines, each marked valid or not
 
 
 def _distinct_lines(lines: DataFrame, max_i: int | None, max_j: int | None) -> DataFrame:
@@ -69,5 +69,5 @@ def parse_cells(lines: DataFrame, max_i: int | None = None, max_j: int | None =
                   F.col("reason"), F.when(F.col("conflict"), F.lit("conflicting values"))))
               .drop("conflict"))
     rejects = judged.filter(F.col("reason").isNotNull()).select("line", "copies", "reason")
-    verdicts = judged.select("line", "copies", "i", "j", "v", F.col("reason").isNull().alias("ok"))
-    return ParsedCells(cells, rejects, verdicts)
+    marked = judged.select("line", "copies", "i", "j", "v", F.col("reason").isNull().alias("ok"))
+    return ParsedCells(cells, rejects, marked)

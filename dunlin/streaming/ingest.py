@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dunlin.functions.actions import is_invalid_action, is_valid_action
+from dunlin.functions.actions import is_invalid_action
 from dunlin.functions.time import utc_date
 from dunlin.session import run_folder
 from dunlin.sources.tables import USER_LOG_COLUMNS, USER_LOG_SCHEMA
