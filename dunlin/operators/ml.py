@@ -103,9 +103,9 @@ def classifier(algorithm: str, label: str = "label", max_categories: int = 32, t
     than ``MAX_NOMINAL_BINS`` values, the forest reads the one-hot vector.
     """
     if algorithm == "logistic":
-        return LogisticRegression(labelCol=label, maxIter=30, regParam=0.001, elasticNetParam=0.0)
+        return LogisticRegression(labelCol=label, maxIter=20, regParam=0.001, elasticNetParam=0.0)
     if algorithm == "svm":
-        return LinearSVC(labelCol=label, maxIter=30, regParam=0.001)
+        return LinearSVC(labelCol=label, maxIter=20, regParam=0.001)
     if algorithm == "naive_bayes":
         return NaiveBayes(labelCol=label, modelType="multinomial", smoothing=1.0)
     if algorithm == "random_forest":

@@ -86,3 +86,27 @@ def test_index_stream_equals_batch(spark, odd_dir, landing, scratch):
     stage(spark, src, landing, "corpus_lines", 3, 3, 3)
     streamed = SI.index_stream(spark, *args)
     assert rows_of_spark(streamed) == rows_of_spark(I.inverted_index_job(spark, odd_dir))
+
+
+def forget_last_commit(checkpoint: str) -> None:
+    """Make the next start re-run the last micro-batch, as after a crash before its commit."""
+    commits = os.path.join(checkpoint, "commits")
+    last = max(int(name) for name in os.listdir(commits) if name.isdigit())
+    os.remove(os.path.join(commits, str(last)))
+    checksum = os.path.join(commits, f".{last}.crc")
+    if os.path.exists(checksum):
+        os.remove(checksum)
+
+
+def test_replayed_batch_is_not_written_twice(spark, odd_dir, landing, scratch):
+    src = f"{odd_dir}/user_log.parquet"
+    stage(spark, src, landing, "user_log", 3, 1, 3)
+    args = (landing, f"{scratch}/table", f"{scratch}/ck", f"{scratch}/quarantine")
+    before = SG.ingest_log_stream(spark, *args).count()
+    forget_last_commit(f"{scratch}/ck")
+    assert SG.ingest_log_stream(spark, *args).count() == before
+    rank_args = (landing, f"{scratch}/rank", f"{scratch}/rank_ck", F.col("action") == "2")
+    first = rows_of_spark(SR.stream_top_items(spark, *rank_args))
+    forget_last_commit(f"{scratch}/rank_ck")
+    assert rows_of_spark(SR.stream_top_items(spark, *rank_args)) == first
+    assert_same_rows(SR.stream_top_items(spark, *rank_args), duck(odd_dir), Q.SALES_TOP_ITEMS_JOB_SQL)
