@@ -53,8 +53,14 @@ def test_vocabulary_within_two_percent(spark, sf001):
 
 def test_sample_bounds_and_repeatability(spark, sf001):
     a = Q.sample_log_by_action(spark, sf001, seed=5)
-    b = Q.sample_log_by_action(spark, sf001, seed=5)
-    assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "100000")
+    try:
+        b = Q.sample_log_by_action(spark, sf001, seed=5)
+        assert b.rdd.getNumPartitions() > 1
+        assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    assert Q.sample_log_by_action(spark, sf001, seed=6).exceptAll(a).count() > 0
     eligible = dict(duck(sf001).execute(
         "SELECT action, count(*) FROM user_log WHERE action IN ('0','1','2','3') GROUP BY action").fetchall())
     kept = {r["action"]: r["count"] for r in a.groupBy("action").count().collect()}
