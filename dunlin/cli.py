@@ -49,7 +49,8 @@ def _tables_job(name: str):
         from dunlin.plans import commerce, relational, repeat_buyers
 
         jobs = {
-            "relational": lambda: relational.relational_algebra_run(spark, args.tables, args.out).show(truncate=False),
+            "relational": lambda: relational.relational_algebra_run(spark, args.tables, args.out, args.mode).show(
+                truncate=False),
             "sales-top-items": lambda: commerce.sales_top_items_job(spark, args.tables, args.out, args.mode),
             "attention-top-items": lambda: commerce.attention_top_items_job(spark, args.tables, args.out, args.mode),
             "shop-rankings": lambda: commerce.shop_rankings_job(spark, args.tables, args.out, args.mode),

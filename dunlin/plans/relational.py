@@ -271,20 +271,22 @@ QUALIFY row_number() OVER (PARTITION BY id ORDER BY line_id DESC) = 1"""
 RUN_JOBS = ("selection", "projection", "set_operations", "connection")
 
 
-def relational_algebra_run(spark: SparkSession, tables_dir: str, out_root: str | None = None) -> DataFrame:
+def relational_algebra_run(spark: SparkSession, tables_dir: str, out_root: str | None = None,
+                           mode: str = "error") -> DataFrame:
     """Run the selection, projection, set-operation and join jobs in order.
 
-    Each job writes into its own folder under ``out_root`` (replacing that
-    folder if a previous run left it) and nothing else is touched. The first
+    Each job writes into its own folder under ``out_root`` and nothing else is
+    touched. With ``mode="overwrite"`` a rerun after a stop replaces those four
+    folders; with the default a rerun refuses to write over them. The first
     failure stops the run and is raised. Returns one row per job with its
     count of result rows.
     """
     root = (out_root or run_folder(spark, "relational_algebra")).rstrip("/")
     jobs = {
-        "selection": lambda p: ra_selection_job(spark, tables_dir, p, "overwrite"),
-        "projection": lambda p: ra_projection_job(spark, tables_dir, p, "overwrite"),
-        "set_operations": lambda p: set_operations_job(spark, tables_dir, p, "overwrite"),
-        "connection": lambda p: connection_job(spark, tables_dir, p, "overwrite"),
+        "selection": lambda p: ra_selection_job(spark, tables_dir, p, mode),
+        "projection": lambda p: ra_projection_job(spark, tables_dir, p, mode),
+        "set_operations": lambda p: set_operations_job(spark, tables_dir, p, mode),
+        "connection": lambda p: connection_job(spark, tables_dir, p, mode),
     }
     report = []
     for name in RUN_JOBS:

@@ -71,39 +71,48 @@ class Prepared:
         return ml.fit(rows, algorithm, max_categories=self.max_categories, train_rows=train_rows)
 
 
+def _save(model: PipelineModel, path: str, mode: str) -> None:
+    writer = model.write()
+    (writer.overwrite() if mode == "overwrite" else writer).save(path)
+
+
 def _single_model(spark: SparkSession, tables_dir: str, algorithm: str,
-                  model_dir: str | None) -> DataFrame:
+                  model_dir: str | None, mode: str = "error") -> DataFrame:
     prep = Prepared(spark, tables_dir)
     model = prep.fit(prep.train, algorithm)
     predictions = ml.predict(model, prep.test)
     target = (model_dir or run_folder(spark, f"{algorithm}_model")).rstrip("/")
-    PipelineModel(stages=[*prep.encoder.stages, model]).write().overwrite().save(target)
+    _save(PipelineModel(stages=[*prep.encoder.stages, model]), target, mode)
     report = ml.accuracy_report(predictions).select(F.lit(algorithm).alias("algorithm"), "*")
-    report.write.mode("overwrite").json(f"{target}/test_accuracy")
+    report.write.mode(mode).json(f"{target}/test_accuracy")
     row = report.first()
     log.info("%s: test accuracy %.4f, majority share %.4f over %d rows",
              algorithm, row["accuracy"] or 0.0, row["majority_share"] or 0.0, row["rows"])
     return predictions.select("user_id", "merchant_id", "label", "prediction")
 
 
-def logistic_repeat_model(spark: SparkSession, tables_dir: str, model_dir: str | None = None) -> DataFrame:
+def logistic_repeat_model(spark: SparkSession, tables_dir: str, model_dir: str | None = None,
+                          mode: str = "error") -> DataFrame:
     """Held-out predictions of a logistic regression; the fitted pipeline is saved."""
-    return _single_model(spark, tables_dir, "logistic", model_dir)
+    return _single_model(spark, tables_dir, "logistic", model_dir, mode)
 
 
-def svm_repeat_model(spark: SparkSession, tables_dir: str, model_dir: str | None = None) -> DataFrame:
+def svm_repeat_model(spark: SparkSession, tables_dir: str, model_dir: str | None = None,
+                     mode: str = "error") -> DataFrame:
     """Held-out predictions of a linear SVM; the fitted pipeline is saved."""
-    return _single_model(spark, tables_dir, "svm", model_dir)
+    return _single_model(spark, tables_dir, "svm", model_dir, mode)
 
 
-def naive_bayes_repeat_model(spark: SparkSession, tables_dir: str, model_dir: str | None = None) -> DataFrame:
+def naive_bayes_repeat_model(spark: SparkSession, tables_dir: str, model_dir: str | None = None,
+                             mode: str = "error") -> DataFrame:
     """Held-out predictions of a multinomial naive Bayes; the fitted pipeline is saved."""
-    return _single_model(spark, tables_dir, "naive_bayes", model_dir)
+    return _single_model(spark, tables_dir, "naive_bayes", model_dir, mode)
 
 
-def random_forest_repeat_model(spark: SparkSession, tables_dir: str, model_dir: str | None = None) -> DataFrame:
+def random_forest_repeat_model(spark: SparkSession, tables_dir: str, model_dir: str | None = None,
+                               mode: str = "error") -> DataFrame:
     """Held-out predictions of a random forest; the fitted pipeline is saved."""
-    return _single_model(spark, tables_dir, "random_forest", model_dir)
+    return _single_model(spark, tables_dir, "random_forest", model_dir, mode)
 
 
 def holdout_accuracy(spark: SparkSession, tables_dir: str, algorithm: str = "logistic") -> DataFrame:
@@ -177,7 +186,7 @@ def repeat_buyer_job(spark: SparkSession, tables_dir: str, out_dir: str | None =
     log.info("chosen model: %s at ratio %.1f, test accuracy %.4f (majority share %.4f)", *best[:2], best[3], best[4])
     spark.createDataFrame([r[:5] for r in results], SWEEP_SCHEMA).write.mode(mode).parquet(f"{root}/accuracy")
     chosen = PipelineModel(stages=[*prep.encoder.stages, best[5]])
-    chosen.write().save(f"{root}/model") if mode == "error" else chosen.write().overwrite().save(f"{root}/model")
+    _save(chosen, f"{root}/model", mode)
     candidates = read_table(spark, tables_dir, "repeat_candidates").distinct()
     scored = ml.predict_repeat_buyers(chosen, candidates.select("user_id", "merchant_id", "age_range", "gender"))
     write_lines(scored, delimited("user_id", "merchant_id", "prediction"), f"{root}/predictions",

@@ -8,7 +8,9 @@ rows whose action code is not exactly one of the four actions are set aside
 Two ways in:
 
 * ``load_log_table`` replaces the whole table, so a rerun over the same input
-  never appends twice.
+  never appends twice. Each load is written to a new folder under the table's
+  location and the named table is pointed at it; earlier loads stay on disk
+  until their owner removes them.
 * ``merge_increment`` adds one receive-day increment. Its rows land in their
   event-date partitions (late rows in earlier, already written ones) under a
   ``recv_date`` sub-partition; writing uses dynamic partition overwrite, so
@@ -19,6 +21,7 @@ Two ways in:
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -100,6 +103,18 @@ def read_merged_table(spark: SparkSession, table_dir: str) -> DataFrame:
 
 
 def load_table(df: DataFrame, table: str, location: str, partition_by: tuple[str, ...] = ()) -> DataFrame:
-    """Write ``df`` as the named table stored at ``location``, replacing it, for SQL queries."""
-    df.write.mode("overwrite").partitionBy(*partition_by).option("path", location).saveAsTable(table)
-    return df.sparkSession.table(table).select(*df.columns)
+    """Make ``table`` hold ``df``, for SQL queries.
+
+    The rows go to a fresh ``load-<time>-<id>`` folder under ``location`` and the
+    table definition is replaced to point there, so a rerun replaces the
+    table's contents without deleting any earlier folder.
+    """
+    stamp = dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S")
+    folder = f"{location.rstrip('/')}/load-{stamp}-{uuid.uuid4().hex[:8]}"
+    df.write.mode("error").partitionBy(*partition_by).parquet(folder)
+    spark = df.sparkSession
+    spark.sql(f"DROP TABLE IF EXISTS {table}")
+    spark.catalog.createTable(table, path=folder, source="parquet")
+    if partition_by:
+        spark.sql(f"MSCK REPAIR TABLE {table}")
+    return spark.table(table).select(*df.columns)

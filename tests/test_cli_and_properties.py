@@ -33,7 +33,7 @@ def lines_of(path):
 def test_cli_relational_run_writes_four_folders(spark, sf0001, scratch):
     run_cli(spark, ["relational", sf0001, f"{scratch}/rel"])
     assert sorted(os.listdir(f"{scratch}/rel")) == sorted(RP.RUN_JOBS)
-    run_cli(spark, ["relational", sf0001, f"{scratch}/rel"])
+    run_cli(spark, ["relational", sf0001, f"{scratch}/rel", "--overwrite"])
     joined = lines_of(f"{scratch}/rel/connection")
     assert len(joined) == RP.connection_job(spark, sf0001).count()
     ids = [int(line.split(",")[0]) for line in joined]
