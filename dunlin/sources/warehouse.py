@@ -51,12 +51,14 @@ def load_log_table(spark: SparkSession, log: DataFrame, table: str, location: st
                    quarantine_dir: str | None = None) -> tuple[DataFrame, int]:
     """Replace ``table`` (stored at ``location``) with the validated log.
 
-    Returns the table and the number of quarantined rows.
+    Returns the table and the number of quarantined rows; with
+    ``quarantine_dir`` the rejected rows are written to a new ``load-...``
+    folder under it.
     """
     checked = validate_log(log)
     rejected = checked.rejects.count()
     if quarantine_dir:
-        checked.rejects.write.mode("overwrite").parquet(quarantine_dir)
+        checked.rejects.write.mode("error").parquet(_load_folder(quarantine_dir))
     return load_table(checked.rows.select(*WAREHOUSE_COLUMNS), table, location, ("event_date",)), rejected
 
 
@@ -102,6 +104,11 @@ def read_merged_table(spark: SparkSession, table_dir: str) -> DataFrame:
     return spark.read.parquet(table_dir).select(*WAREHOUSE_COLUMNS)
 
 
+def _load_folder(root: str) -> str:
+    stamp = dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S")
+    return f"{root.rstrip('/')}/load-{stamp}-{uuid.uuid4().hex[:8]}"
+
+
 def load_table(df: DataFrame, table: str, location: str, partition_by: tuple[str, ...] = ()) -> DataFrame:
     """Make ``table`` hold ``df``, for SQL queries.
 
@@ -109,8 +116,7 @@ def load_table(df: DataFrame, table: str, location: str, partition_by: tuple[str
     table definition is replaced to point there, so a rerun replaces the
     table's contents without deleting any earlier folder.
     """
-    stamp = dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S")
-    folder = f"{location.rstrip('/')}/load-{stamp}-{uuid.uuid4().hex[:8]}"
+    folder = _load_folder(location)
     df.write.mode("error").partitionBy(*partition_by).parquet(folder)
     spark = df.sparkSession
     spark.sql(f"DROP TABLE IF EXISTS {table}")
