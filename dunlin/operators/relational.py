@@ -120,24 +120,53 @@ def latest_per_key(df: DataFrame, key: str, order: str, payload: Sequence[str])
     return df.groupBy(key).agg(winner).select(key, *[F.col(f"_w.{c}").alias(c) for c in (order, *payload)])
 
 
+def keyed_sides(left: DataFrame, right: DataFrame, key: str, order: str,
+                left_payload: Sequence[str], right_payload: Sequence[str]) -> DataFrame:
+    """Per key, the latest row of each side and each side's row count, in one aggregation.
+
+    Both sides are tagged and grouped once on the key; ``max_by`` keeps the
+    payload with the largest ``order`` per side (rows of the other side carry
+    a null order and are skipped), so no join is needed and every aggregate
+    is combined map-side.
+    """
+    tagged = (left.select(key, F.col(order).alias("_lo"), F.lit(None).cast("long").alias("_ro"),
+                          F.struct(*left_payload).alias("_lp"),
+                          F.lit(None).cast(right.select(F.struct(*right_payload)).schema[0].dataType).alias("_rp"))
+              .unionByName(right.select(key, F.lit(None).cast("long").alias("_lo"), F.col(order).alias("_ro"),
+                                        F.lit(None).cast(left.select(F.struct(*left_payload)).schema[0].dataType)
+                                        .alias("_lp"), F.struct(*right_payload).alias("_rp"))))
+    return tagged.groupBy(key).agg(F.max_by("_lp", "_lo").alias("left_row"), F.max_by("_rp", "_ro").alias("right_row"),
+                                   F.count("_lo").alias("left_rows"), F.count("_ro").alias("right_rows"))
+
+
 def merge_latest(left: DataFrame, right: DataFrame, key: str, order: str,
                  left_payload: Sequence[str], right_payload: Sequence[str],
-                 unmatched: str = "drop") -> DataFrame:
+                 unmatched: str = "drop", sides: DataFrame | None = None) -> DataFrame:
     """One row per key; on each side the row with the largest ``order`` wins.
 
     ``unmatched="drop"`` keeps keys present on both sides only;
     ``unmatched="error"`` fails the query when any key is on one side only.
+    ``sides`` may pass a ``keyed_sides`` result computed already.
     """
-    lw = latest_per_key(left, key, order, left_payload).drop(order).withColumn("_l", F.lit(True))
-    rw = latest_per_key(right, key, order, right_payload).drop(order).withColumn("_r", F.lit(True))
-    if unmatched == "drop":
-        return lw.join(rw, key, "inner").select(key, *left_payload, *right_payload)
-    if unmatched != "error":
+    if unmatched not in ("drop", "error"):
         raise ValueError("unmatched must be 'drop' or 'error'")
-    both = lw.join(rw, key, "full")
-    check = F.when(F.col("_l").isNull() | F.col("_r").isNull(),
-                   F.raise_error(F.concat(F.lit("key on one side only: "), F.col(key).cast("string"))))
-    return both.filter(F.coalesce(check.cast("boolean"), F.lit(True))).select(key, *left_payload, *right_payload)
+    per_key = sides if sides is not None else keyed_sides(left, right, key, order, left_payload, right_payload)
+    one_sided = (F.col("left_rows") == 0) | (F.col("right_rows") == 0)
+    if unmatched == "error":
+        check = F.when(one_sided, F.raise_error(F.concat(F.lit("key on one side only: "), F.col(key).cast("string"))))
+        per_key = per_key.filter(F.coalesce(check.cast("boolean"), F.lit(True)))
+    else:
+        per_key = per_key.filter(~one_sided)
+    return per_key.select(key, *[F.col(f"left_row.{c}").alias(c) for c in left_payload],
+                          *[F.col(f"right_row.{c}").alias(c) for c in right_payload])
+
+
+def one_sided_from_sides(sides: DataFrame, key: str, left_name: str = "left",
+                         right_name: str = "right") -> DataFrame:
+    """Keys of a ``keyed_sides`` result present on exactly one side, with the side and its rows."""
+    return (sides.filter((F.col("left_rows") == 0) | (F.col("right_rows") == 0))
+            .select(key, F.when(F.col("right_rows") == 0, F.lit(left_name)).otherwise(F.lit(right_name)).alias("side"),
+                    F.greatest("left_rows", "right_rows").alias("lines")))
 
 
 def one_sided_keys(left: DataFrame, right: DataFrame, key: str,

@@ -14,8 +14,9 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dunlin.operators.relational import (compare_tagged, latest_per_key, merge_latest, natural_join,
-                                         one_sided_keys, operations_from_flags, project, select_cases)
+from dunlin.operators.relational import (compare_tagged, keyed_sides, latest_per_key, merge_latest,
+                                         natural_join, one_sided_from_sides, one_sided_keys,
+                                         operations_from_flags, project, select_cases)
 from dunlin.session import run_folder
 from dunlin.sources.relations import Parsed, parse_ra, parse_rb, raw_lines
 from dunlin.sources.tables import read_table
@@ -190,12 +191,15 @@ def merge_latest_by_id(spark: SparkSession, tables_dir: str, unmatched_dir: str
     """
     lines = rel_lines(spark, tables_dir)
     ra, rb = parse_ra(lines).rows, parse_rb(lines).rows
-    one_sided = one_sided_keys(ra, rb, "id", "Ra", "Rb")
+    payload_a, payload_b = ["name", "age", "weight"], ["gender", "height"]
+    sides = keyed_sides(ra, rb, "id", "line_id", payload_a, payload_b)
+    one_sided = one_sided_from_sides(sides, "id", "Ra", "Rb")
     if unmatched_dir:
         one_sided.write.mode(mode).parquet(unmatched_dir)
-    counts = {r["side"]: r["n"] for r in one_sided.groupBy("side").agg(F.count(F.lit(1)).alias("n")).collect()}
-    log.info("merge by id: %d ids only in Ra, %d only in Rb", counts.get("Ra", 0), counts.get("Rb", 0))
-    return merge_latest(ra, rb, "id", "line_id", ["name", "age", "weight"], ["gender", "height"]).select(
+    counts = sides.agg(F.count_if(F.col("right_rows") == 0).alias("ra"),
+                       F.count_if(F.col("left_rows") == 0).alias("rb")).first()
+    log.info("merge by id: %d ids only in Ra, %d only in Rb", counts["ra"], counts["rb"])
+    return merge_latest(ra, rb, "id", "line_id", payload_a, payload_b, sides=sides).select(
         "id", "name", "age", "gender", "weight", "height")
 
 
