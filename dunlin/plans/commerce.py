@@ -78,6 +78,7 @@ ATTENTION_TOP_ITEMS_JOB_SQL = _ranking_sql(
 
 
 def category_sales_top10(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
+    """Per province, the ten categories with most purchase rows."""
     return C.top_categories_by_sales(user_log(spark, tables_dir), k)
 
 
@@ -94,6 +95,7 @@ DOUBLE11_SALES_TOP_ITEMS_SQL = _ranking_sql(
 
 
 def double11_top_brand_views(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
+    """The ten brands with most view rows on 11 November (UTC event time)."""
     return C.top_brands_by_views(C.on_utc_day(user_log(spark, tables_dir), C.SALE_DAY), k)
 
 
@@ -101,6 +103,7 @@ DOUBLE11_TOP_BRAND_VIEWS_SQL = _ranking_sql(f"action = '0' AND {SALE_DAY_SQL}",
 
 
 def top_brands_by_views_per_province(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
+    """Per province, the ten brands with most view rows."""
     return C.top_brands_by_views_per_province(user_log(spark, tables_dir), k)
 
 
@@ -117,6 +120,7 @@ WAREHOUSE_TOP_BRAND_VIEWS_SQL = _ranking_sql("action = '0'", None, "brand_id")
 
 
 def warehouse_distinct_buyers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Distinct users with at least one purchase row, over the whole log."""
     return C.distinct_buyers(user_log(spark, tables_dir))
 
 
@@ -124,6 +128,7 @@ WAREHOUSE_DISTINCT_BUYERS_SQL = "SELECT count(DISTINCT user_id) AS buyers FROM u
 
 
 def double11_distinct_buyers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Distinct users with a purchase on 11 November (UTC event time), however late received."""
     return C.distinct_buyers(C.on_utc_day(user_log(spark, tables_dir), C.SALE_DAY))
 
 
@@ -132,6 +137,7 @@ DOUBLE11_DISTINCT_BUYERS_SQL = (
 
 
 def distinct_buyers_by_province(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per province as stored, the distinct users with a purchase row there."""
     return C.distinct_buyers(C.with_province(user_log(spark, tables_dir)), ["province"])
 
 
@@ -141,6 +147,7 @@ WHERE action = '2' AND province IS NOT NULL GROUP BY province"""
 
 
 def warehouse_gender_purchases(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Purchase rows of gender '0' and '1' buyers and their ratio, over the whole log."""
     return C.gender_purchase_counts(user_log(spark, tables_dir))
 
 
@@ -152,6 +159,7 @@ FROM (SELECT CAST(count(*) FILTER (WHERE gender = '0') AS BIGINT) AS g0,
 
 
 def gender_purchase_ratio_by_province(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per province, purchase rows of gender '0' and '1' buyers and their ratio."""
     return C.gender_purchase_counts(C.with_province(user_log(spark, tables_dir)), ["province"])
 
 
@@ -164,6 +172,7 @@ FROM (SELECT province, CAST(count(*) FILTER (WHERE gender = '0') AS BIGINT) AS g
 
 
 def daily_activity_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per UTC event day: view rows, purchase rows, distinct buyers and all rows."""
     return C.daily_activity(user_log(spark, tables_dir))
 
 
@@ -177,6 +186,7 @@ FROM user_log GROUP BY 1"""
 
 
 def item_action_funnel(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per product: rows per action, distinct buyers and purchases per view."""
     return C.item_action_funnel(user_log(spark, tables_dir))
 
 
@@ -191,6 +201,7 @@ FROM (SELECT item_id,
 
 
 def brand_buyers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per brand with a purchase: purchase rows and distinct buyers."""
     log = user_log(spark, tables_dir).filter(F.col("brand_id").isNotNull())
     return C.purchase_summary(log, ["brand_id"])
 
@@ -201,6 +212,7 @@ FROM user_log WHERE action = '2' AND brand_id IS NOT NULL GROUP BY brand_id"""
 
 
 def purchases_by_age_gender(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per (age band, gender) among purchases, nulls as their own group: rows and buyers."""
     return C.purchase_summary(user_log(spark, tables_dir), ["age_range", "gender"])
 
 
@@ -210,6 +222,7 @@ FROM user_log WHERE action = '2' GROUP BY age_range, gender"""
 
 
 def merchant_daily_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per merchant and UTC event day with purchases: purchase rows and distinct buyers."""
     log = user_log(spark, tables_dir).withColumn("event_date", utc_date("event_time"))
     return C.purchase_summary(log, ["merchant_id", "event_date"])
 
@@ -221,6 +234,7 @@ FROM user_log WHERE action = '2' GROUP BY 1, 2"""
 
 
 def hourly_action_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows per UTC event hour and stored action code, invalid codes included."""
     return C.hourly_action_counts(user_log(spark, tables_dir))
 
 
@@ -231,6 +245,7 @@ FROM user_log GROUP BY 1, 2"""
 
 
 def cart_without_purchase(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per carted product: users who carted it, those who bought it, and those who did not."""
     return C.cart_without_purchase(user_log(spark, tables_dir))
 
 
@@ -244,6 +259,7 @@ GROUP BY c.item_id"""
 
 
 def late_arrivals_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per UTC event day: rows, rows received over two hours late, and the longest delay."""
     return C.late_arrivals(user_log(spark, tables_dir))
 
 
@@ -256,6 +272,7 @@ FROM user_log GROUP BY 1"""
 
 
 def log_quality_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Counts of dirty log rows by kind (invalid codes, nulls, re-deliveries, lateness)."""
     return C.quality_report(user_log(spark, tables_dir))
 
 
@@ -284,6 +301,7 @@ SELECT metric, CAST(row_count AS BIGINT) AS row_count FROM (
 
 
 def log_dedup(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One row per distinct log row, nulls equal, with the number of its copies."""
     return C.dedup_with_copies(user_log(spark, tables_dir))
 
 
@@ -306,6 +324,7 @@ def approx_distinct_buyers_by_province(spark: SparkSession, tables_dir: str) ->
 
 
 def approx_top_brand_views(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
+    """The ten most viewed brands with their view counts as estimates."""
     return top_brand_views_estimate(user_log(spark, tables_dir), k)
 
 

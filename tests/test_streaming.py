@@ -110,3 +110,19 @@ def test_replayed_batch_is_not_written_twice(spark, odd_dir, landing, scratch):
     forget_last_commit(f"{scratch}/rank_ck")
     assert rows_of_spark(SR.stream_top_items(spark, *rank_args)) == first
     assert_same_rows(SR.stream_top_items(spark, *rank_args), duck(odd_dir), Q.SALES_TOP_ITEMS_JOB_SQL)
+
+
+def test_ingest_quarantines_rows_missing_fields(spark, odd_dir, landing, scratch):
+    table = pq.read_table(f"{odd_dir}/user_log.parquet").slice(0, 50)
+    broken = table.to_pandas()
+    broken.loc[0:4, "user_id"] = None  # made-up damage for the test: five rows lose their buyer id
+    import pyarrow as pa
+
+    pq.write_table(pa.Table.from_pandas(broken, schema=table.schema, preserve_index=False),
+                   os.path.join(landing, "user_log-001.parquet"))
+    loaded = SG.ingest_log_stream(spark, landing, f"{scratch}/table", f"{scratch}/ck", f"{scratch}/q")
+    rejected = spark.read.parquet(f"{scratch}/q")
+    assert rejected.filter("reason = 'missing required field'").count() == 5
+    assert loaded.filter("user_id IS NULL").count() == 0
+    valid = broken["action"].isin(["0", "1", "2", "3"]) & broken["user_id"].notna()
+    assert loaded.count() == int(valid.sum())
