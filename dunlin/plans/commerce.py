@@ -384,6 +384,7 @@ def shop_rankings_job(spark: SparkSession, tables_dir: str, out_dir: str | None
     if out_dir:
         rows.write.mode(mode).parquet(f"{out_dir}/rankings")
         diffs.write.mode(mode).parquet(f"{out_dir}/differences")
+    spark.catalog.dropTempView(view)
     return rows
 
 

@@ -37,8 +37,11 @@ def _micros(delta: dt.timedelta) -> int:
 
 
 def _clock(spark: SparkSession, clock_dir: str, batch_id: int) -> int | None:
-    seen = read_batches(spark, clock_dir).filter(F.col("batch_id") <= batch_id)
-    return seen.agg(F.max(utc_micros("max_recv"))).first()[0]
+    """The largest receive time seen up to ``batch_id``, or None before any row."""
+    seen = read_batches(spark, clock_dir)
+    if seen is None:
+        return None
+    return seen.filter(F.col("batch_id") <= batch_id).agg(F.max(utc_micros("max_recv"))).first()[0]
 
 
 def _write_clock(batch: DataFrame, clock_dir: str, batch_id: int) -> None:
@@ -129,7 +132,10 @@ def daily_buyers(spark: SparkSession, source_dir: str, root: str, glob: str = "u
         write_batch(rows.groupBy("event_date").agg(F.max("recv_time").alias("max_recv")), days_dir, batch_id)
         rows.unpersist()
 
-        seen = read_batches(spark, days_dir).filter(F.col("batch_id") <= batch_id)
+        seen = read_batches(spark, days_dir)
+        if seen is None:
+            return
+        seen = seen.filter(F.col("batch_id") <= batch_id)
         clock = seen.agg(F.max(utc_micros("max_recv"))).first()[0]
         if clock is None:
             return

@@ -126,3 +126,28 @@ def test_ingest_quarantines_rows_missing_fields(spark, odd_dir, landing, scratch
     assert loaded.filter("user_id IS NULL").count() == 0
     valid = broken["action"].isin(["0", "1", "2", "3"]) & broken["user_id"].notna()
     assert loaded.count() == int(valid.sum())
+
+
+def test_windows_survive_batches_without_matching_rows(spark, odd_dir, landing, scratch):
+    table = pq.read_table(f"{odd_dir}/user_log.parquet")
+    frame = table.to_pandas()
+    views_only = frame[frame["action"] == "0"].head(200)
+    others = frame.drop(views_only.index)
+    import pyarrow as pa
+
+    for k, part in enumerate([views_only, others], start=1):
+        path = os.path.join(landing, f"user_log-{k:03d}.parquet")
+        pq.write_table(pa.Table.from_pandas(part, schema=table.schema, preserve_index=False), path)
+        os.utime(path, (k, 1_000_000 + k))
+    daily = SW.daily_buyers(spark, landing, f"{scratch}/daily")
+    assert_same_rows(daily, duck(odd_dir), SW.STREAM_DAILY_BUYERS_SQL)
+    no_views = frame[frame["action"] != "0"].head(100)
+    rest = frame.drop(no_views.index)
+    second = os.path.join(scratch, "landing2")
+    os.makedirs(second)
+    for k, part in enumerate([no_views, rest], start=1):
+        path = os.path.join(second, f"user_log-{k:03d}.parquet")
+        pq.write_table(pa.Table.from_pandas(part, schema=table.schema, preserve_index=False), path)
+        os.utime(path, (k, 1_000_000 + k))
+    hourly = SW.hourly_views(spark, second, f"{scratch}/hourly")
+    assert_same_rows(hourly, duck(odd_dir), SW.STREAM_BRAND_VIEWS_HOURLY_SQL)
