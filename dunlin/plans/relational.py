@@ -273,6 +273,9 @@ SELECT id, gender, height, line_id FROM ({RB_ROWS_SQL}) r
 QUALIFY row_number() OVER (PARTITION BY id ORDER BY line_id DESC) = 1"""
 
 RUN_JOBS = ("selection", "projection", "set_operations", "connection")
+# Title and spacer lines each job writes around its data lines.
+FRAME_LINES = {"selection": 2 * len(SELECTION_TITLES), "projection": 2,
+               "set_operations": 2 * len(SET_SECTIONS), "connection": 0}
 
 
 def relational_algebra_run(spark: SparkSession, tables_dir: str, out_root: str | None = None,
@@ -294,6 +297,8 @@ def relational_algebra_run(spark: SparkSession, tables_dir: str, out_root: str |
     }
     report = []
     for name in RUN_JOBS:
-        result = jobs[name](f"{root}/{name}")
-        report.append((name, "ok", result.count()))
+        path = f"{root}/{name}"
+        jobs[name](path)
+        written = spark.read.option("lineSep", "\n").text(path).count()
+        report.append((name, "ok", written - FRAME_LINES[name]))
     return spark.createDataFrame(report, "job string, status string, data_lines bigint")
