@@ -192,6 +192,7 @@ def quality_report(log: DataFrame, allowance: dt.timedelta = LATE_AFTER) -> Data
 
 
 def with_event_date(log: DataFrame) -> DataFrame:
+    """The log with ``event_date``, the UTC date of each row's event time."""
     return log.withColumn("event_date", utc_date("event_time"))
 
 

@@ -14,7 +14,6 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dunlin.functions.time import utc_date
 from dunlin.operators import commerce as C
 from dunlin.operators.approx import activity_quantiles, approx_distinct_buyers, top_brand_views_estimate
 from dunlin.operators.sampling import sample_by_action
@@ -223,8 +222,7 @@ FROM user_log WHERE action = '2' GROUP BY age_range, gender"""
 
 def merchant_daily_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per merchant and UTC event day with purchases: purchase rows and distinct buyers."""
-    log = user_log(spark, tables_dir).withColumn("event_date", utc_date("event_time"))
-    return C.purchase_summary(log, ["merchant_id", "event_date"])
+    return C.purchase_summary(C.with_event_date(user_log(spark, tables_dir)), ["merchant_id", "event_date"])
 
 
 MERCHANT_DAILY_SALES_SQL = f"""
@@ -362,17 +360,17 @@ def shop_rankings_job(spark: SparkSession, tables_dir: str, out_dir: str | None
     differing rows are logged and, with ``out_dir``, written to
     ``<out_dir>/differences``. The rankings go to ``<out_dir>/rankings``.
     """
-    log_ = user_log(spark, tables_dir)
-    items = C.top_items_by_sales(log_, k)
-    cats = C.top_categories_by_sales(log_, k)
-    brands = C.top_brands_by_views(log_, k)
+    events = user_log(spark, tables_dir)
+    items = C.top_items_by_sales(events, k)
+    cats = C.top_categories_by_sales(events, k)
+    brands = C.top_brands_by_views(events, k)
     rows = (cats.select(F.lit("category_sales").alias("ranking"), "province", "rank", F.col("cat_id").alias("id"), "n")
             .unionByName(items.select(F.lit("item_sales").alias("ranking"), "province", "rank",
                                       F.col("item_id").alias("id"), "n"))
             .unionByName(brands.select(F.lit("brand_views").alias("ranking"), F.lit(None).cast("string").alias("province"),
                                        "rank", F.col("brand_id").alias("id"), "n")))
     view = f"shop_log_{uuid.uuid4().hex[:12]}"
-    log_.createOrReplaceTempView(view)
+    events.createOrReplaceTempView(view)
     checked_brands = spark.sql(BRAND_VIEWS_WAREHOUSE_SQL.format(table=view, k=k))
     product_job = sales_top_items_job(spark, tables_dir, k=k)
     diffs = (_differences(items, product_job).withColumn("check", F.lit("item_sales"))

@@ -39,8 +39,3 @@ def read_batches(spark: SparkSession, path: str, schema: str | None = None) -> D
                 return spark.createDataFrame([], schema)
             return None
         raise
-
-
-def ddl(schema: T.StructType) -> str:
-    """The schema as a DDL column list, for building an empty frame of it."""
-    return ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
