@@ -14,6 +14,10 @@ emitted once, into ``closed``, in the first batch whose clock passes the
 window's end plus the allowance. Contributions are summed when read, so the
 final state is exact whatever order the rows arrive in, even when an on-time
 row arrives after rows received much later.
+
+``hourly_views_in_order`` is the native alternative for sources that arrive in
+receive order: a watermarked windowed aggregation in append mode, with the
+windows still open at the end read from the state store.
 """
 
 from __future__ import annotations
@@ -182,3 +186,59 @@ SELECT d AS event_date,
        count(DISTINCT user_id) FILTER (WHERE epoch_us(recv_time) < (epoch_us(CAST(d AS TIMESTAMP)) + 86400000000 + 7200000000)) AS buyers,
        count(*) FILTER (WHERE epoch_us(recv_time) >= (epoch_us(CAST(d AS TIMESTAMP)) + 86400000000 + 7200000000)) AS late_purchases
 FROM p GROUP BY d"""
+
+
+# The watermark trails the largest event time by the allowance plus this margin.
+WATERMARK_MARGIN = dt.timedelta(minutes=1)
+
+
+def _open_windows(spark: SparkSession, checkpoint_dir: str) -> DataFrame | None:
+    """Windows still held in the aggregation's state store, read with Spark's state reader."""
+    try:
+        state = spark.read.format("statestore").load(checkpoint_dir)
+    except Exception as exc:
+        if "STDS_" in str(exc) or "PATH_NOT_FOUND" in str(exc):
+            return None
+        raise
+    count_field = state.schema["value"].dataType.fields[0].name
+    return state.select(F.col("key.brand_id").alias("brand_id"), F.col("key.window.start").alias("window_start"),
+                        F.col("value").getField(count_field).alias("views"))
+
+
+def hourly_views_in_order(spark: SparkSession, source_dir: str, root: str, glob: str = "user_log*.parquet",
+                          allowance: dt.timedelta = ALLOWANCE, max_files_per_trigger: int = 1) -> DataFrame:
+    """``hourly_views`` for sources whose files arrive in receive order, with Spark's own state.
+
+    On-time view rows feed a windowed count with an event-time watermark just
+    above the allowance, in append mode, so Spark emits each hourly window once,
+    when the allowance has passed in stream time, and evicts its state. Late
+    rows go to a second query's file sink. Rows arrive no later than their
+    receive order allows, so the watermark never drops an on-time row. At the
+    end, windows still open are read back from the state store. When arrival
+    order is not guaranteed, use ``hourly_views``.
+    """
+    stream = file_stream(spark, source_dir, USER_LOG_SCHEMA, glob, max_files_per_trigger)
+    hour_end = utc_micros("event_time") - F.pmod(utc_micros("event_time"), F.lit(MICROS_PER_HOUR)) + MICROS_PER_HOUR
+    views = (stream.filter(is_action(ACTION_VIEW) & F.col("brand_id").isNotNull())
+             .withColumn("on_time", utc_micros("recv_time") <= hour_end + F.lit(_micros(allowance))))
+    delay = f"{int((allowance + WATERMARK_MARGIN).total_seconds())} seconds"
+    counts = (views.filter("on_time").withWatermark("event_time", delay)
+              .groupBy("brand_id", F.window("event_time", "1 hour")).agg(F.count(F.lit(1)).alias("views"))
+              .select("brand_id", F.col("window.start").alias("window_start"), "views"))
+    closed = (counts.writeStream.outputMode("append").format("parquet").option("path", f"{root}/closed")
+              .option("checkpointLocation", f"{root}/checkpoint_closed").trigger(availableNow=True).start())
+    late = (views.filter(~F.col("on_time")).select(*USER_LOG_COLUMNS).writeStream.format("parquet")
+            .option("path", f"{root}/late").option("checkpointLocation", f"{root}/checkpoint_late")
+            .trigger(availableNow=True).start())
+    run_available(closed)
+    run_available(late)
+    on_time = read_batches(spark, f"{root}/closed", "brand_id bigint, window_start timestamp, views bigint")
+    still_open = _open_windows(spark, f"{root}/checkpoint_closed")
+    if still_open is not None:
+        on_time = on_time.unionByName(still_open)
+    late_rows = read_batches(spark, f"{root}/late", "brand_id bigint, event_time timestamp")
+    late_counts = (late_rows.withColumn("window_start", _hour_start("event_time"))
+                   .groupBy("brand_id", "window_start").agg(F.count(F.lit(1)).alias("late_views")))
+    return (on_time.join(late_counts, ["brand_id", "window_start"], "full")
+            .select("brand_id", "window_start", F.coalesce("views", F.lit(0)).cast("long").alias("views"),
+                    F.coalesce("late_views", F.lit(0)).cast("long").alias("late_views")))

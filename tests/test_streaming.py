@@ -151,3 +151,11 @@ def test_windows_survive_batches_without_matching_rows(spark, odd_dir, landing,
         os.utime(path, (k, 1_000_000 + k))
     hourly = SW.hourly_views(spark, second, f"{scratch}/hourly")
     assert_same_rows(hourly, duck(odd_dir), SW.STREAM_BRAND_VIEWS_HOURLY_SQL)
+
+
+def test_watermarked_hourly_views_on_receive_ordered_files(spark, sf001, landing, scratch):
+    stage(spark, f"{sf001}/user_log.parquet", landing, "user_log", 4, 1, 4)
+    result = SW.hourly_views_in_order(spark, landing, f"{scratch}/ordered")
+    assert_same_rows(result, duck(sf001), SW.STREAM_BRAND_VIEWS_HOURLY_SQL)
+    emitted = spark.read.parquet(f"{scratch}/ordered/closed")
+    assert 0 < emitted.count() == emitted.select("brand_id", "window_start").distinct().count()
