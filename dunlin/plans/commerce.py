@@ -46,6 +46,9 @@ SELECT {lead}CAST(rank AS INTEGER) AS rank, {key}, n FROM (
 WHERE rank <= {k}"""
 
 
+# The log's columns with timestamps as naive UTC values, as Spark returns them in a UTC process.
+LOG_COLUMNS_SQL = ("user_id, item_id, cat_id, merchant_id, brand_id, action, age_range, gender, province, "
+                   "timezone('UTC', event_time) AS event_time, timezone('UTC', recv_time) AS recv_time")
 SALE_DAY_SQL = ("event_time >= TIMESTAMPTZ '2026-11-11 00:00:00+00' "
                 "AND event_time < TIMESTAMPTZ '2026-11-12 00:00:00+00'")
 UTC_DATE_SQL = "CAST(timezone('UTC', event_time) AS DATE)"
@@ -237,7 +240,7 @@ def hourly_action_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 HOURLY_ACTION_COUNTS_SQL = """
-SELECT timezone('UTC', date_trunc('hour', timezone('UTC', event_time))) AS hour_start, action,
+SELECT date_trunc('hour', timezone('UTC', event_time)) AS hour_start, action,
        count(*) AS row_count
 FROM user_log GROUP BY 1, 2"""
 
@@ -304,7 +307,7 @@ def log_dedup(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 LOG_DEDUP_SQL = f"""
-SELECT {', '.join(USER_LOG_COLUMNS)}, count(*) AS copies
+SELECT {LOG_COLUMNS_SQL}, count(*) AS copies
 FROM user_log GROUP BY ALL"""
 
 
@@ -313,7 +316,7 @@ def select_purchase_rows(spark: SparkSession, tables_dir: str, **equalities) ->
     return select_equal(user_log(spark, tables_dir), **(equalities or {"action": "2", "gender": "0"}))
 
 
-SELECT_PURCHASE_ROWS_SQL = "SELECT * FROM user_log WHERE action = '2' AND gender = '0'"
+SELECT_PURCHASE_ROWS_SQL = f"SELECT {LOG_COLUMNS_SQL} FROM user_log WHERE action = '2' AND gender = '0'"
 
 
 def approx_distinct_buyers_by_province(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -6,6 +6,7 @@ import logging
 
 from pyspark.sql import DataFrame, SparkSession
 
+from dunlin.plans.commerce import LOG_COLUMNS_SQL
 from dunlin.session import run_folder
 from dunlin.sources.tables import read_table
 from dunlin.sources.warehouse import (load_log_table, merge_increment, merged_increments,
@@ -25,8 +26,8 @@ def warehouse_load_log(spark: SparkSession, tables_dir: str, table: str = WAREHO
     return loaded
 
 
-WAREHOUSE_LOAD_LOG_SQL = """
-SELECT *, CAST(timezone('UTC', event_time) AS DATE) AS event_date FROM user_log
+WAREHOUSE_LOAD_LOG_SQL = f"""
+SELECT {LOG_COLUMNS_SQL}, CAST(timezone('UTC', event_time) AS DATE) AS event_date FROM user_log
 WHERE action IN ('0', '1', '2', '3')"""
 
 

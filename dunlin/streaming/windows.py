@@ -106,7 +106,7 @@ def hourly_views(spark: SparkSession, source_dir: str, root: str, glob: str = "u
 STREAM_BRAND_VIEWS_HOURLY_SQL = """
 WITH v AS (SELECT brand_id, date_trunc('hour', timezone('UTC', event_time)) AS h, recv_time, event_time
            FROM user_log WHERE action = '0' AND brand_id IS NOT NULL)
-SELECT brand_id, timezone('UTC', h) AS window_start,
+SELECT brand_id, h AS window_start,
        count(*) FILTER (WHERE epoch_us(recv_time) <= epoch_us(timezone('UTC', h)) + 3600000000 + 7200000000) AS views,
        count(*) FILTER (WHERE epoch_us(recv_time) > epoch_us(timezone('UTC', h)) + 3600000000 + 7200000000) AS late_views
 FROM v GROUP BY 1, 2"""
