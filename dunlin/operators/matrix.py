@@ -21,10 +21,11 @@ from dunlin.session import checkpoint_root
 
 def _terms(m: DataFrame, n: DataFrame, broadcast_rows: int | None) -> DataFrame:
     # The join multiplies each cell of M by a row of N, so spread M's cells
-    # over at least the cluster's cores before it (keeping a larger partition
-    # count when M already has one); a small M would otherwise be coalesced
-    # into a few tasks that do all the expanded work.
-    spread = max(m.sparkSession.sparkContext.defaultParallelism, m.rdd.getNumPartitions())
+    # over at least the cluster's cores before it (or the configured shuffle
+    # width, when larger); a small M would otherwise be coalesced into a few
+    # tasks that do all the expanded work.
+    session = m.sparkSession
+    spread = max(session.sparkContext.defaultParallelism, int(session.conf.get("spark.sql.shuffle.partitions")))
     left = m.repartition(spread, "i", "j").select(F.col("i"), F.col("j").alias("t"), F.col("v").alias("mv"))
     right = n.select(F.col("i").alias("t"), F.col("j"), F.col("v").alias("nv"))
     if broadcast_rows:
