@@ -35,6 +35,7 @@ def read_text_output(path: str) -> list[str]:
     return lines
 
 
+# Small relation files made up for the tests.
 RA = "1,ann,18,50\n2,bo,17,60.50\n3,ann,19,55\n10,cy,18,70\n"
 RB = "1,F,160\n2,M,175\n3,F,168\n010,M,180\n"
 
@@ -73,6 +74,7 @@ def test_strict_merge_rejects_unmatched_and_latest_wins(spark, scratch):
 
 
 def test_malformed_lines_are_quarantined(spark, scratch):
+    # Deliberately broken lines, made up for the test.
     text = "1,ann,18,50\n\n 2,bo,17,60\n3,cy,,55\n4;di;20;58\n5,ed,18,60,extra\n99999999999999999999,x,1,2\n6,fy,-3,40\n"
     parsed = parse_ra(files.read_relation_lines(spark, {"Ra": write(scratch, "Ra.txt", text)}))
     assert sorted(r.id for r in parsed.rows.collect()) == [1, 6]
@@ -108,6 +110,7 @@ def test_matrix_files_product_and_format(spark, scratch):
     files.write_matrix(X.multiply_int32(m.cells, n.cells), out)
     assert read_text_output(out)[0] == "(1,1) \t2"
     assert files.shape_from_name("/data/x_y/M_3_4") == (3, 4)
+    # Made-up cells for the test: one outside the shape, one given two values.
     outside = files.read_matrix(spark, write(scratch, "M_2_2", "3,1\t1\n1,1\t2\n1,1\t2\n1,2\t1\n1,2\t5\n"))
     assert [(r.i, r.j) for r in outside.cells.collect()] == [(1, 1)]
     assert {r.reason for r in outside.rejects.collect()} == {"out of range", "conflicting values"}
