@@ -42,3 +42,17 @@ def test_increments_merge_once_and_late_rows_land_in_event_day(spark, odd_dir, s
     late = result.filter(F.col("event_date") < F.to_date("recv_time"))
     assert late.count() > 0
     assert isinstance(days[0], dt.date)
+
+
+def test_rerun_after_a_stop_merges_only_missing_increments(spark, odd_dir, scratch):
+    from dunlin.sources.warehouse import merged_increments
+
+    table = f"{scratch}/stopped"
+    raw = read_table(spark, odd_dir, "user_log")
+    days = receive_days(raw)
+    for day in days[:3]:
+        merge_increment(spark, raw, day, table)
+    assert merged_increments(spark, table) == set(days[:3])
+    result = W.incremental_log_merge(spark, odd_dir, table_dir=table)
+    assert merged_increments(spark, table) == set(days)
+    assert_same_rows(result, duck(odd_dir), W.INCREMENTAL_LOG_MERGE_SQL)
