@@ -111,9 +111,8 @@ def classifier(algorithm: str, label: str = "label", max_categories: int = 32, t
     if algorithm == "random_forest":
         nominal = max_categories <= MAX_NOMINAL_BINS and (train_rows is None or train_rows > max_categories)
         return RandomForestClassifier(labelCol=label, featuresCol="category_features" if nominal else "features",
-                                      numTrees=20,
-                                      maxDepth=5, seed=42, featureSubsetStrategy="all",
-                                      maxBins=max(32, max_categories + 1))
+                                      numTrees=20, maxDepth=5, seed=42, featureSubsetStrategy="all",
+                                      maxBins=max(32, max_categories + 1) if nominal else 32)
     raise ValueError(f"unknown algorithm {algorithm!r}; expected one of {ALGORITHMS}")
 
 
