@@ -110,3 +110,18 @@ def duplicate_documents(corpus: DataFrame) -> DataFrame:
               .agg(F.min("doc").alias("first_doc"), F.count(F.lit(1)).alias("copies"))
               .filter(F.col("copies") > 1))
     return prints.join(groups, ["lines", "h1", "h2"]).select("doc", "first_doc", "copies")
+
+
+def inverted_index_chunks(tf: DataFrame, partitions: int) -> DataFrame:
+    """The postings of each term in ordered chunks, for corpora where a term is in most documents.
+
+    A global range sort on (term, tf, doc) spreads a frequent term over many
+    tasks; each task's slice of a term becomes one chunk, so no step gathers
+    a whole term. Rows are ``(term, chunk, postings)``: chunks of a term read
+    in ``chunk`` order, and postings within a chunk in (tf, doc) order, give
+    the term's full posting list. ``partitions`` bounds a chunk to about
+    ``rows / partitions`` postings.
+    """
+    ranged = tf.repartitionByRange(partitions, "term", "tf", "doc").withColumn("chunk", F.spark_partition_id())
+    grouped = ranged.groupBy("term", "chunk").agg(F.sort_array(F.collect_list(F.struct("tf", "doc"))).alias("postings"))
+    return grouped.select("term", "chunk", "postings")
