@@ -80,7 +80,7 @@ def parser() -> argparse.ArgumentParser:
         job.add_argument("out")
         job.set_defaults(run=_tables_job(name))
     for child in sub.choices.values():
-        child.add_argument("--overwrite", action="store_true")
+        child.add_argument("--overwrite", action="store_true", help="replace existing output instead of refusing")
     return p
 
 
