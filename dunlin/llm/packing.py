@@ -35,6 +35,11 @@ RANKS = "byte_bpe_50k.tiktoken"
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 
+def default_ranks(tokenizers: str | None = None) -> str:
+    """Path of the rank file in the folder of vocabulary files, by default the one TOKENIZER_DIR names."""
+    return os.path.join(tokenizers or os.environ["TOKENIZER_DIR"], RANKS)
+
+
 @lru_cache(maxsize=2)
 def encoding(path: str) -> tiktoken.Encoding:
     """The tokenizer of a rank file, loaded once per process. Special tokens are plain text to it."""
@@ -186,4 +191,4 @@ def pack(df: DataFrame, key: str, text: str, ranks: str, capacity: int = CAPACIT
 def packed_documents(spark: SparkSession, tables_dir: str, tokenizers: str | None = None) -> DataFrame:
     """All documents in sequences of 2048 tokens; ``tokenizers`` is the folder of vocabulary files."""
     docs = spark.read.parquet(table_path(tables_dir, "documents"))
-    return pack(docs, "doc_id", "text", os.path.join(tokenizers or os.environ["TOKENIZER_DIR"], RANKS))
+    return pack(docs, "doc_id", "text", default_ranks(tokenizers))

@@ -2,7 +2,8 @@
 
 Card numbers must pass Luhn, account numbers (IBAN) the mod-97 check, and
 address parts their range. Kinds without a checksum of their own need a
-telling word close by to pass. One pass over the texts in the JVM, no shuffle.
+telling word close by to pass. Numbers that stand side by side are proposed
+together and fail; stricter patterns find each of them. All in the JVM, no shuffle.
 """
 
 from __future__ import annotations
@@ -38,25 +39,32 @@ def octets(value: Column) -> Column:
 
 @dataclass(frozen=True)
 class Kind:
-    """A pattern, its validator, the score of a valid match, and words that raise it."""
+    """A pattern, its validator, the score of a valid match, and words that raise it.
+
+    ``within`` names the kind that its matches are reported as, where that kind has none.
+    """
 
     pattern: str
     valid: object
     score: float
     context: str
+    within: str | None = None
 
 
 # A run is entered at its start or where the previous match ended, and never
 # given back, so long texts without a match cost one pass.
+is_card = lambda v: F.length(digits(v)).between(13, 19) & F.call_function("luhn_check", digits(v))
+is_phone = lambda v: F.length(digits(v)).between(9, 15)
+CARD_WORDS, PHONE_WORDS = "card|visa|credit|payment", "phone|call|tel|mobile|fax"
 KINDS = {
     "email": Kind(r"(?:\G|(?<![A-Za-z0-9._%+-]))[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++",
                   lambda v: F.lit(True), 0.9, "mail|contact|write"),
     "ip": Kind(r"(?:\G|(?<![0-9]))[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++", octets, 0.6, "address|host|server|login"),
-    "card": Kind(r"[0-9](?:[\x20-]?[0-9]){12,}+",
-                 lambda v: F.length(digits(v)).between(13, 19) & F.call_function("luhn_check", digits(v)), 0.8,
-                 "card|visa|credit|payment"),
-    "phone": Kind(r"\+[0-9][\x20().0-9-]+[0-9]", lambda v: F.length(digits(v)).between(9, 15), 0.7,
-                  "phone|call|tel|mobile|fax"),
+    "card": Kind(r"[0-9](?:[\x20-]?[0-9]){12,}+", is_card, 0.8, CARD_WORDS),
+    "phone": Kind(r"\+[0-9][\x20().0-9-]+[0-9]", is_phone, 0.7, PHONE_WORDS),
+    "single_card": Kind(r"(?<![0-9])(?:[0-9]{13,19}|[0-9]{4}(?:[\x20-][0-9]{4}){3})(?![0-9])", is_card, 0.7, CARD_WORDS, "card"),
+    "single_phone": Kind(r"\+[0-9]{1,3}[\x20.-]?(?:\([0-9]{1,4}\)|[0-9]{1,4})(?:[\x20.-]?[0-9]{2,4}){2}(?![0-9-])",
+                         is_phone, 0.6, PHONE_WORDS, "phone"),
     "iban": Kind(r"(?<![A-Za-z0-9])[A-Z]{2}[0-9]{2}(?:\x20?[A-Z0-9]{4}){2,7}(?:\x20?[A-Z0-9]{1,3})?(?![A-Za-z0-9])",
                  lambda v: mod97(v) == 1, 0.9, "iban|account|bank"),
     "ssn": Kind(r"(?<![0-9-])(?!000|666|9)[0-9]{3}-(?!00)[0-9]{2}-(?!0000)[0-9]{4}(?![0-9-])",
@@ -66,11 +74,11 @@ NAMED = ["email", "ip", "card", "phone"]
 
 
 def find_personal_data(df: DataFrame, text: str = "text", kinds: dict[str, Kind] | None = None) -> DataFrame:
-    """Add ``personal``: valid spans by kind, then start, each with kind, start, end, value and score.
+    """Add ``personal``: valid spans by kind, then start, each with kind, start, end, value, score and rule.
 
-    Matches of a kind are leftmost and do not overlap; a match that fails its
-    validator is dropped and its characters are not searched again. A null
-    text has no spans.
+    Matches of a rule are leftmost and do not overlap; a match that fails its
+    validator is dropped and its characters are not searched again by that
+    rule. A null text has no spans. An input column ``personal`` is replaced.
     """
     kinds = kinds or KINDS
     body, = free_names(df, "_body")
@@ -79,28 +87,35 @@ def find_personal_data(df: DataFrame, text: str = "text", kinds: dict[str, Kind]
                      {names[name]: kind.pattern for name, kind in kinds.items()}, around=NEAR)
 
     def valid(name: str, kind: Kind) -> Column:
+        reported = kind.within or name
         scored = lambda s: F.lit(kind.score) + F.when(
             F.lower(s["near"]).rlike(kind.context), CONTEXT_WEIGHT).otherwise(0.0)
         return F.transform(F.filter(names[name], lambda s: kind.valid(s["value"])), lambda s: F.struct(
-            F.lit(name).alias("kind"), s["start"].alias("start"), s["end"].alias("end"),
-            s["value"].alias("value"), F.least(F.lit(1.0), scored(s)).alias("score")))
+            F.lit(list(kinds).index(reported)).alias("rank"), s["start"].alias("start"), s["end"].alias("end"),
+            F.lit(reported).alias("kind"), s["value"].alias("value"), F.least(F.lit(1.0), scored(s)).alias("score"),
+            F.lit(name).alias("rule")))
 
-    spans = F.concat(*[valid(name, kind) for name, kind in kinds.items()])
-    return found.withColumn("personal", spans).drop(body, *names.values())
+    found = found.withColumns({names[name]: valid(name, kind) for name, kind in kinds.items()})
+    apart = lambda name, other: F.filter(names[name], lambda s: ~F.exists(
+        names[other], lambda o: (o["start"] < s["end"]) & (s["start"] < o["end"])))
+    spans = F.array_sort(F.concat(*[apart(name, kind.within) if kind.within else F.col(names[name])
+                                    for name, kind in kinds.items()]))
+    return found.withColumn("personal", F.transform(spans, lambda s: s.dropFields("rank"))).drop(body, *names.values())
 
 
 def personal_data_spans(spark: SparkSession, tables_dir: str, min_score: float = 0.6) -> DataFrame:
     """Personal data in every document.
 
-    E-mail and IP addresses, card and phone numbers are always reported; other
-    kinds where checksum and context bring them to ``min_score``. ``max_score``
-    is the surest span of the document, null without any.
+    What the patterns of e-mail and IP addresses, card and phone numbers find
+    is always reported and counted; other spans are added where checksum and
+    context bring them to ``min_score``. ``max_score`` is the surest span of
+    the document, null without any.
     """
     docs = spark.read.parquet(table_path(tables_dir, "documents")).select("doc_id", "text")
     found = find_personal_data(docs).select("doc_id", F.filter(
-        "personal", lambda s: s["kind"].isin(NAMED) | (s["score"] >= min_score)).alias("all"))
-    named = F.filter("all", lambda s: s["kind"].isin(NAMED))
+        "personal", lambda s: s["rule"].isin(NAMED) | (s["score"] >= min_score)).alias("all"))
+    found = found.withColumn("named", F.filter("all", lambda s: s["rule"].isin(NAMED)))
     return found.select(
-        "doc_id", *[count_of("all", kind).alias(f"n_{kind}") for kind in NAMED],
-        F.sha2(listed(named), 256).alias("base_sha256"), listed(F.col("all")).alias("spans"),
+        "doc_id", *[count_of("named", kind).alias(f"n_{kind}") for kind in NAMED],
+        F.sha2(listed(F.col("named")), 256).alias("base_sha256"), listed(F.col("all")).alias("spans"),
         F.array_max(F.transform("all", lambda s: s["score"])).alias("max_score"))

@@ -12,6 +12,7 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.functions import pandas_udf
 
 from dunlin.llm.common import free_names
@@ -74,7 +75,7 @@ def measure_text(text: str | None) -> tuple[int, ...]:
             len(raw) - len(raw.translate(None, CAPITALS)))
 
 
-@pandas_udf(", ".join(f"{name} long" for name in MEASURES))
+@pandas_udf(T.StructType([T.StructField(name, T.LongType()) for name in MEASURES]))
 def measure(texts: pd.Series) -> pd.DataFrame:
     return pd.DataFrame([measure_text(t) for t in texts], columns=MEASURES)
 
