@@ -79,7 +79,7 @@ def near_links(values: np.ndarray, distance: int) -> list[tuple[int, int]]:
         reached, rest = [rest[0]], rest[1:]
         while reached and len(rest):
             value = reached.pop()
-            near = np.bitwise_count(rest ^ value) <= distance
+            near = np.bitwise_count((rest ^ value).view(np.uint64)) <= distance  # of signed numbers it counts the absolute value
             links += [(int(value), int(other)) for other in rest[near]]
             reached += list(rest[near])
             rest = rest[~near]
