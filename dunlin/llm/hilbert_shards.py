@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from dunlin.llm.common import free_names, number_rows
+from dunlin.llm.common import free_names, number_rows, staged
 from dunlin.sources.tables import table_path
 
 BITS = 4  # each column is cut into 2 ** BITS ranges
@@ -111,6 +111,7 @@ def document_shards(spark: SparkSession, tables_dir: str, shards: int = 16) -> D
     docs = spark.read.parquet(table_path(tables_dir, "documents")).select(
         "doc_id", "lang", "source", (F.octet_length(text) + 1).cast("long").alias("size"),
         F.crc32(F.encode(text, "utf-8")).alias("text_crc32"))
+    docs = staged(docs, "document-sizes")  # read several times, to find ranges and to sort
     placed = assign_shards(docs, ["lang", "source", "size"], "doc_id", shards)
     return placed.select("doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", "slot",
                          F.lit(None).cast("int").alias("grown_shard"))

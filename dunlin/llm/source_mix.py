@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from dunlin.llm.common import WORD, keep_counts, number_rows, row_keys, same
+from dunlin.llm.common import WORD, keep_counts, number_rows, row_keys, same, staged
 from dunlin.sources.tables import table_path
 
 WEIGHTS = (5, 2, 1)
@@ -65,6 +65,7 @@ def mix(df: DataFrame, key: str = "doc_id", source: str = "source", text: str =
     slim = df.select(F.col(key).alias("key"), F.col(source).alias("source"), word_count(text).alias("size"),
                      by_key.alias("key_hash"), by_text.alias("text_hash"))
     slim = slim.withColumn("shuffled", F.xxhash64(F.lit(seed), "key_hash", "text_hash"))
+    slim = staged(slim, "document-sizes")  # or the sort would count all words twice, to find its ranges
     rows = number_rows(slim, ["source"], ["size", "shuffled"], "place", "mix-order")
     targets = source_targets(rows.groupBy("source").agg(F.sum("size").alias("source_size")), weights, max_copies)
     draws = [F.pmod(F.xxhash64(F.lit(seed), F.lit(k), "source"), F.lit(1 << 30)) / float(1 << 30)

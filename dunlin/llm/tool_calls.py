@@ -146,5 +146,6 @@ def link_calls(calls: DataFrame, results: DataFrame, schemas: Mapping[str, Mappi
               .when(F.col("answered").isNull(), "unanswered").otherwise("ok"))
     rows = rows.withColumn("written", written(F.col("call_id").cast("string"), "tool", "arguments", "content")).select(
         *ID, "turn", "late", "ready", "depth", "tool", status.alias("status"), "written.json")
+    rows = staged(rows, "written-calls")  # or the sort would write all calls twice, to find its ranges
     return number_rows(rows, ["conversation"], ["late", "ready", "depth", "turn", "call_id"], "position", "ordered-calls").select(
         "conversation", "position", "call_id", "tool", "status", "json")
