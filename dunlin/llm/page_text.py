@@ -199,6 +199,7 @@ def site_lines(df: DataFrame, key: str, url: str, html: str) -> DataFrame:
     part = lambda group: F.coalesce(F.regexp_extract(url, r"^[^:/?#]+://([^/?#]*)([^?#]*)", group), F.lit(""))
     pages = df.select(F.lower(part(1)).alias("host"), part(2).alias("path"), by_key.alias("key_hash"),
                       by_text.alias("text_hash"), hashed_lines(html).alias("lines"))
+    pages = staged(pages, "hashed-lines")  # or the sort would read all pages twice, to find its ranges
     placed = number_rows(pages, ["host"], ["path", "key_hash", "text_hash"], "place", "page-lines")
     page = F.struct("place", "key_hash", "text_hash", "lines.hashes", "lines.chars")
     pairs = (placed.select("host", F.explode(F.array(F.col("place") - 1, F.col("place"))).alias("pair"), page.alias("page"))
