@@ -1,10 +1,8 @@
 """Sparse matrix products over ``(i, j, v)`` cell DataFrames.
 
 A product joins M's column index to N's row index and sums the products per
-output cell. The join moves each cell once (no replication of cells per
-output cell); when one side is small enough it is broadcast after a row-count
-check, so the large side is never shuffled for the join, and the sum is
-combined map-side before the only shuffle, on the output cell.
+output cell. M is dealt out by row, once; where N is known to be small every
+task holds it, and the products are never shuffled.
 
 Results are ``(i, j, v)`` again, so products chain.
 """
@@ -15,46 +13,39 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dunlin.functions.numeric import int32_running_sum
-from dunlin.operators.sizing import DEFAULT_BROADCAST_ROWS, broadcast_if_small
 from dunlin.session import checkpoint_root
 
 
-def _terms(m: DataFrame, n: DataFrame, broadcast_rows: int | None) -> DataFrame:
-    # The join multiplies each cell of M by a row of N, so spread M's cells
-    # over at least the cluster's cores before it (or the configured shuffle
-    # width, when larger); a small M would otherwise be coalesced into a few
-    # tasks that do all the expanded work.
-    session = m.sparkSession
-    spread = max(session.sparkContext.defaultParallelism, int(session.conf.get("spark.sql.shuffle.partitions")))
-    left = m.repartition(spread, "i", "j").select(F.col("i"), F.col("j").alias("t"), F.col("v").alias("mv"))
+def _terms(m: DataFrame, n: DataFrame, small_n: bool) -> DataFrame:
+    # Spread by whole rows of M: each task then holds all terms of its output
+    # cells, so neither the sum nor the ordered fold shuffles the products.
+    left = m.repartition("i").select(F.col("i"), F.col("j").alias("t"), F.col("v").alias("mv"))
     right = n.select(F.col("i").alias("t"), F.col("j"), F.col("v").alias("nv"))
-    if broadcast_rows:
-        right = broadcast_if_small(right, broadcast_rows)
-    return left.join(right, "t").select("i", "j", "t", (F.col("mv") * F.col("nv")).alias("p"))
+    return left.join(F.broadcast(right) if small_n else right, "t").select(
+        "i", "j", "t", (F.col("mv") * F.col("nv")).alias("p"))
 
 
-def multiply(m: DataFrame, n: DataFrame, broadcast_rows: int | None = DEFAULT_BROADCAST_ROWS) -> DataFrame:
-    """``P[i,j] = sum_t M[i,t] * N[t,j]`` in doubles, for cells with at least one term."""
-    return _terms(m, n, broadcast_rows).groupBy("i", "j").agg(F.sum("p").alias("v"))
+def multiply(m: DataFrame, n: DataFrame, small_n: bool = False) -> DataFrame:
+    """``P[i,j] = sum_t M[i,t] * N[t,j]`` in doubles, for cells with at least one term.
+
+    ``small_n`` says that N's size is bounded by its checked shape, so every task may hold it.
+    """
+    return _terms(m, n, small_n).groupBy("i", "j").agg(F.sum("p").alias("v"))
 
 
-def multiply_int32(m: DataFrame, n: DataFrame, broadcast_rows: int | None = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+def multiply_int32(m: DataFrame, n: DataFrame, small_n: bool = False) -> DataFrame:
     """The product with a 32-bit running sum cut after every term, terms in ascending ``t``.
 
     The fold is not associative, so each output cell gathers its terms; a
     cell has at most one term per inner index, so the group is bounded by the
-    inner dimension, not by the data volume. A partial gather before the
-    shuffle would reduce nothing (it keeps every term), so the products are
-    shuffled by output cell first; the shuffle is then sized by the product
-    volume rather than by the smaller input the join expanded.
+    inner dimension, not by the data volume.
     """
-    terms = _terms(m, n, broadcast_rows).repartition("i", "j")
-    grouped = terms.groupBy("i", "j").agg(F.sort_array(F.collect_list(F.struct("t", "p"))).alias("terms"))
+    terms = F.sort_array(F.collect_list(F.struct("t", "p"))).alias("terms")
+    grouped = _terms(m, n, small_n).groupBy("i", "j").agg(terms)
     return grouped.select("i", "j", int32_running_sum("terms").alias("v"))
 
 
-def power_chain(m: DataFrame, n: DataFrame, times: int,
-                broadcast_rows: int | None = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+def power_chain(m: DataFrame, n: DataFrame, times: int, small_n: bool = False) -> DataFrame:
     """``M * N^times``, dropping zero cells.
 
     The power of the square matrix N is formed first (its size is fixed by its
@@ -65,5 +56,5 @@ def power_chain(m: DataFrame, n: DataFrame, times: int,
     checkpoint_root(n.sparkSession)
     power = n
     for _ in range(times - 1):
-        power = multiply(power, n, broadcast_rows).checkpoint()
-    return multiply(m, power, broadcast_rows).filter(F.col("v") != 0)
+        power = multiply(power, n, small_n).checkpoint()
+    return multiply(m, power, small_n).filter(F.col("v") != 0)

@@ -30,8 +30,6 @@ SPLIT_SEED = 42
 RESAMPLE_SEED = 43
 NULL_CATEGORY = "null"
 ALGORITHMS = ("logistic", "svm", "naive_bayes", "random_forest")
-# Largest category count the forest splits on directly (one bin per value).
-MAX_NOMINAL_BINS = 4096
 # Target positives per negative for the class-ratio sweep: 0.1, 0.2, ..., 1.0.
 SWEEP_RATIOS = tuple(round(0.1 * step, 1) for step in range(1, 11))
 
@@ -75,11 +73,7 @@ def resample_class_ratio(rows: DataFrame, ratio: float, seed: int = RESAMPLE_SEE
 
 
 def feature_pipeline(columns: Sequence[str] = FEATURE_COLUMNS) -> Pipeline:
-    """Categories (null included) -> indices -> one-hot ``features`` vector.
-
-    ``category_features`` keeps the three indices as nominal attributes, the
-    form tree learners split on directly.
-    """
+    """Categories (null included) -> indices -> one-hot ``features`` vector."""
     cats = [f"{c}_cat" for c in columns]
     as_text = ", ".join(f"coalesce(CAST({c} AS STRING), '{NULL_CATEGORY}') AS {c}_cat" for c in columns)
     return Pipeline(stages=[
@@ -89,19 +83,11 @@ def feature_pipeline(columns: Sequence[str] = FEATURE_COLUMNS) -> Pipeline:
         OneHotEncoder(inputCols=[f"{c}_idx" for c in columns], outputCols=[f"{c}_vec" for c in columns],
                       handleInvalid="keep", dropLast=False),
         VectorAssembler(inputCols=[f"{c}_vec" for c in columns], outputCol="features"),
-        VectorAssembler(inputCols=[f"{c}_idx" for c in columns], outputCol="category_features"),
     ])
 
 
-def classifier(algorithm: str, label: str = "label", max_categories: int = 32, train_rows: int | None = None):
-    """An unfitted estimator for one of ``ALGORITHMS``.
-
-    Linear models and naive Bayes read the one-hot ``features``. The forest
-    reads ``category_features`` with a bin per category value. Spark caps the
-    bins at the number of training rows, and bins cost memory per tree node,
-    so with fewer rows than the largest category has values, or with more
-    than ``MAX_NOMINAL_BINS`` values, the forest reads the one-hot vector.
-    """
+def classifier(algorithm: str, label: str = "label"):
+    """An unfitted estimator for one of ``ALGORITHMS``, over the one-hot ``features``."""
     if algorithm == "logistic":
         return LogisticRegression(labelCol=label, maxIter=20, regParam=0.001, elasticNetParam=0.0)
     if algorithm == "svm":
@@ -109,26 +95,19 @@ def classifier(algorithm: str, label: str = "label", max_categories: int = 32, t
     if algorithm == "naive_bayes":
         return NaiveBayes(labelCol=label, modelType="multinomial", smoothing=1.0)
     if algorithm == "random_forest":
-        nominal = max_categories <= MAX_NOMINAL_BINS and (train_rows is None or train_rows > max_categories)
-        return RandomForestClassifier(labelCol=label, featuresCol="category_features" if nominal else "features",
-                                      numTrees=20, maxDepth=5, seed=42, featureSubsetStrategy="all",
-                                      maxBins=max(32, max_categories + 1) if nominal else 32)
+        return RandomForestClassifier(labelCol=label, numTrees=20, maxDepth=5, seed=42, featureSubsetStrategy="all")
     raise ValueError(f"unknown algorithm {algorithm!r}; expected one of {ALGORITHMS}")
 
 
-def category_sizes(encoder: PipelineModel) -> list[int]:
-    """Number of index values per feature, the extra slot for unseen values included."""
-    indexer = next(s for s in encoder.stages if hasattr(s, "labelsArray"))
-    return [len(labels) + 1 for labels in indexer.labelsArray]
+def slot_counts(encoder: PipelineModel) -> list[int]:
+    """Positions that each feature takes in the one-hot vector, those for unseen values included."""
+    one_hot = next(s for s in encoder.stages if hasattr(s, "categorySizes"))
+    return [size + 1 for size in one_hot.categorySizes]
 
 
-def fit(encoded_train: DataFrame, algorithm: str, label: str = "label", max_categories: int = 32,
-        train_rows: int | None = None):
+def fit(encoded_train: DataFrame, algorithm: str, label: str = "label"):
     """Fit one classifier on rows that already carry the encoded features."""
-    if algorithm == "random_forest" and train_rows is None:
-        train_rows = encoded_train.count()
-    return classifier(algorithm, label, max_categories, train_rows).fit(
-        encoded_train.withColumn(label, F.col(label).cast("double")))
+    return classifier(algorithm, label).fit(encoded_train.withColumn(label, F.col(label).cast("double")))
 
 
 def predict(model, encoded: DataFrame) -> DataFrame:

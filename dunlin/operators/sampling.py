@@ -1,8 +1,8 @@
 """Repeatable stratified sampling of the activity log.
 
 Each eligible row is kept when a hash of the seed and the row's identity falls
-below its stratum's fraction. For a Parquet table the identity is the file
-name and the row's position in that file (``_metadata.row_index``), so the
+below its stratum's fraction. For a Parquet table the identity is the file's
+path from the table's folder on and the row's position in that file (``_metadata.row_index``), so the
 sample is the same however the files are split into tasks, and re-delivered
 copies (different positions) are drawn independently. One map-only pass, no
 shuffle. Frames that do not come straight from files fall back to Spark's
@@ -21,7 +21,7 @@ from dunlin.functions.hashing import unit_hash
 
 def _with_row_identity(df: DataFrame) -> DataFrame | None:
     try:
-        return df.withColumn("_file", F.col("_metadata.file_name")).withColumn("_row", F.col("_metadata.row_index"))
+        return df.withColumn("_file", F.regexp_extract("_metadata.file_path", r"[^/]*\.parquet(/.*)?$", 0)).withColumn("_row", F.col("_metadata.row_index"))
     except AnalysisException:
         return None
 

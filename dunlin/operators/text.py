@@ -17,6 +17,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from dunlin.operators.numbering import number_rows
+
 from dunlin.functions.text import tokens
 from dunlin.operators.ranking import top_k
 
@@ -96,32 +98,30 @@ def document_fingerprints(corpus: DataFrame) -> DataFrame:
     h = F.xxhash64("line_no", "text")
     low = h.bitwiseAND(F.lit(0xFFFFFFFF))
     high = F.shiftrightunsigned(h, 32)
-    return corpus.groupBy("doc").agg(F.count(F.lit(1)).alias("lines"), F.sum(low).alias("h1"), F.sum(high).alias("h2"))
+    return corpus.groupBy("doc").agg(F.count(F.lit(1)).alias("lines"), F.sum(low).alias("h1"), F.sum(high).alias("h2"),
+                                     F.bool_or(F.col("text") != "").alias("has_text"))
 
 
 def duplicate_documents(corpus: DataFrame) -> DataFrame:
     """Documents whose lines equal another document's, line for line.
 
-    One row per such document: ``first_doc`` (the smallest name with the same
+    Documents without any text are left out. One row per such document: ``first_doc`` (the smallest name with the same
     content) and ``copies`` (documents with that content).
     """
-    prints = document_fingerprints(corpus)
+    prints = document_fingerprints(corpus).filter("has_text")
     groups = (prints.groupBy("lines", "h1", "h2")
               .agg(F.min("doc").alias("first_doc"), F.count(F.lit(1)).alias("copies"))
               .filter(F.col("copies") > 1))
     return prints.join(groups, ["lines", "h1", "h2"]).select("doc", "first_doc", "copies")
 
 
-def inverted_index_chunks(tf: DataFrame, partitions: int) -> DataFrame:
-    """The postings of each term in ordered chunks, for corpora where a term is in most documents.
+def inverted_index_chunks(tf: DataFrame, length: int = 100) -> DataFrame:
+    """The postings of each term in ordered chunks of ``length``, the last one shorter.
 
-    A global range sort on (term, tf, doc) spreads a frequent term over many
-    tasks; each task's slice of a term becomes one chunk, so no step gathers
-    a whole term. Rows are ``(term, chunk, postings)``: chunks of a term read
-    in ``chunk`` order, and postings within a chunk in (tf, doc) order, give
-    the term's full posting list. ``partitions`` bounds a chunk to about
-    ``rows / partitions`` postings.
+    Postings are numbered within their term by a range sort over all terms, so
+    no step gathers a frequent term. Chunks of a term, counted from 1, give
+    its full posting list when read in order.
     """
-    ranged = tf.repartitionByRange(partitions, "term", "tf", "doc").withColumn("chunk", F.spark_partition_id())
-    grouped = ranged.groupBy("term", "chunk").agg(F.sort_array(F.collect_list(F.struct("tf", "doc"))).alias("postings"))
-    return grouped.select("term", "chunk", "postings")
+    placed = number_rows(tf, ["term"], ["tf", "doc"], "place", "postings")
+    chunk = (F.floor(F.col("place") / length) + 1).cast("int").alias("chunk")
+    return placed.groupBy("term", chunk).agg(F.sort_array(F.collect_list(F.struct("tf", "doc"))).alias("postings"))

@@ -58,7 +58,7 @@ p AS (SELECT DISTINCT matrix, line,
       FROM raw WHERE regexp_full_match(line, '{pat}')),
 ok AS (SELECT * FROM p WHERE i >= 1 AND j BETWEEN 1 AND {size} AND (matrix = 'M' OR i <= {size})),
 cells AS (SELECT matrix, i, j, max(v) AS v FROM ok GROUP BY matrix, i, j HAVING min(v) = max(v))
-""".format(pat=CELL_PATTERN.strip("^$"), size=SIZE)
+""".format(pat=CELL_PATTERN.removeprefix("^").removesuffix(r"\z"), size=SIZE)
 
 PARSE_MATRIX_CELLS_SQL = f"WITH {_PARSE_SQL} SELECT matrix, i, j, v FROM cells"
 
@@ -73,7 +73,7 @@ def matrix_multiply_job(spark: SparkSession, tables_dir: str, out_dir: str | Non
     """The product M * N in doubles; written as one line per cell ordered by (i, j)."""
     m, n = parsed_m(spark, tables_dir), parsed_n(spark, tables_dir)
     _quarantine({"M": m, "N": n}, quarantine_dir, mode)
-    product = multiply(m.cells, n.cells)
+    product = multiply(m.cells, n.cells, small_n=True)
     if out_dir:
         write_lines(product, render_cell(), out_dir, ["i", "j"], mode)
     return product
@@ -86,7 +86,7 @@ FROM cells m JOIN cells n ON m.j = n.i WHERE m.matrix = 'M' AND n.matrix = 'N' G
 
 def matrix_multiply_int32(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The product with the running sum cut to a 32-bit integer after every term."""
-    return multiply_int32(parsed_m(spark, tables_dir).cells, parsed_n(spark, tables_dir).cells)
+    return multiply_int32(parsed_m(spark, tables_dir).cells, parsed_n(spark, tables_dir).cells, small_n=True)
 
 
 MATRIX_MULTIPLY_INT32_SQL = f"""WITH {_PARSE_SQL}
@@ -98,7 +98,7 @@ FROM cells m JOIN cells n ON m.j = n.i WHERE m.matrix = 'M' AND n.matrix = 'N' G
 
 def matrix_power_chain(spark: SparkSession, tables_dir: str, times: int = 3) -> DataFrame:
     """M * N * N * N (N to the power ``times``), non-zero cells only."""
-    return power_chain(parsed_m(spark, tables_dir).cells, parsed_n(spark, tables_dir).cells, times)
+    return power_chain(parsed_m(spark, tables_dir).cells, parsed_n(spark, tables_dir).cells, times, small_n=True)
 
 
 MATRIX_POWER_CHAIN_SQL = f"""WITH {_PARSE_SQL},
@@ -153,4 +153,4 @@ SELECT matrix, CAST(sum(copies) AS BIGINT) AS lines,
        CAST(coalesce(sum(copies - 1) FILTER (WHERE ok), 0) AS BIGINT) AS repeated_lines,
        count(DISTINCT (i, j)) FILTER (WHERE ok) AS cells,
        max(i) FILTER (WHERE ok) AS max_i, max(j) FILTER (WHERE ok) AS max_j
-FROM j GROUP BY matrix""".format(pat=CELL_PATTERN.strip("^$"), size=SIZE)
+FROM j GROUP BY matrix""".format(pat=CELL_PATTERN.removeprefix("^").removesuffix(r"\z"), size=SIZE)

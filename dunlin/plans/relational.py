@@ -10,6 +10,7 @@ lines aside (written to ``quarantine_dir`` when one is given) and, when given
 from __future__ import annotations
 
 import logging
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,6 +21,7 @@ from dunlin.operators.relational import (compare_tagged, keyed_sides, latest_per
 from dunlin.session import run_folder
 from dunlin.sources.relations import Parsed, parse_ra, parse_rb, raw_lines
 from dunlin.sources.tables import read_table
+from dunlin.sources.warehouse import load_folder
 from dunlin.sources.text_sinks import delimited, write_lines, write_sections
 
 log = logging.getLogger(__name__)
@@ -209,6 +211,29 @@ WITH a AS (SELECT * FROM ({RA_ROWS_SQL}) r QUALIFY row_number() OVER (PARTITION
 SELECT a.id, a.name, a.age, b.gender, a.weight, b.height FROM a JOIN b ON a.id = b.id"""
 
 
+def strict_merge_by_id(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
+                       mode: str = "error", quarantine_dir: str | None = None) -> DataFrame:
+    """The keyed merge of two files that must hold the same ids; fails on an id that only one has.
+
+    The rows are written once before they are returned, so a failure shows
+    here and leaves no output. With ``out_dir`` they are also written as text
+    lines ordered by id; malformed lines go to ``quarantine_dir`` or a folder beside the rows.
+    """
+    lines = read_table(spark, tables_dir, "matched_lines")
+    ra, rb = parse_ra(lines), parse_rb(lines)
+    merged = merge_latest(ra.rows, rb.rows, "id", "line_id", ["name", "age", "weight"], ["gender", "height"], "error")
+    root = run_folder(spark, "strict_merge")
+    merged.select("id", "name", "age", "gender", "weight", "height").write.parquet(f"{root}/rows")
+    ra.rejects.unionByName(rb.rejects).write.mode(mode).parquet(quarantine_dir or f"{root}/rejects")
+    result = spark.read.parquet(f"{root}/rows")
+    if out_dir:
+        write_lines(result, delimited(*result.columns), out_dir, ["id"], mode)
+    return result
+
+
+STRICT_MERGE_BY_ID_SQL = MERGE_LATEST_BY_ID_SQL.replace("rel_lines", "matched_lines")
+
+
 def unmatched_join_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Ids with well-formed lines on one side only, with the side and its line count."""
     lines = rel_lines(spark, tables_dir)
@@ -223,14 +248,18 @@ SELECT coalesce(a.id, b.id) AS id, CASE WHEN b.id IS NULL THEN 'Ra' ELSE 'Rb' EN
 FROM a FULL OUTER JOIN b ON a.id = b.id WHERE a.id IS NULL OR b.id IS NULL"""
 
 
+VERSIONS = "_versions"
+VERSIONS_SCHEMA = "version bigint, folder string"
+
+
 def upsert_latest(spark: SparkSession, table_dir: str, updates: DataFrame, key: str = "id",
                   order: str = "line_id") -> DataFrame:
     """Merge ``updates`` into a keyed table stored as numbered versions under ``table_dir``.
 
     New keys are inserted and known keys take the row with the larger
     ``order`` value, so applying the same updates again leaves the content
-    unchanged. Each merge writes the next ``version=N`` folder; readers use
-    the largest committed version.
+    unchanged. Each merge writes a new folder, and then records it as the
+    latest version; a folder whose write was cut short is never recorded or read.
     """
     current = current_version(spark, table_dir)
     payload = [c for c in updates.columns if c not in (key, order)]
@@ -239,31 +268,32 @@ def upsert_latest(spark: SparkSession, table_dir: str, updates: DataFrame, key:
     if current is not None:
         version = current[0] + 1
         merged = merged.unionByName(current[1].select(key, order, *payload))
-    latest = latest_per_key(merged, key, order, payload)
-    latest.write.mode("error").parquet(f"{table_dir}/version={version:06d}")
+    folder = f"version-{version:06d}-{uuid.uuid4().hex[:8]}"
+    latest_per_key(merged, key, order, payload).write.mode("error").parquet(f"{table_dir}/{folder}")
+    spark.createDataFrame([(version, folder)], VERSIONS_SCHEMA).write.mode("append").parquet(f"{table_dir}/{VERSIONS}")
     return current_version(spark, table_dir)[1]
 
 
 def current_version(spark: SparkSession, table_dir: str):
-    """``(number, rows)`` of the latest committed version, or None for a new table."""
+    """``(number, rows)`` of the latest recorded version, or None for a new table."""
     try:
-        versions = spark.read.parquet(table_dir)
+        newest = spark.read.parquet(f"{table_dir}/{VERSIONS}").orderBy(F.desc("version")).first()
     except Exception as exc:
         if "PATH_NOT_FOUND" in str(exc) or "UNABLE_TO_INFER_SCHEMA" in str(exc):
             return None
         raise
-    newest = versions.agg(F.max("version")).first()[0]
-    if newest is None:
-        return None
-    return int(newest), versions.filter(F.col("version") == newest).drop("version")
+    return None if newest is None else (newest["version"], spark.read.parquet(f"{table_dir}/{newest['folder']}"))
 
 
 def rb_upsert_latest(spark: SparkSession, tables_dir: str, table_dir: str | None = None,
                      quarantine_dir: str | None = None, mode: str = "error") -> DataFrame:
-    """Upsert the Rb lines into a table keyed by id; the latest line per id wins."""
+    """Upsert the Rb lines into a table keyed by id; the latest line per id wins.
+
+    Malformed lines go to ``quarantine_dir``, by default a new folder for each load beside the table.
+    """
     parsed = parse_rb(rel_lines(spark, tables_dir))
-    _quarantine(parsed, quarantine_dir, mode)
-    target = table_dir or run_folder(spark, "rb_table")
+    target = (table_dir or run_folder(spark, "rb_table")).rstrip("/")
+    _quarantine(parsed, quarantine_dir or load_folder(f"{target}_rejects"), mode)
     table = upsert_latest(spark, target, parsed.rows)
     return table.select("id", "gender", "height", "line_id")
 
@@ -279,21 +309,23 @@ FRAME_LINES = {"selection": 2 * len(SELECTION_TITLES), "projection": 2,
 
 
 def relational_algebra_run(spark: SparkSession, tables_dir: str, out_root: str | None = None,
-                           mode: str = "error") -> DataFrame:
+                           mode: str = "error", quarantine_dir: str | None = None) -> DataFrame:
     """Run the selection, projection, set-operation and join jobs in order.
 
     Each job writes into its own folder under ``out_root`` and nothing else is
     touched. With ``mode="overwrite"`` a rerun after a stop replaces those four
     folders; with the default a rerun refuses to write over them. The first
-    failure stops the run and is raised. Returns one row per job with its
-    count of result rows.
+    failure stops the run and is raised. Malformed lines go to a folder per job
+    under ``quarantine_dir``, by default beside ``out_root``. Returns one row
+    per job with its count of result rows.
     """
     root = (out_root or run_folder(spark, "relational_algebra")).rstrip("/")
+    rejects = (quarantine_dir or f"{root}_rejects").rstrip("/")
     jobs = {
-        "selection": lambda p: ra_selection_job(spark, tables_dir, p, mode),
-        "projection": lambda p: ra_projection_job(spark, tables_dir, p, mode),
+        "selection": lambda p: ra_selection_job(spark, tables_dir, p, mode, f"{rejects}/selection"),
+        "projection": lambda p: ra_projection_job(spark, tables_dir, p, mode, f"{rejects}/projection"),
         "set_operations": lambda p: set_operations_job(spark, tables_dir, p, mode),
-        "connection": lambda p: connection_job(spark, tables_dir, p, mode),
+        "connection": lambda p: connection_job(spark, tables_dir, p, mode, f"{rejects}/connection"),
     }
     report = []
     for name in RUN_JOBS:

@@ -65,10 +65,6 @@ class Prepared:
         self.train = self.encoder.transform(train).checkpoint()
         self.test = self.encoder.transform(test).checkpoint()
         self.counts = ml.class_counts(self.train)
-        self.max_categories = max(ml.category_sizes(self.encoder))
-
-    def fit(self, rows: DataFrame, algorithm: str, train_rows: int | None = None):
-        return ml.fit(rows, algorithm, max_categories=self.max_categories, train_rows=train_rows)
 
 
 def _save(model: PipelineModel, path: str, mode: str) -> None:
@@ -79,7 +75,7 @@ def _save(model: PipelineModel, path: str, mode: str) -> None:
 def _single_model(spark: SparkSession, tables_dir: str, algorithm: str,
                   model_dir: str | None, mode: str = "error") -> DataFrame:
     prep = Prepared(spark, tables_dir)
-    model = prep.fit(prep.train, algorithm)
+    model = ml.fit(prep.train, algorithm)
     predictions = ml.predict(model, prep.test)
     target = (model_dir or run_folder(spark, f"{algorithm}_model")).rstrip("/")
     _save(PipelineModel(stages=[*prep.encoder.stages, model]), target, mode)
@@ -118,7 +114,7 @@ def random_forest_repeat_model(spark: SparkSession, tables_dir: str, model_dir:
 def holdout_accuracy(spark: SparkSession, tables_dir: str, algorithm: str = "logistic") -> DataFrame:
     """Test accuracy of one trained classifier beside the test majority share."""
     prep = Prepared(spark, tables_dir)
-    predictions = ml.predict(prep.fit(prep.train, algorithm), prep.test)
+    predictions = ml.predict(ml.fit(prep.train, algorithm), prep.test)
     return ml.accuracy_report(predictions).select(F.lit(algorithm).alias("algorithm"), "*")
 
 
@@ -134,7 +130,7 @@ def buyer_features(spark: SparkSession, tables_dir: str) -> DataFrame:
     candidates = (read_table(spark, tables_dir, "repeat_candidates").distinct()
                   .withColumn("label", F.lit(None).cast("int")).withColumn("split", F.lit("candidate")))
     encoded = encoder.transform(prep_split.unionByName(candidates))
-    sizes = ml.category_sizes(encoder)
+    sizes = ml.slot_counts(encoder)
     offsets = [sum(sizes[:k]) for k in range(len(sizes))]
     slots = F.array(*[(F.col(f"{c}_idx") + off).cast("int") for c, off in zip(ml.FEATURE_COLUMNS, offsets)])
     return encoded.select("user_id", "merchant_id", "age_range", "gender", "split",
@@ -148,7 +144,7 @@ def _sweep(prep: Prepared, algorithms, ratios, workers: int = 4):
         algorithm, ratio = setting
         train = ml.resample_class_ratio(prep.train, ratio, counts=prep.counts)
         rows = train.count()
-        model = prep.fit(train, algorithm, rows)
+        model = ml.fit(train, algorithm)
         report = ml.accuracy_report(ml.predict(model, prep.test)).first()
         return algorithm, float(ratio), rows, float(report["accuracy"]), float(report["majority_share"]), model
 

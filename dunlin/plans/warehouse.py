@@ -8,9 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from dunlin.plans.commerce import LOG_COLUMNS_SQL
 from dunlin.session import run_folder
-from dunlin.sources.tables import read_table
+from dunlin.sources.tables import USER_LOG_SCHEMA, read_table
 from dunlin.sources.warehouse import (load_log_table, merge_increment, merged_increments,
-                                      read_merged_table, receive_days)
+                                      read_merged_table, receive_days, split_by_receive_day)
 
 log = logging.getLogger(__name__)
 
@@ -19,9 +19,13 @@ WAREHOUSE_TABLE = "user_log_warehouse"
 
 def warehouse_load_log(spark: SparkSession, tables_dir: str, table: str = WAREHOUSE_TABLE,
                        location: str | None = None, quarantine_dir: str | None = None) -> DataFrame:
-    """Load the validated log into ``table``, partitioned by event date, replacing it."""
+    """Load the validated log into ``table``, partitioned by event date, replacing it.
+
+    Rejected rows go to ``quarantine_dir``, by default a folder beside the table's.
+    """
     raw = read_table(spark, tables_dir, "user_log")
-    loaded, rejected = load_log_table(spark, raw, table, location or run_folder(spark, table), quarantine_dir)
+    location = (location or run_folder(spark, table)).rstrip("/")
+    loaded, rejected = load_log_table(spark, raw, table, location, quarantine_dir or f"{location}_rejects")
     log.info("loaded %s; %d rows with an invalid action code quarantined", table, rejected)
     return loaded
 
@@ -35,16 +39,20 @@ def incremental_log_merge(spark: SparkSession, tables_dir: str, table_dir: str |
                           quarantine_dir: str | None = None) -> DataFrame:
     """Merge the log one receive-day increment at a time, in date order.
 
-    Increments already recorded in the table's manifest are skipped, so a
-    rerun after a stop continues where it left off; an increment whose write
-    was cut short is simply merged again, replacing its own partial files.
+    Increments recorded in the table's manifest with as many rows as they have
+    now are skipped, so a rerun after a stop continues where it left off. A day
+    that has grown, or whose write was cut short, is merged again and replaces
+    its own files. Rejected rows go to ``quarantine_dir``, by default a folder beside the table.
     """
     target = table_dir or run_folder(spark, "user_log_increments")
     raw = read_table(spark, tables_dir, "user_log")
     done = merged_increments(spark, target)
-    for day in receive_days(raw):
-        if day not in done:
-            merge_increment(spark, raw, day, target, quarantine_dir)
+    pending = [day for day, rows in receive_days(raw).items() if done.get(day) != rows]
+    if pending:
+        parts = split_by_receive_day(raw, pending, run_folder(spark, "receive_days"))
+        for day in pending:
+            part = spark.read.schema(USER_LOG_SCHEMA).parquet(parts[day])
+            merge_increment(spark, part, day, target, quarantine_dir or f"{target.rstrip('/')}_rejects")
     return read_merged_table(spark, target)
 
 

@@ -14,7 +14,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-CELL_PATTERN = r"^([0-9]+),([0-9]+)\t([+-]?[0-9]+(\.[0-9]+)?)$"
+CELL_PATTERN = r"^([0-9]+),([0-9]+)\t([+-]?[0-9]+(\.[0-9]+)?)\z"
 
 
 class ParsedCells(NamedTuple):

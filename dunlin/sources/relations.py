@@ -28,8 +28,8 @@ class Parsed(NamedTuple):
     rejects: DataFrame
 
 
-DIGITS = r"^[0-9]+$"
-SIGNED_DIGITS = r"^-?[0-9]+$"
+DIGITS = r"^[0-9]+\z"
+SIGNED_DIGITS = r"^-?[0-9]+\z"
 
 RA_FIELDS = ("id", "name", "age", "weight")
 RB_FIELDS = ("id", "gender", "height")

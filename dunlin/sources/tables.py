@@ -41,6 +41,8 @@ REL_LINES_SCHEMA = T.StructType([
     T.StructField("line", T.StringType()),
 ])
 
+MATCHED_LINES_SCHEMA = REL_LINES_SCHEMA
+
 MATRIX_LINES_SCHEMA = T.StructType([T.StructField("line", T.StringType())])
 
 CORPUS_LINES_SCHEMA = T.StructType([
@@ -54,6 +56,7 @@ DECLARED_SCHEMAS = {
     "repeat_train": REPEAT_TRAIN_SCHEMA,
     "repeat_candidates": REPEAT_CANDIDATES_SCHEMA,
     "rel_lines": REL_LINES_SCHEMA,
+    "matched_lines": MATCHED_LINES_SCHEMA,
     "matrix_m": MATRIX_LINES_SCHEMA,
     "matrix_n": MATRIX_LINES_SCHEMA,
     "corpus_lines": CORPUS_LINES_SCHEMA,

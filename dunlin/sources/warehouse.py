@@ -15,7 +15,8 @@ Two ways in:
   event-date partitions (late rows in earlier, already written ones) under a
   ``recv_date`` sub-partition; writing uses dynamic partition overwrite, so
   re-merging an increment replaces exactly its own files and leaves every
-  other partition untouched. A small manifest records merged increments.
+  other partition untouched. A small manifest records merged increments with
+  their row counts, so a day that has grown since is merged again.
 """
 
 from __future__ import annotations
@@ -58,7 +59,7 @@ def load_log_table(spark: SparkSession, log: DataFrame, table: str, location: st
     checked = validate_log(log)
     rejected = checked.rejects.count()
     if quarantine_dir:
-        checked.rejects.write.mode("error").parquet(_load_folder(quarantine_dir))
+        checked.rejects.write.mode("error").parquet(load_folder(quarantine_dir))
     return load_table(checked.rows.select(*WAREHOUSE_COLUMNS), table, location, ("event_date",)), rejected
 
 
@@ -67,20 +68,30 @@ def _day_range(day: dt.date):
     return start, start + dt.timedelta(days=1)
 
 
-def receive_days(log: DataFrame) -> list[dt.date]:
-    """The UTC receive dates present in the log, in order (one row per day)."""
-    days = log.select(utc_date("recv_time").alias("d")).distinct().orderBy("d").collect()
-    return [r["d"] for r in days]
+def receive_days(log: DataFrame) -> dict[dt.date, int]:
+    """The UTC receive dates present in the log, in order, with their rows (one result row per day)."""
+    days = log.groupBy(utc_date("recv_time").alias("d")).count().orderBy("d").collect()
+    return {r["d"]: r["count"] for r in days}
 
 
-def merged_increments(spark: SparkSession, table_dir: str) -> set[dt.date]:
+def merged_increments(spark: SparkSession, table_dir: str) -> dict[dt.date, int]:
+    """The merged receive dates, with the rows that each had when it was last merged."""
     try:
         done = spark.read.parquet(f"{table_dir}/{MANIFEST}")
     except Exception as exc:
         if "PATH_NOT_FOUND" in str(exc) or "UNABLE_TO_INFER_SCHEMA" in str(exc):
-            return set()
+            return {}
         raise
-    return {r["recv_date"] for r in done.select("recv_date").distinct().collect()}
+    latest = done.groupBy("recv_date").agg(F.max_by("rows", "merged_at").alias("rows"))
+    return {r["recv_date"]: r["rows"] for r in latest.collect()}
+
+
+def split_by_receive_day(log: DataFrame, days: list[dt.date], folder: str) -> dict[dt.date, str]:
+    """Write the rows of the given days once, each day to a folder of its own, and return those folders."""
+    day = utc_date("recv_time").alias("day")
+    (log.select("*", day).filter(F.col("day").isin(days)).hint("rebalance", "day")
+     .write.partitionBy("day").parquet(folder))
+    return {d: f"{folder}/day={d.isoformat()}" for d in days}
 
 
 def merge_increment(spark: SparkSession, log: DataFrame, day: dt.date, table_dir: str,
@@ -95,8 +106,8 @@ def merge_increment(spark: SparkSession, log: DataFrame, day: dt.date, table_dir
     (checked.rows.select(*WAREHOUSE_COLUMNS).withColumn("recv_date", F.lit(day))
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("event_date", "recv_date").parquet(table_dir))
-    marker = spark.createDataFrame([(day, dt.datetime.now(dt.timezone.utc))],
-                                   "recv_date date, merged_at timestamp")
+    marker = spark.createDataFrame([(day, increment.count(), dt.datetime.now(dt.timezone.utc))],
+                                   "recv_date date, rows bigint, merged_at timestamp")
     marker.write.mode("append").parquet(f"{table_dir}/{MANIFEST}")
 
 
@@ -104,7 +115,7 @@ def read_merged_table(spark: SparkSession, table_dir: str) -> DataFrame:
     return spark.read.parquet(table_dir).select(*WAREHOUSE_COLUMNS)
 
 
-def _load_folder(root: str) -> str:
+def load_folder(root: str) -> str:
     stamp = dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S")
     return f"{root.rstrip('/')}/load-{stamp}-{uuid.uuid4().hex[:8]}"
 
@@ -116,8 +127,9 @@ def load_table(df: DataFrame, table: str, location: str, partition_by: tuple[str
     table definition is replaced to point there, so a rerun replaces the
     table's contents without deleting any earlier folder.
     """
-    folder = _load_folder(location)
-    df.write.mode("error").partitionBy(*partition_by).parquet(folder)
+    folder = load_folder(location)
+    # One or a few files per partition: without this every task writes a file for each.
+    (df.hint("rebalance", *partition_by) if partition_by else df).write.mode("error").partitionBy(*partition_by).parquet(folder)
     spark = df.sparkSession
     spark.sql(f"DROP TABLE IF EXISTS {table}")
     spark.catalog.createTable(table, path=folder, source="parquet")

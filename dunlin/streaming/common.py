@@ -7,12 +7,21 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
+BATCH_BYTES = 64 << 30  # of files that one micro-batch reads at most
+
 
 def file_stream(spark: SparkSession, source_dir: str, schema: T.StructType, glob: str,
-                max_files_per_trigger: int = 1) -> DataFrame:
-    """Parquet files arriving in ``source_dir`` whose names match ``glob``, oldest first."""
-    return (spark.readStream.schema(schema).option("pathGlobFilter", glob)
-            .option("maxFilesPerTrigger", max_files_per_trigger).parquet(source_dir))
+                max_files_per_trigger: int | None = None) -> DataFrame:
+    """Parquet files arriving in ``source_dir``, oldest first.
+
+    ``glob`` names files or folders of files there; at least one must exist, so
+    a missing table fails. Batches are bounded by bytes unless a number of files is given.
+    """
+    path = f"{source_dir.rstrip('/')}/{glob}"
+    spark.read.schema(schema).parquet(path)  # fails where nothing matches
+    bound = (("maxFilesPerTrigger", max_files_per_trigger) if max_files_per_trigger
+             else ("maxBytesPerTrigger", BATCH_BYTES))
+    return spark.readStream.schema(schema).option(*bound).parquet(path)
 
 
 def run_available(query: StreamingQuery) -> StreamingQuery:
@@ -29,6 +38,11 @@ def write_batch(df: DataFrame, path: str, batch_id: int, partition_by: tuple[str
      .option("partitionOverwriteMode", "dynamic").partitionBy(*partition_by, "batch_id").parquet(path))
 
 
+def read_batch(spark: SparkSession, path: str, batch_id: int, schema: str) -> DataFrame:
+    """What ``write_batch`` wrote for one batch, without ``batch_id``; no rows where it wrote none."""
+    return read_batches(spark, f"{path}/batch_id={batch_id}", schema)
+
+
 def read_batches(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame | None:
     """All committed batches under ``path``, or None when nothing was written yet."""
     try:

@@ -19,7 +19,7 @@ from dunlin.streaming.common import file_stream, read_batches, run_available, wr
 
 
 def index_stream(spark: SparkSession, source_dir: str, tf_dir: str, checkpoint_dir: str,
-                 glob: str = "corpus_lines*.parquet", max_files_per_trigger: int = 1) -> DataFrame:
+                 glob: str = "corpus_lines*.parquet", max_files_per_trigger: int | None = None) -> DataFrame:
     stream = file_stream(spark, source_dir, CORPUS_LINES_SCHEMA, glob, max_files_per_trigger)
 
     def process(batch: DataFrame, batch_id: int) -> None:

@@ -26,7 +26,7 @@ REQUIRED = ("user_id", "item_id", "cat_id", "merchant_id", "action", "event_time
 
 def ingest_log_stream(spark: SparkSession, source_dir: str, table_dir: str, checkpoint_dir: str,
                       quarantine_dir: str, glob: str = "user_log*.parquet",
-                      max_files_per_trigger: int = 1) -> DataFrame:
+                      max_files_per_trigger: int | None = None) -> DataFrame:
     stream = file_stream(spark, source_dir, USER_LOG_SCHEMA, glob, max_files_per_trigger)
 
     def load(batch: DataFrame, batch_id: int) -> None:

@@ -19,17 +19,15 @@ from dunlin.functions.actions import ACTION_PURCHASE, is_action, is_valid_action
 from dunlin.operators.ranking import top_k
 from dunlin.session import run_folder
 from dunlin.sources.tables import USER_LOG_SCHEMA
-from dunlin.streaming.common import file_stream, read_batches, run_available, write_batch
+from dunlin.streaming.common import file_stream, read_batch, read_batches, run_available, write_batch
 
-RANKING_SCHEMA = "province string, rank int, item_id bigint, n bigint, batch_id int"
+RANKING_SCHEMA = "province string, rank int, item_id bigint, n bigint"
 
 
-def latest_ranking(spark: SparkSession, rank_dir: str, before: int | None = None) -> DataFrame | None:
+def latest_ranking(spark: SparkSession, rank_dir: str) -> DataFrame | None:
     rankings = read_batches(spark, rank_dir)
     if rankings is None:
         return None
-    if before is not None:
-        rankings = rankings.filter(F.col("batch_id") < before)
     newest = rankings.agg(F.max("batch_id")).first()[0]
     if newest is None:
         return None
@@ -38,7 +36,7 @@ def latest_ranking(spark: SparkSession, rank_dir: str, before: int | None = None
 
 def stream_top_items(spark: SparkSession, source_dir: str, rank_dir: str, checkpoint_dir: str,
                      rows: Column, k: int = 10, glob: str = "user_log*.parquet",
-                     max_files_per_trigger: int = 1) -> DataFrame:
+                     max_files_per_trigger: int | None = None) -> DataFrame:
     """Keep the per-province top ``k`` items over the rows selected by ``rows``."""
     stream = file_stream(spark, source_dir, USER_LOG_SCHEMA, glob, max_files_per_trigger)
     counts = (stream.filter(rows & F.col("province").isNotNull())
@@ -46,10 +44,9 @@ def stream_top_items(spark: SparkSession, source_dir: str, rank_dir: str, checkp
 
     def publish(changed: DataFrame, batch_id: int) -> None:
         candidates = changed.select("province", "item_id", "n")
-        previous = latest_ranking(spark, rank_dir, before=batch_id)
-        if previous is not None:
-            candidates = (candidates.unionByName(previous.select("province", "item_id", "n"))
-                          .groupBy("province", "item_id").agg(F.max("n").alias("n")))
+        previous = read_batch(spark, rank_dir, batch_id - 1, RANKING_SCHEMA)
+        candidates = (candidates.unionByName(previous.select("province", "item_id", "n"))
+                      .groupBy("province", "item_id").agg(F.max("n").alias("n")))
         ranking = top_k(candidates, ["province"], [F.desc("n"), F.asc("item_id")], k)
         write_batch(ranking.select("province", "rank", "item_id", "n"), rank_dir, batch_id)
 
@@ -58,7 +55,7 @@ def stream_top_items(spark: SparkSession, source_dir: str, rank_dir: str, checkp
     run_available(query)
     current = latest_ranking(spark, rank_dir)
     if current is None:
-        return spark.createDataFrame([], RANKING_SCHEMA).drop("batch_id")
+        return spark.createDataFrame([], RANKING_SCHEMA).select("province", "rank", "item_id", "n")
     return current.select("province", "rank", "item_id", "n")
 
 

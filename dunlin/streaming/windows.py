@@ -8,10 +8,9 @@ are counted separately.
 Both jobs follow one pattern inside ``foreachBatch``: each micro-batch writes,
 under its batch id (so a replay rewrites rather than repeats), its late rows,
 its on-time contribution per window (partial counts, or distinct (day, buyer)
-pairs for the non-additive distinct count) and its largest receive time. The
-stream's receive clock is the largest receive time seen so far; a window is
-emitted once, into ``closed``, in the first batch whose clock passes the
-window's end plus the allowance. Contributions are summed when read, so the
+pairs for the non-additive distinct count). The stream's receive clock is the
+largest receive time of any log row so far; a window is emitted once, into
+``closed``, in the first batch whose clock passes the window's end plus the allowance. Contributions are summed when read, so the
 final state is exact whatever order the rows arrive in, even when an on-time
 row arrives after rows received much later.
 
@@ -31,7 +30,7 @@ from dunlin.functions.actions import ACTION_PURCHASE, ACTION_VIEW, is_action
 from dunlin.functions.time import MICROS_PER_HOUR, day_end_micros, utc_date, utc_micros
 from dunlin.session import run_folder
 from dunlin.sources.tables import USER_LOG_COLUMNS, USER_LOG_SCHEMA
-from dunlin.streaming.common import file_stream, read_batches, run_available, write_batch
+from dunlin.streaming.common import file_stream, read_batch, read_batches, run_available, write_batch
 
 ALLOWANCE = dt.timedelta(hours=2)
 
@@ -40,18 +39,17 @@ def _micros(delta: dt.timedelta) -> int:
     return int(delta.total_seconds() * 1_000_000)
 
 
-def _clock(spark: SparkSession, clock_dir: str, batch_id: int) -> int | None:
-    """The largest receive time seen up to ``batch_id``, or None before any row."""
-    seen = read_batches(spark, clock_dir)
-    if seen is None:
-        return None
-    return seen.filter(F.col("batch_id") <= batch_id).agg(F.max(utc_micros("max_recv"))).first()[0]
-
-
-def _write_clock(batch: DataFrame, clock_dir: str, batch_id: int) -> None:
-    write_batch(batch.agg(F.max("recv_time").alias("max_recv")), clock_dir, batch_id)
+def _advance_clock(spark: SparkSession, batch: DataFrame, clock_dir: str, batch_id: int) -> tuple[int | None, int | None]:
+    """The largest receive time of all rows before this batch, and with it; kept per batch, so only the last is read."""
+    last = read_batch(spark, clock_dir, batch_id - 1, CLOCK_SCHEMA).first()
+    before = last["clock"] if last else None
+    now = max((t for t in (before, batch.agg(F.max(utc_micros("recv_time"))).first()[0]) if t is not None), default=None)
+    write_batch(spark.createDataFrame([(now,)], CLOCK_SCHEMA), clock_dir, batch_id)
+    return before, now
 
 
+CLOCK_SCHEMA = "clock bigint"
+PARTIAL_SCHEMA = "brand_id bigint, window_start timestamp, views bigint, window_date date, batch_id int"
 HOURLY_SCHEMA = "brand_id bigint, window_start timestamp, views bigint, late_views bigint"
 
 
@@ -60,9 +58,8 @@ def _hour_start(ts: str) -> Column:
 
 
 def hourly_views(spark: SparkSession, source_dir: str, root: str, glob: str = "user_log*.parquet",
-                 allowance: dt.timedelta = ALLOWANCE, max_files_per_trigger: int = 1) -> DataFrame:
+                 allowance: dt.timedelta = ALLOWANCE, max_files_per_trigger: int | None = None) -> DataFrame:
     stream = file_stream(spark, source_dir, USER_LOG_SCHEMA, glob, max_files_per_trigger)
-    views = stream.filter(is_action(ACTION_VIEW) & F.col("brand_id").isNotNull())
     partial_dir, late_dir, clock_dir, closed_dir = (f"{root}/{p}" for p in ("partial", "late", "clock", "closed"))
     grace = _micros(allowance)
 
@@ -70,31 +67,32 @@ def hourly_views(spark: SparkSession, source_dir: str, root: str, glob: str = "u
         return utc_micros(window_start) + F.lit(MICROS_PER_HOUR + grace)
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        rows = batch.withColumn("window_start", _hour_start("event_time"))
+        before, clock = _advance_clock(spark, batch, clock_dir, batch_id)
+        views = batch.filter(is_action(ACTION_VIEW) & F.col("brand_id").isNotNull())
+        rows = views.withColumn("window_start", _hour_start("event_time"))
         rows = rows.withColumn("on_time", utc_micros("recv_time") <= close_at()).cache()
         write_batch(rows.filter(~F.col("on_time")).select(*USER_LOG_COLUMNS, "window_start"), late_dir, batch_id)
-        write_batch(rows.filter("on_time").groupBy("brand_id", "window_start").agg(F.count(F.lit(1)).alias("views")),
-                    partial_dir, batch_id)
-        _write_clock(rows, clock_dir, batch_id)
+        counts = rows.filter("on_time").groupBy("brand_id", "window_start").agg(F.count(F.lit(1)).alias("views"))
+        write_batch(counts.withColumn("window_date", utc_date("window_start")), partial_dir, batch_id, ("window_date",))
         rows.unpersist()
-        clock = _clock(spark, clock_dir, batch_id)
         if clock is None:
             return
-        before = _clock(spark, clock_dir, batch_id - 1) if batch_id > 0 else None
-        partial = read_batches(spark, partial_dir).filter(F.col("batch_id") <= batch_id)
+        partial = read_batches(spark, partial_dir, PARTIAL_SCHEMA).filter(F.col("batch_id") <= batch_id)
         if before is not None:
             # Windows that closed by the previous clock were emitted then, unless first seen now.
-            partial = partial.filter((close_at() > F.lit(before)) | (F.col("batch_id") == batch_id))
+            still_open = F.timestamp_micros(F.lit(before - grace - MICROS_PER_HOUR))
+            partial = partial.filter((F.col("window_start") >= still_open) & (F.col("window_date") >= F.to_date(still_open))
+                                     | (F.col("batch_id") == batch_id))
         done = read_batches(spark, closed_dir, HOURLY_SCHEMA + ", batch_id int").filter(F.col("batch_id") < batch_id)
-        closing = (partial.filter(close_at() <= F.lit(clock))
+        closing = (partial.filter(close_at() < F.lit(clock))
                    .groupBy("brand_id", "window_start").agg(F.sum("views").cast("long").alias("views"))
                    .join(done.select("brand_id", "window_start"), ["brand_id", "window_start"], "left_anti"))
         write_batch(closing.withColumn("late_views", F.lit(0).cast("long")), closed_dir, batch_id)
 
-    query = (views.writeStream.foreachBatch(process).option("checkpointLocation", f"{root}/checkpoint")
+    query = (stream.writeStream.foreachBatch(process).option("checkpointLocation", f"{root}/checkpoint")
              .trigger(availableNow=True).start())
     run_available(query)
-    partial = read_batches(spark, partial_dir, "brand_id bigint, window_start timestamp, views bigint, batch_id int")
+    partial = read_batches(spark, partial_dir, PARTIAL_SCHEMA)
     late = read_batches(spark, late_dir, "brand_id bigint, window_start timestamp, batch_id int")
     on_time = partial.groupBy("brand_id", "window_start").agg(F.sum("views").alias("views"))
     late_counts = late.groupBy("brand_id", "window_start").agg(F.count(F.lit(1)).alias("late_views"))
@@ -121,26 +119,27 @@ DAY_SCHEMA = "event_date date, buyers bigint, late_purchases bigint"
 
 
 def daily_buyers(spark: SparkSession, source_dir: str, root: str, glob: str = "user_log*.parquet",
-                 allowance: dt.timedelta = ALLOWANCE, max_files_per_trigger: int = 1) -> DataFrame:
+                 allowance: dt.timedelta = ALLOWANCE, max_files_per_trigger: int | None = None) -> DataFrame:
     stream = file_stream(spark, source_dir, USER_LOG_SCHEMA, glob, max_files_per_trigger)
-    purchases = stream.filter(is_action(ACTION_PURCHASE))
-    pairs_dir, late_dir, days_dir, closed_dir = (f"{root}/{p}" for p in ("pairs", "late", "days", "closed"))
+    pairs_dir, late_dir, days_dir, clock_dir, closed_dir = (
+        f"{root}/{p}" for p in ("pairs", "late", "days", "clock", "closed"))
     grace = _micros(allowance)
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        rows = batch.withColumn("event_date", utc_date("event_time")).withColumn(
+        _, clock = _advance_clock(spark, batch, clock_dir, batch_id)
+        purchases = batch.filter(is_action(ACTION_PURCHASE))
+        rows = purchases.withColumn("event_date", utc_date("event_time")).withColumn(
             "on_time", utc_micros("recv_time") < day_end_micros("event_date") + F.lit(grace)).cache()
         write_batch(rows.filter(~F.col("on_time")).select(*USER_LOG_COLUMNS, "event_date"), late_dir, batch_id)
         write_batch(rows.filter("on_time").select("event_date", "user_id").distinct(), pairs_dir, batch_id,
                     ("event_date",))
-        write_batch(rows.groupBy("event_date").agg(F.max("recv_time").alias("max_recv")), days_dir, batch_id)
+        write_batch(rows.select("event_date").distinct(), days_dir, batch_id)
         rows.unpersist()
 
         seen = read_batches(spark, days_dir)
         if seen is None:
             return
         seen = seen.filter(F.col("batch_id") <= batch_id)
-        clock = seen.agg(F.max(utc_micros("max_recv"))).first()[0]
         if clock is None:
             return
         closed = read_batches(spark, closed_dir, DAY_SCHEMA + ", batch_id int")
@@ -150,7 +149,7 @@ def daily_buyers(spark: SparkSession, source_dir: str, root: str, glob: str = "u
                    .join(already, "event_date", "left_anti"))
         write_batch(_day_counts(spark, pairs_dir, late_dir, closing, batch_id), closed_dir, batch_id)
 
-    query = (purchases.writeStream.foreachBatch(process).option("checkpointLocation", f"{root}/checkpoint")
+    query = (stream.writeStream.foreachBatch(process).option("checkpointLocation", f"{root}/checkpoint")
              .trigger(availableNow=True).start())
     run_available(query)
     days = read_batches(spark, days_dir)
@@ -206,7 +205,7 @@ def _open_windows(spark: SparkSession, checkpoint_dir: str) -> DataFrame | None:
 
 
 def hourly_views_in_order(spark: SparkSession, source_dir: str, root: str, glob: str = "user_log*.parquet",
-                          allowance: dt.timedelta = ALLOWANCE, max_files_per_trigger: int = 1) -> DataFrame:
+                          allowance: dt.timedelta = ALLOWANCE, max_files_per_trigger: int | None = None) -> DataFrame:
     """``hourly_views`` for sources whose files arrive in receive order, with Spark's own state.
 
     On-time view rows feed a windowed count with an event-time watermark just

@@ -198,3 +198,31 @@ def test_upsert_is_idempotent_and_later_lines_win(spark, scratch):
     assert once == [(1, "161", 5), (2, "170", 2), (3, "180", 6)]
     again = sorted(tuple(r) for r in upsert_latest(spark, table, first).select("id", "height", "line_id").collect())
     assert again == once
+
+
+def test_a_line_terminator_makes_a_line_malformed(spark):
+    # Made-up lines, each well-formed but for a trailing carriage return.
+    from dunlin.sources.matrices import parse_cells
+
+    lines = spark.createDataFrame([(1, "Ra", "7,ann,18\r,60"), (2, "Rb", "7\r,f,170"), (3, "Ra", "7\r,ann,18,60")],
+                                  "line_id long, rel string, line string")
+    assert parse_ra(lines).rows.count() == parse_rb(lines).rows.count() == 0
+    assert parse_cells(spark.createDataFrame([("1,1\t3\r",), ("1,2\t3",)], "line string")).cells.count() == 1
+
+
+def test_an_unfinished_version_is_not_read(spark, scratch):
+    from dunlin.plans.relational import upsert_latest
+
+    rows = lambda *ids: spark.createDataFrame([(i, i, "x") for i in ids], "id long, line_id long, height string")
+    upsert_latest(spark, f"{scratch}/t", rows(1, 2, 3))
+    rows(9).write.parquet(f"{scratch}/t/version-000002-stopped")  # as a stopped run leaves it
+    assert upsert_latest(spark, f"{scratch}/t", rows(4)).count() == 4
+
+
+def test_products_are_not_shuffled_after_the_join(spark):
+    from dunlin.operators.matrix import multiply, multiply_int32
+
+    cells = spark.createDataFrame([(1, 1, 2.0)], "i long, j long, v double")
+    for product in (multiply, multiply_int32):
+        plan = product(cells, cells, small_n=True)._jdf.queryExecution().executedPlan().toString()
+        assert plan.count("Exchange hashpartitioning") == 1

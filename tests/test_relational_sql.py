@@ -17,6 +17,7 @@ CASES = [
     (R.connection_job, R.CONNECTION_JOB_SQL),
     (R.merge_latest_by_id, R.MERGE_LATEST_BY_ID_SQL),
     (R.unmatched_join_keys, R.UNMATCHED_JOIN_KEYS_SQL),
+    (R.strict_merge_by_id, R.STRICT_MERGE_BY_ID_SQL),
     (R.rb_upsert_latest, R.RB_UPSERT_LATEST_SQL),
 ]
 

@@ -61,7 +61,7 @@ def learnable(spark):
 @pytest.mark.parametrize("algorithm", ml.ALGORITHMS)
 def test_classifiers_learn(learnable, algorithm):
     encoder, train, test = learnable
-    model = ml.fit(train, algorithm, max_categories=max(ml.category_sizes(encoder)))
+    model = ml.fit(train, algorithm)
     report = ml.accuracy_report(ml.predict(model, test)).first()
     assert report["accuracy"] >= 0.95
 
@@ -80,7 +80,11 @@ def test_buyer_features_cover_all_pairs(spark, sf001):
     feats = R.buyer_features(spark, sf001)
     assert feats.filter("split = 'candidate'").count() == \
         spark.read.parquet(f"{sf001}/repeat_candidates.parquet").distinct().count()
-    assert feats.filter(F.size("feature_slots") != 3).count() == 0
+    train = R.train_test_split(spark, sf001).filter("split = 'train'")
+    real = {(r["user_id"], r["merchant_id"]): r["features"] for r in ml.fit_features(train).transform(train).collect()}
+    for row in feats.filter("split = 'train'").collect():
+        vector = real[row["user_id"], row["merchant_id"]]
+        assert (row["feature_slots"], row["feature_width"]) == (list(vector.indices), vector.size)
 
 
 def test_model_folder_holds_pipeline_and_accuracy(spark, sf0001, scratch):

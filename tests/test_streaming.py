@@ -64,7 +64,7 @@ def test_attention_stream_equals_batch(spark, sf001):
 
 def test_hourly_views_match_sql(spark, odd_dir, landing, scratch):
     stage(spark, f"{odd_dir}/user_log.parquet", landing, "user_log", 3, 1, 3)
-    result = SW.hourly_views(spark, landing, f"{scratch}/hourly")
+    result = SW.hourly_views(spark, landing, f"{scratch}/hourly", max_files_per_trigger=1)
     assert_same_rows(result, duck(odd_dir), SW.STREAM_BRAND_VIEWS_HOURLY_SQL)
     emitted = spark.read.parquet(f"{scratch}/hourly/closed")
     assert emitted.count() == emitted.select("brand_id", "window_start").distinct().count()
@@ -72,7 +72,7 @@ def test_hourly_views_match_sql(spark, odd_dir, landing, scratch):
 
 def test_daily_buyers_match_sql(spark, odd_dir, landing, scratch):
     stage(spark, f"{odd_dir}/user_log.parquet", landing, "user_log", 4, 1, 4)
-    result = SW.daily_buyers(spark, landing, f"{scratch}/daily")
+    result = SW.daily_buyers(spark, landing, f"{scratch}/daily", max_files_per_trigger=1)
     assert_same_rows(result, duck(odd_dir), SW.STREAM_DAILY_BUYERS_SQL)
     closed = spark.read.parquet(f"{scratch}/daily/closed")
     assert closed.count() == closed.select("event_date").distinct().count() > 0
@@ -139,7 +139,7 @@ def test_windows_survive_batches_without_matching_rows(spark, odd_dir, landing,
         path = os.path.join(landing, f"user_log-{k:03d}.parquet")
         pq.write_table(pa.Table.from_pandas(part, schema=table.schema, preserve_index=False), path)
         os.utime(path, (k, 1_000_000 + k))
-    daily = SW.daily_buyers(spark, landing, f"{scratch}/daily")
+    daily = SW.daily_buyers(spark, landing, f"{scratch}/daily", max_files_per_trigger=1)
     assert_same_rows(daily, duck(odd_dir), SW.STREAM_DAILY_BUYERS_SQL)
     no_views = frame[frame["action"] != "0"].head(100)
     rest = frame.drop(no_views.index)
@@ -149,13 +149,27 @@ def test_windows_survive_batches_without_matching_rows(spark, odd_dir, landing,
         path = os.path.join(second, f"user_log-{k:03d}.parquet")
         pq.write_table(pa.Table.from_pandas(part, schema=table.schema, preserve_index=False), path)
         os.utime(path, (k, 1_000_000 + k))
-    hourly = SW.hourly_views(spark, second, f"{scratch}/hourly")
+    hourly = SW.hourly_views(spark, second, f"{scratch}/hourly", max_files_per_trigger=1)
     assert_same_rows(hourly, duck(odd_dir), SW.STREAM_BRAND_VIEWS_HOURLY_SQL)
 
 
 def test_watermarked_hourly_views_on_receive_ordered_files(spark, sf001, landing, scratch):
     stage(spark, f"{sf001}/user_log.parquet", landing, "user_log", 4, 1, 4)
-    result = SW.hourly_views_in_order(spark, landing, f"{scratch}/ordered")
+    result = SW.hourly_views_in_order(spark, landing, f"{scratch}/ordered", max_files_per_trigger=1)
     assert_same_rows(result, duck(sf001), SW.STREAM_BRAND_VIEWS_HOURLY_SQL)
     emitted = spark.read.parquet(f"{scratch}/ordered/closed")
     assert 0 < emitted.count() == emitted.select("brand_id", "window_start").distinct().count()
+
+
+@pytest.mark.parametrize("job,table,sql", [
+    (SG.stream_log_ingest, "user_log", W.WAREHOUSE_LOAD_LOG_SQL),
+    (SR.stream_sales_top_items, "user_log", Q.SALES_TOP_ITEMS_JOB_SQL),
+    (SR.stream_attention_top_items, "user_log", Q.ATTENTION_TOP_ITEMS_JOB_SQL),
+    (SW.stream_brand_views_hourly, "user_log", SW.STREAM_BRAND_VIEWS_HOURLY_SQL),
+    (SW.stream_daily_buyers, "user_log", SW.STREAM_DAILY_BUYERS_SQL),
+    (SI.stream_index_update, "corpus_lines", I.INVERTED_INDEX_JOB_SQL)])
+def test_tables_stored_as_folders_are_read(spark, odd_dir, scratch, job, table, sql):
+    with pytest.raises(Exception, match="PATH_NOT_FOUND"):
+        job(spark, scratch)
+    spark.read.parquet(f"{odd_dir}/{table}.parquet").repartition(3).write.parquet(f"{scratch}/{table}.parquet")
+    assert_same_rows(job(spark, scratch), duck(odd_dir), sql)

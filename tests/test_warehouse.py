@@ -30,7 +30,7 @@ def test_load_rejects_other_schema(spark, odd_dir, scratch):
 def test_increments_merge_once_and_late_rows_land_in_event_day(spark, odd_dir, scratch):
     table = f"{scratch}/inc"
     raw = read_table(spark, odd_dir, "user_log")
-    days = receive_days(raw)
+    days = list(receive_days(raw))
     merge_increment(spark, raw, days[0], table)
     merge_increment(spark, raw, days[0], table)
     first = read_merged_table(spark, table).count()
@@ -49,10 +49,21 @@ def test_rerun_after_a_stop_merges_only_missing_increments(spark, odd_dir, scrat
 
     table = f"{scratch}/stopped"
     raw = read_table(spark, odd_dir, "user_log")
-    days = receive_days(raw)
+    days = list(receive_days(raw))
     for day in days[:3]:
         merge_increment(spark, raw, day, table)
-    assert merged_increments(spark, table) == set(days[:3])
+    assert set(merged_increments(spark, table)) == set(days[:3])
     result = W.incremental_log_merge(spark, odd_dir, table_dir=table)
-    assert merged_increments(spark, table) == set(days)
+    assert set(merged_increments(spark, table)) == set(days)
     assert_same_rows(result, duck(odd_dir), W.INCREMENTAL_LOG_MERGE_SQL)
+
+
+def test_a_day_that_has_grown_is_merged_again(spark, odd_dir, scratch):
+    log = spark.read.parquet(f"{odd_dir}/user_log.parquet")
+    half, table = f"{scratch}/half", f"{scratch}/grown"
+    log.limit(log.count() // 2).write.parquet(f"{half}/user_log.parquet")
+    W.incremental_log_merge(spark, half, table_dir=table)
+    whole = W.incremental_log_merge(spark, odd_dir, table_dir=table)
+    assert_same_rows(whole, duck(odd_dir), W.WAREHOUSE_LOAD_LOG_SQL)
+    valid = F.coalesce(F.col("action"), F.lit("")).isin("0", "1", "2", "3")
+    assert spark.read.parquet(f"{table}_rejects").count() == log.filter(~valid).count()
