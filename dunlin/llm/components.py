@@ -12,7 +12,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from dunlin.llm.common import staged
+from dunlin.operators.numbering import staged
+
 
 
 def _larger_to_smallest(links: DataFrame) -> DataFrame:

@@ -12,7 +12,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from dunlin.llm.common import WHITE_SPACE, free_names, same, staged
+from dunlin.llm.common import WHITE_SPACE
+from dunlin.operators.numbering import free_names, same, staged
 from dunlin.sources.tables import table_path
 
 SUPPORT = 0.001  # share of all rows from which a digest counts as frequent

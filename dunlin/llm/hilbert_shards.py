@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from dunlin.llm.common import free_names, number_rows, staged
+from dunlin.operators.numbering import free_names, number_rows, staged
 from dunlin.sources.tables import table_path
 
 BITS = 4  # each column is cut into 2 ** BITS ranges

@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from dunlin.llm.common import number_rows, staged
+from dunlin.operators.numbering import number_rows, staged
 from dunlin.sources.tables import table_path
 
 CAPACITY = 2048

@@ -22,7 +22,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.functions import pandas_udf
 
-from dunlin.llm.common import free_names, number_rows, row_keys, staged
+from dunlin.llm.common import row_keys
+from dunlin.operators.numbering import free_names, number_rows, staged
 from dunlin.sources.tables import table_path
 
 LONGS = T.ArrayType(T.LongType())

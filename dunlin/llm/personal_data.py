@@ -13,7 +13,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dunlin.llm.common import count_of, free_names, listed, spans_of
+from dunlin.llm.common import count_of, listed, spans_of
+from dunlin.operators.numbering import free_names
 from dunlin.sources.tables import table_path
 
 NEAR = 40  # characters on either side that are searched for context words

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.functions import pandas_udf
 
-from dunlin.llm.common import free_names
+from dunlin.operators.numbering import free_names
 from dunlin.sources.tables import table_path
 
 WINDOW = 8  # words

@@ -13,7 +13,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dunlin.llm.common import count_of, free_names, listed, spans_of, staged
+from dunlin.llm.common import count_of, listed, spans_of
+from dunlin.operators.numbering import free_names, staged
 from dunlin.sources.tables import table_path
 
 ASSIGNED = (r"""(?i:password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?"""

@@ -21,8 +21,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
 
-from dunlin.llm.common import keep_counts, row_keys, staged
+from dunlin.llm.common import keep_counts, row_keys
 from dunlin.llm.components import smallest_reachable
+from dunlin.operators.numbering import staged
 from dunlin.sources.tables import table_path
 
 BITS = 64

@@ -13,7 +13,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from dunlin.llm.common import WORD, keep_counts, number_rows, row_keys, same, staged
+from dunlin.llm.common import WORD, keep_counts, row_keys
+from dunlin.operators.numbering import number_rows, same, staged
 from dunlin.sources.tables import table_path
 
 WEIGHTS = (5, 2, 1)

@@ -17,7 +17,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
 
-from dunlin.llm.common import number_rows, same, staged
+from dunlin.operators.numbering import number_rows, same, staged
+
 
 ID = ["conversation", "call_id"]
 TYPES = {"object": dict, "array": list, "string": str, "boolean": bool, "integer": int, "number": (int, float), "null": type(None)}
