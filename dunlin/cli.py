@@ -3,7 +3,10 @@
 Commands:
 
 * ``relational TABLES OUT``: the selection, projection, set-operation and join
-  jobs over ``TABLES/rel_lines.parquet``, into four folders under ``OUT``.
+  jobs over ``TABLES/rel_lines.parquet``, or over the text files ``Ra.txt``,
+  ``Rb.txt``, ``Ra1.txt`` and ``Ra2.txt`` there, into four folders under ``OUT``.
+* ``load-log FILES OUT [--table NAME]``: comma-separated log files into a table
+  stored under ``OUT``; rejected lines and product rankings go beside it.
 * ``matrix-multiply M N OUT [--int32]``: the product of two coordinate text
   files whose base names carry their shapes (``M_3_4``, ``N_4_2``).
 * ``inverted-index DOCS OUT``: the index of a folder (or files) of text documents.
@@ -44,6 +47,15 @@ def _index(spark, args) -> None:
     files.write_index(inverted_index(term_frequency(files.read_documents(spark, args.docs))), args.out, args.mode)
 
 
+def _load_log(spark, args) -> None:
+    from pyspark.sql import functions as F
+
+    from dunlin.plans.warehouse import load_log_lines
+
+    lines = spark.read.text(args.files).select(F.monotonically_increasing_id().alias("line_id"), F.col("value").alias("line"))
+    load_log_lines(spark, lines, args.table, args.out)
+
+
 def _tables_job(name: str):
     def run(spark, args) -> None:
         from dunlin.plans import commerce, relational, repeat_buyers
@@ -74,6 +86,11 @@ def parser() -> argparse.ArgumentParser:
     ix.add_argument("docs")
     ix.add_argument("out")
     ix.set_defaults(run=_index)
+    load = sub.add_parser("load-log")
+    load.add_argument("files")
+    load.add_argument("out")
+    load.add_argument("--table", default="landed_log")
+    load.set_defaults(run=_load_log)
     for name in ("relational", "sales-top-items", "attention-top-items", "shop-rankings", "repeat-buyers"):
         job = sub.add_parser(name)
         job.add_argument("tables")

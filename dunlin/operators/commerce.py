@@ -207,3 +207,13 @@ def province_spellings(log: DataFrame) -> DataFrame:
               .withColumn("canonical", F.lower(F.trim("province"))))
     return counts.select("canonical", "province", "rows",
                          F.count(F.lit(1)).over(Window.partitionBy("canonical")).alias("variants"))
+
+
+def user_sessions(log: DataFrame, quiet: str = "30 minutes") -> DataFrame:
+    """Each user's valid actions in visits that end with more than ``quiet`` without an action."""
+    # A session window ends just before its gap is over, so a row exactly that much later needs the extra microsecond.
+    visit = F.session_window("event_time", f"{quiet} 1 microsecond")
+    return log.filter(is_valid_action()).groupBy("user_id", visit.alias("visit")).agg(
+        F.min("event_time").alias("session_start"), F.max("event_time").alias("session_end"),
+        F.count("*").alias("actions"), F.size(F.collect_set("item_id")).cast("long").alias("items"),
+        count_if(is_action(ACTION_PURCHASE)).alias("purchases")).drop("visit")

@@ -405,3 +405,16 @@ WITH c AS (SELECT province, count(*) AS rows FROM user_log WHERE province IS NOT
 SELECT lower(trim(province)) AS canonical, province, rows,
        count(*) OVER (PARTITION BY lower(trim(province))) AS variants
 FROM c"""
+
+
+def user_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each user's visits, parted by half an hour of quiet, with what each led to."""
+    return C.user_sessions(user_log(spark, tables_dir))
+
+
+USER_SESSIONS_SQL = """
+WITH a AS (SELECT user_id, item_id, action, timezone('UTC', event_time) AS t FROM user_log WHERE action IN ('0', '1', '2', '3')),
+b AS (SELECT *, coalesce(t - lag(t) OVER (PARTITION BY user_id ORDER BY t) > INTERVAL 30 MINUTE, true) AS new FROM a),
+s AS (SELECT *, sum(new::INT) OVER (PARTITION BY user_id ORDER BY t) AS visit FROM b)
+SELECT user_id, min(t) AS session_start, max(t) AS session_end, count(*) AS actions, count(DISTINCT item_id) AS items,
+       count(*) FILTER (WHERE action = '2') AS purchases FROM s GROUP BY user_id, visit"""

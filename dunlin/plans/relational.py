@@ -12,6 +12,7 @@ from __future__ import annotations
 import logging
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,6 +20,7 @@ from dunlin.operators.relational import (compare_tagged, keyed_sides, latest_per
                                          natural_join, one_sided_from_sides, one_sided_keys,
                                          operations_from_flags, project, select_cases)
 from dunlin.session import run_folder
+from dunlin.sources.files import read_relation_lines
 from dunlin.sources.relations import Parsed, parse_ra, parse_rb, raw_lines
 from dunlin.sources.tables import read_table
 from dunlin.sources.warehouse import load_folder
@@ -28,7 +30,14 @@ log = logging.getLogger(__name__)
 
 
 def rel_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return read_table(spark, tables_dir, "rel_lines")
+    """The raw lines of the relation files, from the ``rel_lines`` table or from ``Ra.txt``, ``Rb.txt``,
+    ``Ra1.txt`` and ``Ra2.txt`` in a folder without that table."""
+    try:
+        return read_table(spark, tables_dir, "rel_lines")
+    except AnalysisException as missing:
+        if "PATH_NOT_FOUND" not in str(missing):
+            raise
+    return read_relation_lines(spark, {rel: f"{tables_dir.rstrip('/')}/{rel}.txt" for rel in ("Ra", "Rb", "Ra1", "Ra2")})
 
 
 def _quarantine(parsed: Parsed, quarantine_dir: str | None, mode: str) -> None:

@@ -29,8 +29,12 @@ from dunlin.sources.text_sinks import delimited, write_lines
 
 def read_relation(spark: SparkSession, paths: str | Sequence[str], schema: T.StructType,
                   sep: str = ",") -> DataFrame:
-    """Delimited rows with no header, quoting or trimming; malformed values fail."""
-    return spark.read.csv(paths, schema=schema, sep=sep, quote="", escape="", header=False,
+    """Delimited rows with no header, quoting or trimming.
+
+    Lines with another number of fields fail, and so do malformed values of the columns that are read.
+    """
+    # Without this, a line with too few or too many fields passes when few columns are read.
+    return spark.read.option("columnPruning", "false").csv(paths, schema=schema, sep=sep, quote="", escape="", header=False,
                           mode="FAILFAST", ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False)
 
 

@@ -43,6 +43,12 @@ REL_LINES_SCHEMA = T.StructType([
 
 MATCHED_LINES_SCHEMA = REL_LINES_SCHEMA
 
+LANDING_LINES_SCHEMA = T.StructType([
+    T.StructField("line_id", T.LongType()),
+    T.StructField("landed_at", T.TimestampType()),
+    T.StructField("line", T.StringType()),
+])
+
 MATRIX_LINES_SCHEMA = T.StructType([T.StructField("line", T.StringType())])
 
 CORPUS_LINES_SCHEMA = T.StructType([
@@ -57,6 +63,7 @@ DECLARED_SCHEMAS = {
     "repeat_candidates": REPEAT_CANDIDATES_SCHEMA,
     "rel_lines": REL_LINES_SCHEMA,
     "matched_lines": MATCHED_LINES_SCHEMA,
+    "landing_lines": LANDING_LINES_SCHEMA,
     "matrix_m": MATRIX_LINES_SCHEMA,
     "matrix_n": MATRIX_LINES_SCHEMA,
     "corpus_lines": CORPUS_LINES_SCHEMA,

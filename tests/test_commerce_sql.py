@@ -9,6 +9,7 @@ from tests.oracle import assert_same_rows, duck
 
 CASES = [
     (Q.sales_top_items_job, Q.SALES_TOP_ITEMS_JOB_SQL),
+    (Q.user_sessions, Q.USER_SESSIONS_SQL),
     (Q.attention_top_items_job, Q.ATTENTION_TOP_ITEMS_JOB_SQL),
     (Q.category_sales_top10, Q.CATEGORY_SALES_TOP10_SQL),
     (Q.double11_sales_top_items, Q.DOUBLE11_SALES_TOP_ITEMS_SQL),

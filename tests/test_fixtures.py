@@ -226,3 +226,12 @@ def test_products_are_not_shuffled_after_the_join(spark):
     for product in (multiply, multiply_int32):
         plan = product(cells, cells, small_n=True)._jdf.queryExecution().executedPlan().toString()
         assert plan.count("Exchange hashpartitioning") == 1
+
+
+def test_a_short_line_fails_a_read_of_its_first_column(spark, scratch):
+    from pyspark.sql import types as T
+
+    schema = T.StructType([T.StructField("id", T.LongType()), T.StructField("age", T.IntegerType())])
+    path = write(scratch, "people.txt", "1,18\n2\n")  # made-up rows, the second without an age
+    with pytest.raises(Exception, match="MALFORMED|FAILFAST|Malformed"):
+        files.read_relation(spark, path, schema).select("id").collect()

@@ -78,3 +78,19 @@ def test_existing_output_is_refused_unless_overwrite(spark, sf0001, scratch):
         commerce.attention_top_items_job(spark, sf0001, f"{scratch}/att")
     commerce.attention_top_items_job(spark, sf0001, f"{scratch}/att", mode="overwrite")
     assert len(lines_of(f"{scratch}/att")) == commerce.attention_top_items_job(spark, sf0001).count()
+
+
+def test_relational_jobs_read_text_files(spark, sf0001, scratch):
+    from dunlin.plans.relational import relational_algebra_run, rel_lines
+
+    lines = rel_lines(spark, sf0001).orderBy("line_id").collect()
+    os.makedirs(f"{scratch}/text")
+    for rel in ("Ra", "Rb", "Ra1", "Ra2"):
+        with open(f"{scratch}/text/{rel}.txt", "w", encoding="utf-8") as out:
+            out.writelines(row["line"] + "\n" for row in lines if row["rel"] == rel)
+    from_table = relational_algebra_run(spark, sf0001, f"{scratch}/a").collect()
+    assert relational_algebra_run(spark, f"{scratch}/text", f"{scratch}/b").collect() == from_table
+    ages = [row["line"].split(",")[2] for row in lines if row["rel"] == "Ra" and row["line"].count(",") == 3]
+    young = sum(int(age) <= 18 for age in ages if age.lstrip("-").isascii() and age.lstrip("-").isdigit())
+    assert from_table[0]["data_lines"] == young
+    assert spark.read.parquet(f"{scratch}/b_rejects/selection").count() > 0

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import os
 
 import pytest
 from pyspark.sql import functions as F
@@ -67,3 +68,25 @@ def test_a_day_that_has_grown_is_merged_again(spark, odd_dir, scratch):
     assert_same_rows(whole, duck(odd_dir), W.WAREHOUSE_LOAD_LOG_SQL)
     valid = F.coalesce(F.col("action"), F.lit("")).isin("0", "1", "2", "3")
     assert spark.read.parquet(f"{table}_rejects").count() == log.filter(~valid).count()
+
+
+def test_log_lines_are_loaded_ranked_and_rejected(spark, odd_dir, sf0001, scratch):
+    for tables in (odd_dir, sf0001):
+        loaded = W.landing_log_load(spark, tables, table="landed_test", location=f"{scratch}/landed")
+        assert_same_rows(loaded, duck(tables), W.LANDING_LOG_LOAD_SQL)
+    lines = read_table(spark, sf0001, "landing_lines").filter("line <> ''").count()
+    folders = sorted(os.listdir(f"{scratch}/landed_rejects"))
+    assert len(folders) == 2
+    counts = [spark.read.parquet(f"{scratch}/landed_rejects/{name}").count() for name in folders]
+    assert lines - loaded.count() in counts
+
+
+def test_log_files_load_from_the_command_line(spark, sf0001, scratch):
+    from argparse import Namespace
+
+    from dunlin.cli import _load_log
+
+    read_table(spark, sf0001, "landing_lines").select("line").write.text(f"{scratch}/files")
+    _load_log(spark, Namespace(files=f"{scratch}/files", table="landed_cli", out=f"{scratch}/out"))
+    count = duck(sf0001).execute(f"SELECT count(*) FROM ({W.LANDING_LOG_LOAD_SQL})").fetchone()[0]
+    assert spark.table("landed_cli").count() == count
