@@ -18,8 +18,12 @@ from dunlin.session import checkpoint_root
 
 def _terms(m: DataFrame, n: DataFrame, small_n: bool) -> DataFrame:
     # Spread by whole rows of M: each task then holds all terms of its output
-    # cells, so neither the sum nor the ordered fold shuffles the products.
-    left = m.repartition("i").select(F.col("i"), F.col("j").alias("t"), F.col("v").alias("mv"))
+    # cells, so neither the sum nor the ordered fold shuffles the products. The
+    # number is given because the join multiplies a small M into much more work
+    # than its size suggests, by which adaptive execution would merge the tasks.
+    session = m.sparkSession
+    spread = max(session.sparkContext.defaultParallelism, int(session.conf.get("spark.sql.shuffle.partitions")))
+    left = m.repartition(spread, "i").select(F.col("i"), F.col("j").alias("t"), F.col("v").alias("mv"))
     right = n.select(F.col("i").alias("t"), F.col("j"), F.col("v").alias("nv"))
     return left.join(F.broadcast(right) if small_n else right, "t").select(
         "i", "j", "t", (F.col("mv") * F.col("nv")).alias("p"))
