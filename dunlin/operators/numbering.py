@@ -35,7 +35,7 @@ def same(left: Column, right: Column) -> Column:
     return left.eqNullSafe(right)
 
 
-def number_rows(df: DataFrame, groups: list[str], order: list[str], name: str,
+def number_rows(df: DataFrame, groups: list[str], order: list[str | Column], name: str,
                 stage: str = "numbered") -> DataFrame:
     """Add ``name``: each row's place from 0 in its group, in the given order.
 
@@ -46,7 +46,7 @@ def number_rows(df: DataFrame, groups: list[str], order: list[str], name: str,
     """
     at, task, first, before, count, run = free_names(
         df, "_at", "_task", "_first", "_before", "_count", "_run")
-    keys = [F.col(c) for c in [*groups, *order]]
+    keys = [F.col(c) if isinstance(c, str) else c for c in [*groups, *order]]
     rows = staged(df.repartitionByRange(*keys).sortWithinPartitions(*keys)
                   .withColumn(at, F.monotonically_increasing_id()), stage)
     rows = rows.withColumn(task, F.shiftright(at, _ROW_BITS))

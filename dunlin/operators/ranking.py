@@ -14,13 +14,14 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from dunlin.operators.numbering import number_rows
 
-def top_k(df: DataFrame, group_cols: Sequence[str], order: Sequence[Column], k: int,
+
+def top_k(df: DataFrame, group_cols: Sequence[str], order: Sequence[Column], k: int | None,
           rank_col: str = "rank") -> DataFrame:
-    """At most ``k`` rows per group, numbered 1..k without gaps or shared ranks."""
-    if k is None:
-        w = Window.partitionBy(*group_cols).orderBy(*order) if group_cols else Window.orderBy(*order)
-        return df.withColumn(rank_col, F.row_number().over(w))
+    """At most ``k`` rows per group, numbered 1..k without gaps or shared ranks; ``k=None`` ranks all rows."""
+    if k is None:  # numbered by many tasks, as a group may be as large as the input
+        return number_rows(df, list(group_cols), list(order), rank_col, "ranking").withColumn(rank_col, F.col(rank_col) + 1)
     if group_cols:
         w = Window.partitionBy(*group_cols).orderBy(*order)
         return df.withColumn(rank_col, F.row_number().over(w)).filter(F.col(rank_col) <= k)
@@ -28,7 +29,7 @@ def top_k(df: DataFrame, group_cols: Sequence[str], order: Sequence[Column], k:
     return limited.withColumn(rank_col, F.row_number().over(Window.orderBy(*order)))
 
 
-def rank_by_count(rows: DataFrame, group_cols: Sequence[str], key_col: str, k: int,
+def rank_by_count(rows: DataFrame, group_cols: Sequence[str], key_col: str, k: int | None,
                   count_col: str = "n", rank_col: str = "rank") -> DataFrame:
     """Count rows per (group, key) and keep the ``k`` largest counts per group.
 

@@ -350,16 +350,24 @@ GROUP BY brand_id ORDER BY n DESC, brand_id LIMIT {k}"""
 
 
 def _differences(a: DataFrame, b: DataFrame) -> DataFrame:
-    return a.exceptAll(b).withColumn("side", F.lit("job")).unionByName(
-        b.exceptAll(a).withColumn("side", F.lit("check")))
+    """Rows that one ranking holds more often than the other, with the ``side`` that does."""
+    both = a.withColumn("side", F.lit("job")).unionByName(b.withColumn("side", F.lit("check")))
+    counts = both.groupBy(*a.columns).agg(F.count_if(F.col("side") == "job").alias("job"), F.count_if(F.col("side") == "check").alias("check"))
+    return counts.filter("job <> check").select(*a.columns, F.when(F.col("job") > F.col("check"), "job").otherwise("check").alias("side"))
+
+
+ITEM_SALES_CHECK_SQL = """
+SELECT province, rank, item_id, n FROM (
+  SELECT province, item_id, n, row_number() OVER (PARTITION BY province ORDER BY n DESC, item_id) AS rank FROM (
+    SELECT province, item_id, count(*) AS n FROM {table} WHERE action = '2' AND province IS NOT NULL GROUP BY province, item_id))
+WHERE rank <= {k}"""
 
 
 def shop_rankings_job(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
                       mode: str = "error", k: int = 10) -> DataFrame:
     """Per-province top categories and products by purchases, and top viewed brands.
 
-    The product ranking is compared with the product-sales job and the brand
-    ranking with the warehouse brand query run as SQL over a view of the log;
+    The product and brand rankings are compared with SQL over a view of the log;
     differing rows are logged and, with ``out_dir``, written to
     ``<out_dir>/differences``. The rankings go to ``<out_dir>/rankings``.
     """
@@ -375,13 +383,12 @@ def shop_rankings_job(spark: SparkSession, tables_dir: str, out_dir: str | None
     view = f"shop_log_{uuid.uuid4().hex[:12]}"
     events.createOrReplaceTempView(view)
     checked_brands = spark.sql(BRAND_VIEWS_WAREHOUSE_SQL.format(table=view, k=k))
-    product_job = sales_top_items_job(spark, tables_dir, k=k)
-    diffs = (_differences(items, product_job).withColumn("check", F.lit("item_sales"))
+    checked_items = spark.sql(ITEM_SALES_CHECK_SQL.format(table=view, k=k))
+    diffs = (_differences(items, checked_items).withColumn("check", F.lit("item_sales"))
              .unionByName(_differences(brands.select("rank", "brand_id", "n"), checked_brands)
                           .withColumn("check", F.lit("brand_views")), allowMissingColumns=True))
-    differing = diffs.count()
-    if differing:
-        logging.getLogger(__name__).warning("shop rankings disagree with their cross-checks in %d rows", differing)
+    for row in diffs.collect():  # two rankings of k rows per province at most
+        logging.getLogger(__name__).warning("shop rankings disagree with their cross-check: %s", row.asDict())
     if out_dir:
         rows.write.mode(mode).parquet(f"{out_dir}/rankings")
         diffs.write.mode(mode).parquet(f"{out_dir}/differences")

@@ -13,9 +13,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dunlin.operators.matrix import multiply, multiply_int32, power_chain
+from dunlin.sources.files import write_matrix
 from dunlin.sources.matrices import CELL_PATTERN, ParsedCells, parse_cells
 from dunlin.sources.tables import read_table
-from dunlin.sources.text_sinks import write_lines
 
 log = logging.getLogger(__name__)
 
@@ -63,11 +63,6 @@ cells AS (SELECT matrix, i, j, max(v) AS v FROM ok GROUP BY matrix, i, j HAVING
 PARSE_MATRIX_CELLS_SQL = f"WITH {_PARSE_SQL} SELECT matrix, i, j, v FROM cells"
 
 
-def render_cell(i: str = "i", j: str = "j", v: str = "v"):
-    """``(i,j)``, a space, a tab, then the value."""
-    return F.format_string("(%d,%d) \t%s", F.col(i), F.col(j), F.col(v).cast("string"))
-
-
 def matrix_multiply_job(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
                         mode: str = "error", quarantine_dir: str | None = None) -> DataFrame:
     """The product M * N in doubles; written as one line per cell ordered by (i, j)."""
@@ -75,7 +70,7 @@ def matrix_multiply_job(spark: SparkSession, tables_dir: str, out_dir: str | Non
     _quarantine({"M": m, "N": n}, quarantine_dir, mode)
     product = multiply(m.cells, n.cells, small_n=True)
     if out_dir:
-        write_lines(product, render_cell(), out_dir, ["i", "j"], mode)
+        write_matrix(product, out_dir, mode)
     return product
 
 
@@ -128,12 +123,13 @@ def matrix_shape_check(spark: SparkSession, tables_dir: str) -> DataFrame:
     Logs a warning when N's largest row number differs from M's largest column.
     """
     report = shape_report("M", parsed_m(spark, tables_dir)).unionByName(
-        shape_report("N", parsed_n(spark, tables_dir))).cache()
-    dims = {r["matrix"]: r for r in report.select("matrix", "max_i", "max_j").collect()}
+        shape_report("N", parsed_n(spark, tables_dir)))
+    rows = report.collect()  # one per matrix
+    dims = {r["matrix"]: r for r in rows}
     if dims.get("M") is not None and dims.get("N") is not None and dims["M"]["max_j"] != dims["N"]["max_i"]:
         log.warning("matrix shapes disagree: M has %s columns but N has %s rows",
                     dims["M"]["max_j"], dims["N"]["max_i"])
-    return report
+    return spark.createDataFrame(rows, report.schema)
 
 
 MATRIX_SHAPE_CHECK_SQL = r"""

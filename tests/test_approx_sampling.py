@@ -74,3 +74,14 @@ def test_shop_rankings_match_sql(spark, odd_dir, scratch):
     assert_same_rows(rows, duck(odd_dir), Q.SHOP_RANKINGS_JOB_SQL)
     assert spark.read.parquet(f"{scratch}/shop/differences").count() == 0
     assert rows.filter(F.col("ranking") == "brand_views").filter(F.col("province").isNotNull()).count() == 0
+
+
+def test_all_brands_are_ranked_without_a_limit(spark, sf0001):
+    from dunlin.operators.commerce import top_brands_by_views
+    from tests.oracle import duck
+
+    log = spark.read.parquet(f"{sf0001}/user_log.parquet")
+    ranked = [(r["rank"], r["brand_id"], r["n"]) for r in top_brands_by_views(log, None).orderBy("rank").collect()]
+    expected = duck(sf0001).execute("""SELECT row_number() OVER (ORDER BY count(*) DESC, brand_id), brand_id, count(*) FROM user_log
+        WHERE action = '0' AND brand_id IS NOT NULL GROUP BY brand_id ORDER BY 1""").fetchall()
+    assert ranked == expected
