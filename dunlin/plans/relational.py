@@ -24,7 +24,7 @@ from dunlin.sources.files import read_relation_lines
 from dunlin.sources.relations import Parsed, parse_ra, parse_rb, raw_lines
 from dunlin.sources.tables import read_table
 from dunlin.sources.warehouse import load_folder
-from dunlin.sources.text_sinks import delimited, write_lines, write_sections
+from dunlin.sources.text_sinks import delimited, write_lines, write_marked_sections, write_sections
 
 log = logging.getLogger(__name__)
 
@@ -97,8 +97,7 @@ def ra_selection_job(spark: SparkSession, tables_dir: str, out_dir: str | None =
                                     (SELECTION_TITLES[1], F.col("age") < 18)])
     result = selected.select("section", "line_id", "line")
     if out_dir:
-        write_sections([(t, result.filter(F.col("section") == t), "line", ["line_id"])
-                        for t in SELECTION_TITLES], out_dir, mode)
+        write_marked_sections(result, "section", SELECTION_TITLES, "line", ["line_id"], out_dir, mode)
     return result
 
 
@@ -131,8 +130,7 @@ def set_operations_job(spark: SparkSession, tables_dir: str, out_dir: str | None
     lines = raw_lines(rel_lines(spark, tables_dir), ("Ra1", "Ra2"))
     result = operations_from_flags(compare_tagged(lines, "rel", "Ra1", "Ra2", ["line"]), ["line"])
     if out_dir:
-        write_sections([(op, result.filter(F.col("op") == op), "line", ["line"])
-                        for op in SET_SECTIONS], out_dir, mode)
+        write_marked_sections(result, "op", SET_SECTIONS, "line", ["line"], out_dir, mode)
     return result
 
 

@@ -58,3 +58,17 @@ def write_sections(sections: Sequence[tuple[str, DataFrame, str, Sequence[str]]]
         out = out.unionByName(f, allowMissingColumns=False)
     out.orderBy("section", "part", *[f"k{i}" for i in range(width)]).select("value") \
         .write.mode(mode).text(path)
+
+
+def write_marked_sections(rows: DataFrame, section: str, titles: Sequence[str], line: str, order: Sequence[str],
+                          path: str, mode: str = "error") -> None:
+    """``write_sections`` for rows that hold their section's title in a column, so one plan serves all sections."""
+    number = F.array_position(F.array(*[F.lit(t) for t in titles]), F.col(section)).cast("int")
+    keys = {f"k{i}": F.col(c) for i, c in enumerate(order)}
+    body = rows.select(number.alias("number"), F.lit(1).alias("part"), F.col(line).alias("value"),
+                       *[column.alias(name) for name, column in keys.items()])
+    frame = rows.sparkSession.createDataFrame(
+        [(n, part, text) for n, title in enumerate(titles, 1) for part, text in ((0, title), (2, " "))],
+        "number int, part int, value string")
+    (body.unionByName(frame, allowMissingColumns=True).orderBy("number", "part", *keys)
+     .select("value").write.mode(mode).text(path))
