@@ -58,6 +58,14 @@ def top_terms(tf: DataFrame, k: int = 100) -> DataFrame:
     return ranked.select("rank", "term", "cf", "df")
 
 
+def document_keywords(tf: DataFrame, documents: int, k: int = 10) -> DataFrame:
+    """Per document, the ``k`` terms with the largest ``tf * ln(documents / df)``, rounded to six decimals."""
+    df = document_frequency(tf).select("term", "df")
+    weight = F.round(F.col("tf") * F.ln(F.lit(float(documents)) / F.col("df")), 6).alias("weight")
+    weighted = tf.join(df, "term").select("doc", "term", weight)
+    return top_k(weighted, ["doc"], [F.desc("weight"), F.asc("term")], k).select("doc", "rank", "term", "weight")
+
+
 def document_token_stats(corpus: DataFrame) -> DataFrame:
     """Per document: lines, empty lines, token occurrences and distinct terms.
 

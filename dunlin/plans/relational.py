@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from dunlin.operators.relational import (compare_tagged, keyed_sides, latest_per_key, merge_latest,
                                          natural_join, one_sided_from_sides, one_sided_keys,
                                          operations_from_flags, project, select_cases)
+from dunlin.operators.numbering import staged
 from dunlin.session import run_folder
 from dunlin.sources.files import read_relation_lines
 from dunlin.sources.relations import Parsed, parse_ra, parse_rb, raw_lines
@@ -201,7 +202,7 @@ def merge_latest_by_id(spark: SparkSession, tables_dir: str, unmatched_dir: str
     lines = rel_lines(spark, tables_dir)
     ra, rb = parse_ra(lines).rows, parse_rb(lines).rows
     payload_a, payload_b = ["name", "age", "weight"], ["gender", "height"]
-    sides = keyed_sides(ra, rb, "id", "line_id", payload_a, payload_b)
+    sides = staged(keyed_sides(ra, rb, "id", "line_id", payload_a, payload_b), "merged_sides")  # read for each report
     one_sided = one_sided_from_sides(sides, "id", "Ra", "Rb")
     if unmatched_dir:
         one_sided.write.mode(mode).parquet(unmatched_dir)
