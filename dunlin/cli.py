@@ -28,16 +28,9 @@ from dunlin.session import build_session
 
 
 def _matrix(spark, args) -> None:
-    from dunlin.operators.matrix import multiply, multiply_int32
-    from dunlin.sources import files
+    from dunlin.plans.matrix import multiply_text_files
 
-    m, n = files.read_matrix(spark, args.m), files.read_matrix(spark, args.n)
-    rows_m, cols_m = files.shape_from_name(args.m) or (None, None)
-    rows_n, _ = files.shape_from_name(args.n) or (None, None)
-    if cols_m is not None and rows_n is not None and cols_m != rows_n:
-        raise SystemExit(f"shapes do not chain: {args.m} has {cols_m} columns, {args.n} has {rows_n} rows")
-    product = (multiply_int32 if args.int32 else multiply)(m.cells, n.cells)
-    files.write_matrix(product, args.out, args.mode)
+    multiply_text_files(spark, args.m, args.n, args.out, args.mode, int32=args.int32)
 
 
 def _index(spark, args) -> None:

@@ -21,7 +21,8 @@ from dunlin.functions.actions import (ACTION_CART, ACTION_FOLLOW, ACTION_PURCHAS
                                       is_action, is_invalid_action, is_valid_action)
 from dunlin.functions.numeric import ratio
 from dunlin.functions.time import utc_date, utc_hour_start, utc_micros
-from dunlin.operators.ranking import rank_by_count
+from dunlin.operators.numbering import staged
+from dunlin.operators.ranking import rank_by_count, top_k
 from dunlin.sources.tables import USER_LOG_COLUMNS
 
 UTC = dt.timezone.utc
@@ -217,3 +218,33 @@ def user_sessions(log: DataFrame, quiet: str = "30 minutes") -> DataFrame:
         F.min("event_time").alias("session_start"), F.max("event_time").alias("session_end"),
         F.count("*").alias("actions"), F.size(F.collect_set("item_id")).cast("long").alias("items"),
         count_if(is_action(ACTION_PURCHASE)).alias("purchases")).drop("visit")
+
+
+def bought_together(log: DataFrame, k: int = 10) -> DataFrame:
+    """Per product, the ``k`` others that most of its buyers bought too.
+
+    Every pair of a user's products is counted once and then read both ways.
+    """
+    bought = purchases(log).select("user_id", "item_id").distinct()
+    other = bought.select("user_id", F.col("item_id").alias("other_item_id"))
+    pairs = (bought.join(other, "user_id").filter("item_id < other_item_id")
+             .groupBy("item_id", "other_item_id").agg(F.count("*").alias("buyers")))
+    ways = F.array(F.struct("item_id", "other_item_id"), F.struct(F.col("other_item_id").alias("item_id"), F.col("item_id").alias("other_item_id")))
+    both = pairs.select(F.explode(ways).alias("way"), "buyers").select("way.*", "buyers")
+    return top_k(both, ["item_id"], [F.desc("buyers"), F.asc("other_item_id")], k).select("item_id", "rank", "other_item_id", "buyers")
+
+
+def pair_behaviour(pairs: DataFrame, log: DataFrame) -> DataFrame:
+    """Add to each (``user_id``, ``merchant_id``) what the log tells of the user there, of the user, and of the merchant.
+
+    The log is shuffled once; totals per user and per merchant come from the counts per pair.
+    """
+    actions = {"views": ACTION_VIEW, "carts": ACTION_CART, "purchases": ACTION_PURCHASE, "follows": ACTION_FOLLOW}
+    counts = staged(log.filter(is_valid_action()).groupBy("user_id", "merchant_id").agg(
+        *[count_if(is_action(code)).alias(name) for name, code in actions.items()],
+        F.count_distinct(utc_date("event_time")).alias("active_days")), "pair-behaviour")
+    users = counts.groupBy("user_id").agg(F.sum("purchases").alias("user_purchases"))
+    merchants = counts.groupBy("merchant_id").agg(count_if(F.col("purchases") > 0).alias("merchant_buyers"))
+    joined = pairs.join(counts, ["user_id", "merchant_id"], "left").join(users, "user_id", "left").join(merchants, "merchant_id", "left")
+    return joined.select(*pairs.columns, *[F.coalesce(name, F.lit(0)).alias(name) for name in (
+        *actions, "active_days", "user_purchases", "merchant_buyers")])

@@ -425,3 +425,15 @@ b AS (SELECT *, coalesce(t - lag(t) OVER (PARTITION BY user_id ORDER BY t) > INT
 s AS (SELECT *, sum(new::INT) OVER (PARTITION BY user_id ORDER BY t) AS visit FROM b)
 SELECT user_id, min(t) AS session_start, max(t) AS session_end, count(*) AS actions, count(DISTINCT item_id) AS items,
        count(*) FILTER (WHERE action = '2') AS purchases FROM s GROUP BY user_id, visit"""
+
+
+def bought_together_items(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For each product, the ten others most often bought by the same users."""
+    return C.bought_together(user_log(spark, tables_dir))
+
+
+BOUGHT_TOGETHER_ITEMS_SQL = """
+WITH b AS (SELECT DISTINCT user_id, item_id FROM user_log WHERE action = '2')
+SELECT a.item_id, CAST(row_number() OVER (PARTITION BY a.item_id ORDER BY count(*) DESC, o.item_id) AS INTEGER) AS rank,
+       o.item_id AS other_item_id, count(*) AS buyers
+FROM b a JOIN b o ON a.user_id = o.user_id AND a.item_id <> o.item_id GROUP BY a.item_id, o.item_id QUALIFY rank <= 10"""

@@ -13,7 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dunlin.operators.matrix import multiply, multiply_int32, power_chain
-from dunlin.sources.files import write_matrix
+from dunlin.session import run_folder
+from dunlin.sources.files import read_matrix, shape_from_name, write_matrix
 from dunlin.sources.matrices import CELL_PATTERN, ParsedCells, parse_cells
 from dunlin.sources.tables import read_table
 
@@ -91,6 +92,27 @@ SELECT m.i, n.j,
 FROM cells m JOIN cells n ON m.j = n.i WHERE m.matrix = 'M' AND n.matrix = 'N' GROUP BY m.i, n.j"""
 
 
+def multiply_text_files(spark: SparkSession, m_path: str, n_path: str, out_dir: str | None = None, mode: str = "error",
+                        quarantine_dir: str | None = None, int32: bool = False) -> DataFrame:
+    """The product of two coordinate text files whose base names carry their shapes, as ``M_3_4`` and ``N_4_2``.
+
+    Fails if a name has no shape or the shapes do not chain. The product is
+    written as text to ``out_dir``, and lines that are invalid or outside the
+    named shape to ``quarantine_dir``, by default a folder beside it.
+    """
+    shapes = {path: shape_from_name(path) for path in (m_path, n_path)}
+    if unnamed := [path for path, shape in shapes.items() if shape is None]:
+        raise ValueError(f"no shape in the name of {unnamed[0]}")
+    if shapes[m_path][1] != shapes[n_path][0]:
+        raise ValueError(f"shapes do not chain: {m_path} has {shapes[m_path][1]} columns, {n_path} has {shapes[n_path][0]} rows")
+    out_dir = (out_dir or run_folder(spark, "matrix_product")).rstrip("/")
+    m, n = read_matrix(spark, m_path), read_matrix(spark, n_path)
+    _quarantine({"M": m, "N": n}, quarantine_dir or f"{out_dir}_rejects", mode)
+    product = (multiply_int32 if int32 else multiply)(m.cells, n.cells)
+    write_matrix(product, out_dir, mode)
+    return product
+
+
 def matrix_power_chain(spark: SparkSession, tables_dir: str, times: int = 3) -> DataFrame:
     """M * N * N * N (N to the power ``times``), non-zero cells only."""
     return power_chain(parsed_m(spark, tables_dir).cells, parsed_n(spark, tables_dir).cells, times, small_n=True)

@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import logging
 import uuid
+from functools import reduce
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -342,3 +343,27 @@ def relational_algebra_run(spark: SparkSession, tables_dir: str, out_root: str |
         written = spark.read.option("lineSep", "\n").text(path).count()
         report.append((name, "ok", written - FRAME_LINES[name]))
     return spark.createDataFrame(report, "job string, status string, data_lines bigint")
+
+
+def relational_sections(spark: SparkSession, tables_dir: str, out_root: str | None = None, mode: str = "error",
+                        quarantine_dir: str | None = None) -> DataFrame:
+    """Run all relational jobs, and return how often each section of their output holds each line.
+
+    Sections are the two selections, the projected names, the three set
+    operations and the connection. Output is written as by ``relational_algebra_run``.
+    """
+    relational_algebra_run(spark, tables_dir, out_root, mode, quarantine_dir)
+    sections = [
+        ra_selection_job(spark, tables_dir).select("section", "line"),
+        ra_projection_job(spark, tables_dir).select(F.lit(PROJECTION_TITLE), "name"),
+        set_operations_job(spark, tables_dir).select("op", "line"),
+        connection_job(spark, tables_dir).select(F.lit("connection"), "line"),
+    ]
+    return reduce(DataFrame.union, sections).groupBy("section", "line").agg(F.count("*").alias("copies"))
+
+
+RELATIONAL_SECTIONS_SQL = f"""
+SELECT section, line, count(*) AS copies FROM (
+  SELECT section, line FROM ({RA_SELECTION_JOB_SQL}) s UNION ALL SELECT 'name', name FROM ({RA_PROJECTION_JOB_SQL}) p
+  UNION ALL SELECT op, line FROM ({SET_OPERATIONS_JOB_SQL}) o UNION ALL SELECT 'connection', line FROM ({CONNECTION_JOB_SQL}) c) a
+GROUP BY section, line"""

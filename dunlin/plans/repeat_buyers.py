@@ -15,7 +15,7 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dunlin.operators import ml
+from dunlin.operators import commerce, ml
 from dunlin.session import checkpoint_root, run_folder
 from dunlin.sources.tables import read_table
 from dunlin.sources.text_sinks import delimited, write_lines
@@ -188,3 +188,26 @@ def repeat_buyer_job(spark: SparkSession, tables_dir: str, out_dir: str | None =
     write_lines(scored, delimited("user_id", "merchant_id", "prediction"), f"{root}/predictions",
                 ["user_id", "merchant_id"], mode)
     return scored
+
+
+def pair_behaviour(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every labelled and unlabelled pair once, with the buyer's logged behaviour at the merchant and elsewhere."""
+    unlabelled = read_table(spark, tables_dir, "repeat_candidates").withColumn("label", F.lit(None).cast("int"))
+    known = read_table(spark, tables_dir, "repeat_train").unionByName(unlabelled).groupBy("user_id", "merchant_id").agg(F.max("label").alias("label"))
+    return commerce.pair_behaviour(known, read_table(spark, tables_dir, "user_log"))
+
+
+PAIR_BEHAVIOUR_SQL = """
+WITH p AS (SELECT user_id, merchant_id, max(label) AS label FROM (
+             SELECT user_id, merchant_id, label FROM repeat_train UNION ALL SELECT user_id, merchant_id, NULL FROM repeat_candidates)
+           GROUP BY ALL),
+l AS (SELECT user_id, merchant_id, action, CAST(timezone('UTC', event_time) AS DATE) AS d FROM user_log WHERE action IN ('0', '1', '2', '3')),
+b AS (SELECT user_id, merchant_id, count(*) FILTER (WHERE action = '0') AS views, count(*) FILTER (WHERE action = '1') AS carts,
+             count(*) FILTER (WHERE action = '2') AS purchases, count(*) FILTER (WHERE action = '3') AS follows,
+             count(DISTINCT d) AS active_days FROM l GROUP BY ALL),
+u AS (SELECT user_id, count(*) AS n FROM l WHERE action = '2' GROUP BY ALL),
+m AS (SELECT merchant_id, count(DISTINCT user_id) AS n FROM l WHERE action = '2' GROUP BY ALL)
+SELECT p.user_id, p.merchant_id, label, coalesce(views, 0) AS views, coalesce(carts, 0) AS carts, coalesce(purchases, 0) AS purchases,
+       coalesce(follows, 0) AS follows, coalesce(active_days, 0) AS active_days, coalesce(u.n, 0) AS user_purchases, coalesce(m.n, 0) AS merchant_buyers
+FROM p LEFT JOIN b ON p.user_id = b.user_id AND p.merchant_id = b.merchant_id
+LEFT JOIN u ON p.user_id = u.user_id LEFT JOIN m ON p.merchant_id = m.merchant_id"""

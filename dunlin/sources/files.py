@@ -49,7 +49,7 @@ def read_relation_lines(spark: SparkSession, files: Mapping[str, str]) -> DataFr
     ``line_id`` increases with the position of a line in its file as Spark
     reads it (one split per file below the split size).
     """
-    frames = [spark.read.text(path).select(F.lit(rel).alias("rel"), F.col("value").alias("line"))
+    frames = [spark.read.text(path, lineSep="\n").select(F.lit(rel).alias("rel"), F.col("value").alias("line"))
               for rel, path in files.items()]
     lines = frames[0]
     for frame in frames[1:]:
@@ -75,7 +75,7 @@ def shape_from_name(path: str) -> tuple[int, int] | None:
 def read_matrix(spark: SparkSession, path: str, shape: tuple[int, int] | None = None) -> ParsedCells:
     """Cells of one matrix file; cells outside the shape are rejected."""
     rows, cols = shape or shape_from_name(path) or (None, None)
-    lines = spark.read.text(path).select(F.col("value").alias("line"))
+    lines = spark.read.text(path, lineSep="\n").select(F.col("value").alias("line"))
     return parse_cells(lines, max_i=rows, max_j=cols)
 
 

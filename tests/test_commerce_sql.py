@@ -5,11 +5,14 @@ from __future__ import annotations
 import pytest
 
 from dunlin.plans import commerce as Q
+from dunlin.plans import repeat_buyers as R
 from tests.oracle import assert_same_rows, duck
 
 CASES = [
     (Q.sales_top_items_job, Q.SALES_TOP_ITEMS_JOB_SQL),
     (Q.user_sessions, Q.USER_SESSIONS_SQL),
+    (Q.bought_together_items, Q.BOUGHT_TOGETHER_ITEMS_SQL),
+    (R.pair_behaviour, R.PAIR_BEHAVIOUR_SQL),
     (Q.attention_top_items_job, Q.ATTENTION_TOP_ITEMS_JOB_SQL),
     (Q.category_sales_top10, Q.CATEGORY_SALES_TOP10_SQL),
     (Q.double11_sales_top_items, Q.DOUBLE11_SALES_TOP_ITEMS_SQL),
