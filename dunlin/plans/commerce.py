@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from dunlin.operators import commerce as C
 from dunlin.operators.approx import activity_quantiles, approx_distinct_buyers, top_brand_views_estimate
+from dunlin.operators.recommend import recommend_products
 from dunlin.operators.sampling import sample_by_action
 from dunlin.operators.relational import select_equal
 from dunlin.sources.tables import read_table
@@ -437,3 +438,25 @@ WITH b AS (SELECT DISTINCT user_id, item_id FROM user_log WHERE action = '2')
 SELECT a.item_id, CAST(row_number() OVER (PARTITION BY a.item_id ORDER BY count(*) DESC, o.item_id) AS INTEGER) AS rank,
        o.item_id AS other_item_id, count(*) AS buyers
 FROM b a JOIN b o ON a.user_id = o.user_id AND a.item_id <> o.item_id GROUP BY a.item_id, o.item_id QUALIFY rank <= 10"""
+
+
+def recommend_products_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Ten products for each user of the log that suit them and that they have not bought."""
+    return recommend_products(user_log(spark, tables_dir))
+
+
+# The same scores for every user and every product, which only small logs allow.
+RECOMMEND_PRODUCTS_JOB_SQL = """
+WITH p AS (SELECT user_id, item_id, bool_or(action = '2') AS bought,
+                  max(CASE action WHEN '0' THEN 1 WHEN '2' THEN 0 ELSE 2 END) AS interest
+           FROM user_log WHERE action IN ('0', '1', '2', '3') GROUP BY user_id, item_id),
+u AS (SELECT user_id, count(*) FILTER (WHERE bought) AS purchases FROM p GROUP BY user_id),
+i AS (SELECT item_id, count(*) FILTER (WHERE bought) AS buyers FROM p GROUP BY item_id),
+l AS (SELECT interest, CASE WHEN sum(buyers * purchases) > 0 THEN
+             CAST(count(*) FILTER (WHERE bought) * (SELECT sum(buyers) FROM i) AS DOUBLE) / sum(buyers * purchases) ELSE 1.0 END AS lift
+      FROM p JOIN u ON p.user_id = u.user_id JOIN i ON p.item_id = i.item_id WHERE interest > 0 GROUP BY interest),
+s AS (SELECT u.user_id, i.item_id, buyers * coalesce(lift, 1.0) AS score
+      FROM u CROSS JOIN i LEFT JOIN p ON p.user_id = u.user_id AND p.item_id = i.item_id LEFT JOIN l ON l.interest = p.interest
+      WHERE NOT coalesce(bought, false))
+SELECT user_id, CAST(row_number() OVER (PARTITION BY user_id ORDER BY score DESC, item_id) AS INTEGER) AS rank, item_id, score
+FROM s QUALIFY rank <= 10"""

@@ -12,6 +12,7 @@ CASES = [
     (Q.sales_top_items_job, Q.SALES_TOP_ITEMS_JOB_SQL),
     (Q.user_sessions, Q.USER_SESSIONS_SQL),
     (Q.bought_together_items, Q.BOUGHT_TOGETHER_ITEMS_SQL),
+    (Q.recommend_products_job, Q.RECOMMEND_PRODUCTS_JOB_SQL),
     (R.pair_behaviour, R.PAIR_BEHAVIOUR_SQL),
     (Q.attention_top_items_job, Q.ATTENTION_TOP_ITEMS_JOB_SQL),
     (Q.category_sales_top10, Q.CATEGORY_SALES_TOP10_SQL),

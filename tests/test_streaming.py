@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 
 import pyarrow.parquet as pq
@@ -10,6 +11,8 @@ from pyspark.sql import functions as F
 
 from dunlin.plans import commerce as Q
 from dunlin.plans import index as I
+from dunlin.sources.tables import LANDING_LINES_SCHEMA
+from dunlin.streaming import closing
 from dunlin.streaming import index as SI
 from dunlin.streaming import ingest as SG
 from dunlin.streaming import rankings as SR
@@ -173,3 +176,27 @@ def test_tables_stored_as_folders_are_read(spark, odd_dir, scratch, job, table,
         job(spark, scratch)
     spark.read.parquet(f"{odd_dir}/{table}.parquet").repartition(3).write.parquet(f"{scratch}/{table}.parquet")
     assert_same_rows(job(spark, scratch), duck(odd_dir), sql)
+
+
+def land(spark, landing: str, hour: int, rows: list[tuple[int, str, str, str]]) -> None:
+    """Write an arrival file of (user, action, event time, receive time); the lines are made up for the test."""
+    lines = [(hour * 100 + i, dt.datetime(2026, 11, 11, hour, tzinfo=dt.timezone.utc),
+              f"{user},1,1,1,7,{action},,,,2026-11-{event}:00.000000,2026-11-{received}:00.000000")
+             for i, (user, action, event, received) in enumerate(rows)]
+    spark.createDataFrame(lines, LANDING_LINES_SCHEMA).coalesce(1).write.parquet(f"{landing}/{hour:02d}.parquet")
+
+
+def test_windows_are_emitted_once_as_they_stood_when_they_closed(spark, landing, scratch):
+    hour = lambda h, day=10: dt.datetime(2026, 11, day, h).isoformat()
+    land(spark, landing, 1, [(1, "0", "10 08:10", "10 08:11"), (2, "0", "10 08:50", "10 11:00"), (1, "2", "10 09:00", "10 09:00")])
+    first = rows_of_spark(closing.closed_windows(spark, landing, f"{scratch}/state"))
+    assert set(first) == {("hour", 7, hour(8), None, None, 2, 0), ("day", None, hour(0), None, None, 1, 0)}
+    # The clock passes 11:00 with this file, which also brings an on-time and a late view of the window.
+    land(spark, landing, 2, [(3, "0", "10 08:20", "10 10:00"), (3, "0", "10 08:20", "10 11:01"), (4, "1", "10 11:05", "10 11:05")])
+    closing.closed_windows(spark, landing, f"{scratch}/state")
+    # Both the old window and one never seen before get on-time rows after they closed.
+    land(spark, landing, 3, [(5, "0", "10 08:30", "10 08:30"), (5, "0", "10 07:30", "10 07:30"), (1, "2", "10 10:00", "10 10:00")])
+    last = rows_of_spark(closing.closed_windows(spark, landing, f"{scratch}/state"))
+    assert set(last) == {
+        ("hour", 7, hour(8), hour(2, 11), 3, 4, 1), ("hour", 7, hour(7), hour(1, 11), 0, 1, 0),
+        ("day", None, hour(0), None, None, 1, 0)}
