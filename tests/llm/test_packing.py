@@ -37,8 +37,9 @@ def test_exact_complements_fill_sequences():
 
 def test_pieces_hold_the_tokenizers_ids(spark):
     tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    tokenizer.encode_special_tokens = True  # a special token's name in a text is text
     draw = random.Random(1)
-    alphabet = ["the ", "cat", "'s ", "Über", "12", " \n", "  ", "\t", "#!", "漢字", "\U0001f600", "a"]
+    alphabet = ["the ", "cat", "'s ", "Über", "12", " \n", "  ", "\t", "#!", "漢字", "\U0001f600", "a", "<|endoftext|>"]
     texts = [(i, "".join(draw.choices(alphabet, k=draw.choice([0, 5, 300, 9000])))) for i in range(60)]
     pieces, sequences = defaultdict(list), defaultdict(list)
     for row in packing.pack(documents(spark, texts), "doc_id", "text", packing.default_ranks()).collect():
