@@ -14,6 +14,7 @@ from dunlin.operators import commerce as C
 from dunlin.operators import matrix as X
 from dunlin.operators import relational as R
 from dunlin.operators import text as TX
+from dunlin.plans.matrix import multiply_text_files
 from dunlin.sources import files
 from dunlin.sources.relations import parse_ra, parse_rb
 from dunlin.sources.tables import USER_LOG_SCHEMA
@@ -235,3 +236,19 @@ def test_a_short_line_fails_a_read_of_its_first_column(spark, scratch):
     path = write(scratch, "people.txt", "1,18\n2\n")  # made-up rows, the second without an age
     with pytest.raises(Exception, match="MALFORMED|FAILFAST|Malformed"):
         files.read_relation(spark, path, schema).select("id").collect()
+
+
+@pytest.mark.parametrize("m,n", [("M", "N_2_2"), ("M_1_3", "N_2_2")])
+def test_matrix_files_need_shapes_that_chain(spark, scratch, m, n):
+    with pytest.raises(ValueError, match="shape"):
+        multiply_text_files(spark, f"{scratch}/{m}", f"{scratch}/{n}")
+
+
+def test_matrix_files_are_multiplied_and_bad_lines_kept(spark, scratch):
+    for name, lines in {"M_1_2": ["1,1\t2", "1,2\t3", "1,3\t9", "1,2\t3\r"], "N_2_1": ["1,1\t5", "2,1\t-1"]}.items():
+        with open(f"{scratch}/{name}", "w", newline="") as out:
+            out.write("\n".join(lines))
+    product = multiply_text_files(spark, f"{scratch}/M_1_2", f"{scratch}/N_2_1", f"{scratch}/out")
+    assert [tuple(row) for row in product.collect()] == [(1, 1, 7.0)]
+    assert [row.value for row in spark.read.text(f"{scratch}/out").collect()] == ["(1,1) \t7.0"]
+    assert {row.line for row in spark.read.parquet(f"{scratch}/out_rejects").collect()} == {"1,3\t9", "1,2\t3\r"}

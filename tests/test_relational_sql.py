@@ -19,6 +19,7 @@ CASES = [
     (R.unmatched_join_keys, R.UNMATCHED_JOIN_KEYS_SQL),
     (R.strict_merge_by_id, R.STRICT_MERGE_BY_ID_SQL),
     (R.rb_upsert_latest, R.RB_UPSERT_LATEST_SQL),
+    (R.relational_sections, R.RELATIONAL_SECTIONS_SQL),
 ]
 
 
@@ -27,3 +28,11 @@ CASES = [
 def test_matches_sql(spark, request, folder, query, sql):
     tables = request.getfixturevalue(folder)
     assert_same_rows(query(spark, tables), duck(tables), sql)
+
+
+def test_run_reports_how_many_lines_each_job_wrote(spark, odd_dir):
+    sections = dict(duck(odd_dir).execute(f"SELECT section, sum(copies) FROM ({R.RELATIONAL_SECTIONS_SQL}) s GROUP BY section").fetchall())
+    report = {row["job"]: row["data_lines"] for row in R.relational_algebra_run(spark, odd_dir).collect()}
+    total = lambda names: sum(sections.get(name, 0) for name in names)
+    assert report == {"selection": total(R.SELECTION_TITLES), "projection": total(["name"]),
+                      "set_operations": total(R.SET_SECTIONS), "connection": total(["connection"])}
