@@ -3,9 +3,9 @@
 Pages of a host are ordered by URL path, and each is aligned with the pages
 next to it by the longest common subsequence of their text lines. Lines that
 two different pages share belong to the site, not to the page, and are deleted.
-A check against the markup follows: text inside an article element is the
-page's own even where a copy of it stands next to it, and menus, adverts and
-forms are not, even where no other page has them.
+The markup helps where lines cannot tell: an article that holds most of a page
+stays even where a copy of it stands next to it, and menus, adverts and forms
+go, even where no other page has them.
 
 Only hashes of lines are sorted and compared; whole pages stay where they are read.
 """
@@ -26,7 +26,7 @@ from dunlin.llm.common import row_keys
 from dunlin.operators.numbering import free_names, number_rows, staged
 from dunlin.sources.tables import table_path
 
-LONGS = T.ArrayType(T.LongType())
+LONGS, FLAGS = T.ArrayType(T.LongType()), T.ArrayType(T.BooleanType())
 COPY_SHARE = 0.8  # of a page's characters; a neighbour that shares as much is a copy and tells nothing
 
 FURNITURE, UNKNOWN, MAIN, ARTICLE = range(4)  # what the markup says of a line
@@ -156,30 +156,44 @@ def common_lines(a: list[int], b: list[int]) -> list[tuple[int, int]]:
     return sorted(ends + found)
 
 
+def own_lines(lines: list[Line]) -> list[bool]:
+    """Which lines are in the article, or else the main part, if that holds most of the text; else none."""
+    for least in (ARTICLE, MAIN):
+        if 2 * sum(len(line.text) for line in lines if line.mark >= least) > sum(len(line.text) for line in lines):
+            return [line.mark >= least for line in lines]
+    return [False] * len(lines)
+
+
 def main_text(lines: list[Line], shared: set[int]) -> str:
-    """The lines of the article, or else of the main part, or else those not shared with other pages."""
-    best = max((line.mark for line in lines), default=UNKNOWN)
-    return "\n".join(line.text for i, line in enumerate(lines)
-                     if line.mark == best and (best > UNKNOWN or i not in shared))
+    """The lines that do not belong to the site."""
+    return "\n".join(line.text for i, line in enumerate(lines) if i not in shared)
 
 
-@pandas_udf(T.StructType([T.StructField("hashes", LONGS), T.StructField("chars", LONGS)]))
+@pandas_udf(T.StructType([T.StructField("hashes", LONGS), T.StructField("chars", LONGS), T.StructField("own", FLAGS)]))
 def hashed_lines(pages: pd.Series) -> pd.DataFrame:
-    found = [[line.text for line in read_lines(html)] for html in pages]
+    found = [read_lines(html) for html in pages]
     return pd.DataFrame({
-        "hashes": [[int.from_bytes(xxhash.xxh64_digest(text), "big", signed=True) for text in texts] for texts in found],
-        "chars": [[len(text) for text in texts] for texts in found]})
+        "hashes": [[int.from_bytes(xxhash.xxh64_digest(line.text), "big", signed=True) for line in lines] for lines in found],
+        "chars": [[len(line.text) for line in lines] for lines in found],
+        "own": [own_lines(lines) for lines in found]})
+
+
+def is_copied(page, places: set[int]) -> bool:
+    """Whether the places hold nearly all of a page, or of its own lines."""
+    whole, own = range(len(page["chars"])), [i for i, own in enumerate(page["own"]) if own]
+    size = lambda part: sum(page["chars"][i] for i in part)
+    return any(part and size(places.intersection(part)) >= COPY_SHARE * size(part) for part in (whole, own))
 
 
 @pandas_udf(T.ArrayType(LONGS))
 def shared_lines(pairs: pd.Series) -> pd.Series:
-    """Per pair of pages, the places in each of the lines that both have; none where either is a copy."""
+    """Per pair of pages, the places in each of the lines that both have; of copies, only those outside an article."""
     def compare(pair) -> list[list[int]]:
         pages = [[int(x) for x in page["hashes"]] for page in pair]
-        both = list(zip(*common_lines(*pages))) or [(), ()]
-        copied = any(sum(page["chars"][i] for i in places) >= COPY_SHARE * sum(page["chars"])
-                     for page, places in zip(pair, both))
-        return [[], []] if copied else [list(places) for places in both]
+        both = [set(places) for places in zip(*common_lines(*pages))] or [set(), set()]
+        if any(map(is_copied, pair, both)):
+            both = [{i for i in places if any(page["own"]) and not page["own"][i]} for page, places in zip(pair, both)]
+        return [sorted(places) for places in both]
 
     return pd.Series([compare(pair) for pair in pairs])
 
@@ -202,7 +216,7 @@ def site_lines(df: DataFrame, key: str, url: str, html: str) -> DataFrame:
                       by_text.alias("text_hash"), hashed_lines(html).alias("lines"))
     pages = staged(pages, "hashed-lines")  # or the sort would read all pages twice, to find its ranges
     placed = number_rows(pages, ["host"], ["path", "key_hash", "text_hash"], "place", "page-lines")
-    page = F.struct("place", "key_hash", "text_hash", "lines.hashes", "lines.chars")
+    page = F.struct("place", "key_hash", "text_hash", "lines.hashes", "lines.chars", "lines.own")
     pairs = (placed.select("host", F.explode(F.array(F.col("place") - 1, F.col("place"))).alias("pair"), page.alias("page"))
              .groupBy("host", "pair").agg(F.array_sort(F.collect_list("page")).alias("pages"))  # two at most
              .where(F.size("pages") == 2))

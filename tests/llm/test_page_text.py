@@ -53,6 +53,15 @@ def test_an_article_keeps_lines_that_its_copy_has(spark):
     assert found == {1: "Title & more\nOne two three\nFour five", 2: "Title & more\nOne two three\nFour five"}
 
 
+def test_text_beside_a_teaser_stays_and_site_lines_inside_articles_go(spark):
+    story = lambda i: f"Story {i} tells at length of things that happened in town number {i}."
+    teaser = lambda i: f"<div><p>{story(i)}</p></div><article>Read on: {i}</article>"
+    article = lambda i: f"<article><p>{story(i)}</p><p>Share this story</p></article>"
+    pages = [(i, f"http://h.example/{i}", teaser(i), None, None) for i in range(3)]
+    pages += [(i, f"http://other.example/{i}", article(i), None, None) for i in range(3, 6)]
+    assert texts(spark, pages) == {i: f"{story(i)}\nRead on: {i}" if i < 3 else story(i) for i in range(6)}
+
+
 def test_broken_markup_is_read_to_its_end():
     assert [line.text for line in read_lines("</div><p>a<p>b</span></p></p>c &am")] == ["a", "b", "c &am"]
     assert len(read_lines("<p>x" * 20_000)) == 20_000
