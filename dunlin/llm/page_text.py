@@ -45,6 +45,9 @@ SIDE_WORDS = set("""ad ads advert advertisement adverts banner breadcrumb breadc
     cookies disqus footer menu modal nav navbar navigation newsletter notice popup promo related share sidebar
     sponsored subscribe widget""".split())
 REMARK_WORDS = set("ad ads advert comment comments sponsored".split())  # those that also rule out an article element
+# Words that may stand beside them in a name; any other, as in has-sidebar, makes it the name of something else.
+PLAIN_WORDS = set("""area block bottom box container item items link links list main page primary secondary section site
+    slot top unit wrap wrapper""".split())
 
 
 class Line(NamedTuple):
@@ -52,6 +55,19 @@ class Line(NamedTuple):
     mark: int
 
 
+def side_words(names: str) -> set[str]:
+    """Words for furniture among class names that say nothing else: site-footer has one, no-sidebar none.
+
+    Of a name like ``block__element--state`` only the element counts.
+    """
+    found = set()
+    for name in names.split():
+        words = set(name.split("--")[0].split("__")[-1].replace("_", "-").split("-"))
+        if words <= SIDE_WORDS | PLAIN_WORDS:
+            found |= words & SIDE_WORDS
+    return found
+
+
 class LineReader(HTMLParser):
     """Collects the text lines of a page outside its furniture, each with what the markup says of it."""
 
@@ -77,14 +93,14 @@ class LineReader(HTMLParser):
             return FURNITURE
         given = {name: (value or "").lower() for name, value in attributes}
         names = " ".join(given.get(name, "") for name in ("class", "id", "role"))
-        words = set(names.replace("-", " ").replace("_", " ").split())
+        words = side_words(names)
         if "hidden" in given or "display:none" in given.get("style", "").replace(" ", ""):
             return FURNITURE
         if tag == "article" or given.get("itemprop") == "articlebody":
             return FURNITURE if words & REMARK_WORDS else ARTICLE
         if tag == "main" or given.get("role") == "main":
             return max(outer, MAIN)
-        return FURNITURE if words & SIDE_WORDS and tag not in ("html", "body") else outer
+        return FURNITURE if words and tag not in ("html", "body") else outer
 
     def handle_starttag(self, tag: str, attributes: list[tuple[str, str | None]]) -> None:
         if tag in BLOCKS:

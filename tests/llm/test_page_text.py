@@ -66,3 +66,11 @@ def test_broken_markup_is_read_to_its_end():
     assert [line.text for line in read_lines("</div><p>a<p>b</span></p></p>c &am")] == ["a", "b", "c &am"]
     assert len(read_lines("<p>x" * 20_000)) == 20_000
     assert read_lines("<div>" * 5_000 + "deep")[0].text == "deep"
+
+
+def test_only_names_of_furniture_itself_mark_it():
+    page = '<div class="{}">Side<article>Story</article></div><p>End</p>'
+    for name in ("has-sidebar", "no-sidebar", "wide menu-open", "layout--sidebar", "banner__text"):
+        assert [line.text for line in read_lines(page.format(name))] == ["Side", "Story", "End"]
+    for name in ("sidebar", "wide site-footer", "ad_slot", "page__menu", "widget-area"):
+        assert [line.text for line in read_lines(page.format(name))] == ["End"]
