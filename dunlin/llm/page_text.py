@@ -1,7 +1,8 @@
 """Main text of web pages, found by comparing each page with its nearest neighbours on the site.
 
-Pages of a host are ordered by URL path, and each is aligned with the pages
-next to it by the longest common subsequence of their text lines. Lines that
+Pages of a host with equal lines count as one. They are ordered by URL path, and
+each is aligned with the nearest different pages before and after it by the
+longest common subsequence of their text lines. Lines that
 two different pages share belong to the site, not to the page, and are deleted.
 The markup helps where lines cannot tell: an article that holds most of a page
 stays even where a copy of it stands next to it, and menus, adverts and forms
@@ -12,6 +13,7 @@ Only hashes of lines are sorted and compared; whole pages stay where they are re
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from html.parser import HTMLParser
 from typing import NamedTuple
 
@@ -27,7 +29,9 @@ from dunlin.operators.numbering import free_names, number_rows, staged
 from dunlin.sources.tables import table_path
 
 LONGS, FLAGS = T.ArrayType(T.LongType()), T.ArrayType(T.BooleanType())
-COPY_SHARE = 0.8  # of a page's characters; a neighbour that shares as much is a copy and tells nothing
+COPY_SHARE = 0.8  # of a page's characters; a neighbour that shares as much looks like a copy, and the next one is asked
+REACH = 4  # pages on either side that are asked
+BLOCK = 32  # pages of a host that are compared in one go
 
 FURNITURE, UNKNOWN, MAIN, ARTICLE = range(4)  # what the markup says of a line
 
@@ -201,17 +205,47 @@ def is_copied(page, places: set[int]) -> bool:
     return any(part and size(places.intersection(part)) >= COPY_SHARE * size(part) for part in (whole, own))
 
 
+def site_places(pages: list, at: int, shared: Callable[[int, int], set[int]]) -> set[int]:
+    """Places of the lines of page ``at`` that belong to the site.
+
+    These are the lines shared with the nearest different page on either side.
+    Where all pages in reach look like copies, the lines that all of them share
+    count, without those of a copied article; a single such page tells nothing
+    about a page without an article.
+    """
+    found, alike = [], []
+    for step in (-1, 1):
+        for other in range(at + step, at + step * (REACH + 1), step):
+            if not 0 <= other < len(pages):
+                break
+            places = shared(at, other)
+            if not (is_copied(pages[at], places) or is_copied(pages[other], shared(other, at))):
+                found.append(places)
+                break
+            alike.append(places)
+    if found:
+        return set().union(*found)
+    own = {i for i, own in enumerate(pages[at]["own"]) if own}
+    if own and not alike and pages[at]["copies"] > 1:
+        alike.append(set(range(len(pages[at]["own"]))))
+    return set.intersection(*alike) - own if len(alike) >= (1 if own else 2) else set()
+
+
 @pandas_udf(T.ArrayType(LONGS))
-def shared_lines(pairs: pd.Series) -> pd.Series:
-    """Per pair of pages, the places in each of the lines that both have; of copies, only those outside an article."""
-    def compare(pair) -> list[list[int]]:
-        pages = [[int(x) for x in page["hashes"]] for page in pair]
-        both = [set(places) for places in zip(*common_lines(*pages))] or [set(), set()]
-        if any(map(is_copied, pair, both)):
-            both = [{i for i in places if any(page["own"]) and not page["own"][i]} for page, places in zip(pair, both)]
-        return [sorted(places) for places in both]
+def shared_lines(blocks: pd.Series) -> pd.Series:
+    """Per page of a block, the places of its lines that belong to the site."""
+    def compare(pages) -> list[list[int]]:
+        hashes, known = [[int(x) for x in page["hashes"]] for page in pages], {}
+
+        def shared(a: int, b: int) -> set[int]:
+            if (a, b) not in known:
+                pairs = common_lines(hashes[a], hashes[b])
+                known[a, b], known[b, a] = {i for i, _ in pairs}, {j for _, j in pairs}
+            return known[a, b]
+
+        return [sorted(site_places(pages, at, shared)) for at in range(len(pages))]
 
-    return pd.Series([compare(pair) for pair in pairs])
+    return pd.Series([compare(pages) for pages in blocks])
 
 
 @pandas_udf(T.StringType())
@@ -221,23 +255,30 @@ def extracted_text(pages: pd.Series, shared: pd.Series) -> pd.Series:
 
 
 def site_lines(df: DataFrame, key: str, url: str, html: str) -> DataFrame:
-    """Lines that pages share with a neighbour: ``key_hash``, ``text_hash`` of the page, and ``shared`` places.
+    """Lines that belong to the site: ``key_hash``, ``text_hash`` of the page, and ``shared`` places.
 
-    Pages without such lines have no row. Pages that repeat are copies of each
-    other and are compared with the pages before and after all of them.
+    Pages without such lines have no row. Pages of a host with equal lines are
+    compared once, at the first path that has them, and all get the result.
     """
     by_key, by_text = row_keys(key, html)
     part = lambda group: F.coalesce(F.regexp_extract(url, r"^[^:/?#]+://([^/?#]*)([^?#]*)", group), F.lit(""))
     pages = df.select(F.lower(part(1)).alias("host"), part(2).alias("path"), by_key.alias("key_hash"),
                       by_text.alias("text_hash"), hashed_lines(html).alias("lines"))
-    pages = staged(pages, "hashed-lines")  # or the sort would read all pages twice, to find its ranges
-    placed = number_rows(pages, ["host"], ["path", "key_hash", "text_hash"], "place", "page-lines")
-    page = F.struct("place", "key_hash", "text_hash", "lines.hashes", "lines.chars", "lines.own")
-    pairs = (placed.select("host", F.explode(F.array(F.col("place") - 1, F.col("place"))).alias("pair"), page.alias("page"))
-             .groupBy("host", "pair").agg(F.array_sort(F.collect_list("page")).alias("pages"))  # two at most
-             .where(F.size("pages") == 2))
-    found = pairs.select(F.explode(F.arrays_zip("pages", shared_lines("pages").alias("places"))).alias("found"))
-    return (found.select("found.pages.key_hash", "found.pages.text_hash", F.explode("found.places").alias("line"))
+    pages = staged(pages, "hashed-lines").where(F.size("lines.hashes") > 0)
+    pages = pages.withColumn("group", F.xxhash64("lines.hashes", "lines.own"))
+    groups = pages.groupBy("host", "group").agg(F.min("path").alias("path"), F.count("*").alias("copies"), F.first("lines").alias("lines"))
+    groups = staged(groups, "line-groups")  # or the sort would group all pages twice, to find its ranges
+    placed = number_rows(groups, ["host"], ["path", "group"], "place", "page-lines")
+    block = lambda place: F.floor(place / BLOCK)
+    page = F.struct("place", "group", "copies", "lines.hashes", "lines.chars", "lines.own")
+    around = F.sequence(block(F.greatest(F.col("place") - REACH, F.lit(0))), block(F.col("place") + REACH))
+    blocks = (placed.select("host", F.explode(around).alias("block"), page.alias("page"))
+              .groupBy("host", "block").agg(F.array_sort(F.collect_list("page")).alias("pages")))
+    found = blocks.select("host", "block", F.explode(F.arrays_zip("pages", shared_lines("pages").alias("places"))).alias("found"))
+    found = found.where((block(F.col("found.pages.place")) == F.col("block")) & (F.size("found.places") > 0)).select(
+        "host", "found.pages.group", "found.places")
+    return (pages.select("host", "group", "key_hash", "text_hash").join(found, ["host", "group"])
+            .select("key_hash", "text_hash", F.explode("places").alias("line"))
             .groupBy("key_hash", "text_hash").agg(F.collect_set("line").alias("shared")))
 
 

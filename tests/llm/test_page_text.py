@@ -62,6 +62,19 @@ def test_text_beside_a_teaser_stays_and_site_lines_inside_articles_go(spark):
     assert texts(spark, pages) == {i: f"{story(i)}\nRead on: {i}" if i < 3 else story(i) for i in range(6)}
 
 
+def test_copies_and_short_pages_lose_site_lines(spark):
+    page = lambda body: f"<div>Top of this site with a long name</div>{body}<p>All rights reserved by its many owners</p>"
+    long = lambda i: f"<p>Story {i} is long enough that site lines are a small part of page {i}, as its words go on and on.</p>"
+    pages = [(i, f"http://h.example/{i}", page(long(min(i, 4))), None, None) for i in range(3, 9)]
+    pages += [(i, f"http://short.example/{i}", page(f"<p>No. {i}</p>"), None, None) for i in range(10, 16)]
+    near = lambda i: page(long(1) + f"<p>Read {i} times</p>")
+    pages += [(i, f"http://near.example/{i}", near(i), None, None) for i in (20, 21)] + [(22, "http://near.example/22", page(long(2)), None, None)]
+    strip = lambda html: html[3:-4]
+    assert texts(spark, pages) == {
+        **{i: strip(long(min(i, 4))) for i in range(3, 9)}, **{i: f"No. {i}" for i in range(10, 16)},
+        **{i: strip(long(1)) + f"\nRead {i} times" for i in (20, 21)}, 22: strip(long(2))}
+
+
 def test_broken_markup_is_read_to_its_end():
     assert [line.text for line in read_lines("</div><p>a<p>b</span></p></p>c &am")] == ["a", "b", "c &am"]
     assert len(read_lines("<p>x" * 20_000)) == 20_000
