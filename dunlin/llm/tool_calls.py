@@ -1,7 +1,7 @@
 """Tool calls of conversations linked to their results, checked, ordered and written as canonical JSON.
 
-Calls and results meet in a hash join on conversation and identifier. A call
-may name an earlier call whose result it uses. How deep each call lies in such
+Calls and results meet by conversation and identifier. Where an identifier is
+used again, a result belongs to the latest turn that called it. A call may name an earlier call whose result it uses. How deep each call lies in such
 a chain is found by pointer doubling, in a number of joins that grows with the
 logarithm of the longest chain, so even one conversation that holds a large
 part of all calls is ordered by many tasks.
@@ -13,7 +13,7 @@ import json
 from collections.abc import Mapping
 
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
 
@@ -86,23 +86,53 @@ def write_call(call_id: str | None, tool: str | None, arguments: str | None, res
     return "{" + ",".join(f'"{name}":{part}' for name, part in parts.items()) + "}", fault
 
 
+def pair_up(calls: DataFrame, results: DataFrame) -> DataFrame:
+    """One row per call with its result, and per result left over; rows that are wholly equal count once.
+
+    ``since`` is the turn of the calls that a result belongs to: the latest up
+    to its own, or else the first. There the nth call, ``nth``, gets the nth result.
+    """
+    call, result = ["turn", "tool", "arguments", "after"], ["turn", "content"]
+    both = (calls.select(*ID, *call).distinct().withColumn("called", F.lit(True))
+            .unionByName(results.select(*ID, *result).distinct().withColumn("called", F.lit(False)), allowMissingColumns=True))
+    turn, here = F.when(F.col("called"), F.struct("turn")), Window.partitionBy(*ID)
+    so_far = here.orderBy("turn", ~F.col("called")).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    both = both.withColumn("since", F.coalesce(F.last(turn, ignorenulls=True).over(so_far), F.min(turn).over(here)))
+    nth = Window.partitionBy(*ID, "since", "called").orderBy(*call, "content")
+    return (both.withColumn("nth", F.row_number().over(nth)).groupBy(*ID, "since", "nth")
+            .agg(F.first(F.when(F.col("called"), F.struct(*call)), ignorenulls=True).alias("call"),
+                 F.first(F.when(~F.col("called"), F.struct(*result)), ignorenulls=True).alias("result"))
+            .select(*ID, "since", "nth", F.when(F.col("call").isNotNull(), F.col("call.turn")).otherwise(F.col("result.turn")).alias("turn"),
+                    "call.tool", "call.arguments", "call.after", "result.content",
+                    F.col("call").isNotNull().alias("called"), F.col("result").isNotNull().alias("answered")))
+
+
 def call_order(calls: DataFrame) -> DataFrame:
-    """Per call: ``depth`` in its chain, and ``ready``, the latest turn of the call and all it waits for.
+    """Per call, named by ``node``: ``depth`` in its chain, and ``ready``, the latest turn of the call and all it waits for.
 
     Ordering by ``ready``, then ``depth``, puts every call after those it
     uses. Both are null for calls that wait for each other in a circle. A call
-    that names an unknown one waits for nothing.
+    that names an unknown one waits for nothing; of several with that name it
+    waits for the latest up to its own turn, or else the first.
     """
-    known = calls.select(F.struct(*ID).alias("known"))
-    named = F.when(F.col("after").isNotNull(), F.struct("conversation", F.col("after").alias("call_id")))
-    state = (calls.select(F.struct(*ID).alias("node"), named.alias("up"), F.col("turn").alias("ready"))
-             .join(known, same(F.col("up"), F.col("known")), "left")
-             .select("node", F.col("known").alias("up"), F.col("known").isNotNull().cast("long").alias("depth"), "ready"))
+    none = F.lit(None).cast("long")
+    place = lambda name, rank, node, user: calls.select("conversation", F.col(name).alias("name"), "turn", rank.alias("rank"), "nth",
+                                                        node.alias("node"), user.alias("user"))
+    again = same(F.col("after"), F.col("call_id"))  # a call that names its own identifier means an earlier one
+    uses = place("call_id", F.lit(1), F.col("node"), none).unionByName(
+        place("after", F.when(again, 0).otherwise(2), none, F.col("node")).where("name is not null"))
+    here = Window.partitionBy("conversation", "name")
+    in_turn = here.orderBy("turn", "rank", "nth")
+    used = F.coalesce(F.last("node", ignorenulls=True).over(in_turn.rowsBetween(Window.unboundedPreceding, Window.currentRow)),
+                      F.first("node", ignorenulls=True).over(in_turn.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)))
+    ups = uses.withColumn("up", used).where("user is not null").select("user", "up")
+    state = calls.select("node", F.col("turn").alias("ready")).join(ups, F.col("node") == F.col("user"), "left").select(
+        "node", "up", F.col("up").isNotNull().cast("long").alias("depth"), "ready")
     state, span = staged(state, "call-order"), 1
     total = state.count()
     while span <= total and not state.where("up is not null").isEmpty():
         above = state.select(F.col("node").alias("at"), F.col("up").alias("next"), F.col("depth").alias("more"), F.col("ready").alias("then"))
-        waiting = state.where("up is not null").join(above, same(F.col("up"), F.col("at"))).select(
+        waiting = state.where("up is not null").join(above, F.col("up") == F.col("at")).select(
             "node", F.col("next").alias("up"), (F.col("depth") + F.col("more")).alias("depth"), F.greatest("ready", "then").alias("ready"))
         state = staged(state.where("up is null").unionByName(waiting), "call-order")
         span *= 2
@@ -120,21 +150,14 @@ def link_calls(calls: DataFrame, results: DataFrame, schemas: Mapping[str, Mappi
 
     Returns conversation, position (from 0 in its conversation), call_id,
     tool, status and json. The status is ``ok``, ``unanswered``, ``no call``,
-    ``circular``, or what is wrong with the arguments. Of calls or results
-    that repeat an identifier the first by turn counts; a null identifier is
-    an identifier like others.
+    ``circular``, ``repeated identifier`` for a further result of calls that
+    have theirs, or what is wrong with the arguments. Identifiers may be used
+    again (see ``pair_up``); a null identifier is an identifier like others.
     """
-    first = lambda df, *rest: df.groupBy(*ID).agg(F.min(F.struct("turn", *rest)).alias("first")).select(*ID, "first.*")
-    calls = staged(first(calls, "tool", "arguments", "after"), "tool-calls")
-    given = first(results, "content").toDF("in", "of", "told", "content")
-    rows = calls.withColumn("called", F.lit(True)).join(
-        given.withColumn("answered", F.lit(True)), same(F.col("conversation"), F.col("in")) & same(F.col("call_id"), F.col("of")), "full")
-    pick = lambda ours, theirs: F.when(F.col("called"), F.col(ours)).otherwise(F.col(theirs))
-    rows = rows.select(pick("conversation", "in").alias("conversation"), pick("call_id", "of").alias("call_id"),
-                       pick("turn", "told").alias("turn"), "tool", "arguments", "content", "called", "answered")
-    rows = rows.join(call_order(calls), same(F.struct(*ID), F.col("node")), "left")
-    circular = F.col("called") & F.col("depth").isNull()
-    rows = rows.withColumn("late", F.coalesce(circular, F.lit(False))).withColumn("ready", F.coalesce("ready", "turn"))
+    rows = staged(pair_up(calls, results).withColumn("node", F.monotonically_increasing_id()), "tool-calls")
+    order = call_order(rows.where("called")).withColumnRenamed("node", "ordered")
+    rows = rows.join(order, F.col("node") == F.col("ordered"), "left")
+    rows = rows.withColumn("late", F.col("called") & F.col("depth").isNull()).withColumn("ready", F.coalesce("ready", "turn"))
 
     @pandas_udf("json string, fault string")
     def written(ids: pd.Series, tools: pd.Series, arguments: pd.Series, contents: pd.Series) -> pd.DataFrame:
@@ -142,11 +165,12 @@ def link_calls(calls: DataFrame, results: DataFrame, schemas: Mapping[str, Mappi
         return pd.DataFrame([write_call(*row, schemas) for row in zip(*map(some, (ids, tools, arguments, contents)))],
                             columns=["json", "fault"], dtype="object")
 
-    status = (F.when(F.col("called").isNull(), "no call").when(F.col("late"), "circular")
+    status = (F.when(~F.col("called"), F.when(F.col("since").isNull(), "no call").otherwise("repeated identifier"))
+              .when(F.col("late"), "circular")
               .when(F.col("written.fault").isNotNull(), F.col("written.fault"))
-              .when(F.col("answered").isNull(), "unanswered").otherwise("ok"))
+              .when(~F.col("answered"), "unanswered").otherwise("ok"))
     rows = rows.withColumn("written", written(F.col("call_id").cast("string"), "tool", "arguments", "content")).select(
-        *ID, "turn", "late", "ready", "depth", "tool", status.alias("status"), "written.json")
+        *ID, "turn", "nth", "late", "ready", "depth", "tool", status.alias("status"), "written.json")
     rows = staged(rows, "written-calls")  # or the sort would write all calls twice, to find its ranges
-    return number_rows(rows, ["conversation"], ["late", "ready", "depth", "turn", "call_id"], "position", "ordered-calls").select(
+    return number_rows(rows, ["conversation"], ["late", "ready", "depth", "turn", "call_id", "nth"], "position", "ordered-calls").select(
         "conversation", "position", "call_id", "tool", "status", "json")

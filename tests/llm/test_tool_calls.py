@@ -51,13 +51,30 @@ def test_every_call_and_result_gets_a_status(spark):
              call("f", 6, arguments=None), call("g", 7, tool=None), call("a", None, conversation=None)]
     results = [(1, "a", 1, "first"), (1, "a", 2, "second"), (1, "e", 5, None), (1, None, 6, "r"), (2, "z", 1, "r"), (None, "a", None, "r")]
     rows = link_calls(spark.createDataFrame(calls, CALLS), spark.createDataFrame(results, RESULTS), SCHEMAS).collect()
-    found = defaultdict(dict)
-    for row in rows:
-        found[row["conversation"]][row["call_id"]] = row["status"]
+    found, further = defaultdict(dict), []
+    for row in sorted(rows, key=lambda row: row["position"]):
+        if row["call_id"] in found[row["conversation"]]:
+            further.append((row["call_id"], row["status"], json.loads(row["json"])["result"]))
+        else:
+            found[row["conversation"]][row["call_id"]] = row["status"]
+    assert further == [("a", "repeated identifier", "second")]
     assert found == {1: {"a": "ok", "b": "unanswered", "c": "circular", "d": "circular", "e": "ok", None: "ok", "f": "arguments lacks a",
                          "g": "unknown tool"}, 2: {"z": "no call"}, None: {"a": "ok"}}
     assert json.loads(next(r["json"] for r in rows if r["conversation"] == 1 and r["call_id"] == "a"))["result"] == "first"
 
 
+def test_identifiers_may_start_again_each_turn(spark):
+    calls = [(1, name, turn, "add", f'{{"a": {turn}}}', after, None) for turn in (0, 2, 4) for name, after in (("call_0", None), ("call_1", "call_0"))]
+    calls += [(1, "call_0", 4, "add", '{"a": 5}', None, None), (1, "call_0", 6, "add", '{"a": 6}', "call_0", None)]
+    results = [(1, name, turn, f"{name} in {turn}") for turn in (1, 5) for name in ("call_0", "call_1")] + [(1, "call_0", 5, "one more")]
+    rows = link_calls(spark.createDataFrame(calls, CALLS), spark.createDataFrame(results, RESULTS), SCHEMAS).orderBy("position").collect()
+    found = [(row["call_id"], json.loads(row["json"])["arguments"]["a"], json.loads(row["json"])["result"]) for row in rows]
+    assert sorted(found, key=str) == sorted([
+        ("call_0", 0, "call_0 in 1"), ("call_1", 0, "call_1 in 1"), ("call_0", 2, None), ("call_1", 2, None), ("call_0", 4, "call_0 in 5"),
+        ("call_0", 5, "one more"), ("call_1", 4, "call_1 in 5"), ("call_0", 6, None)], key=str)
+    assert [a for _, a, _ in found] == [0, 0, 2, 2, 4, 5, 4, 6]
+    assert {row["status"] for row in rows} == {"ok", "unanswered"}
+
+
 def test_no_calls_give_no_rows(spark):
     assert link_calls(spark.createDataFrame([], CALLS), spark.createDataFrame([], RESULTS), SCHEMAS).collect() == []
