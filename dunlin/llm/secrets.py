@@ -3,9 +3,10 @@
 Patterns propose candidates: values assigned to a password-like name, access
 keys, long hexadecimal strings, and tokens that mix letters of both cases with
 digits. A hash of each value is counted over the whole corpus by distinct
-repositories and owners. A value that many owners hold is an example copied
-from documentation; a varied value held by one owner is taken for a live
-credential. Everything runs in the JVM, and only hashes are shuffled.
+repositories and owners, and by distinct texts, so that a few copies of one
+document do not make its secrets look shared. A value that many owners hold, or
+many texts of several owners, is an example copied from documentation; any
+other varied value is taken for a live credential. Everything runs in the JVM, and only hashes are shuffled.
 """
 
 from __future__ import annotations
@@ -65,42 +66,52 @@ def find_candidates(df: DataFrame, text: str = "text") -> DataFrame:
     return df.drop(body, "named", *PATTERNS)
 
 
-def ownership(candidates: DataFrame, repository: str, owner: str, value_hash: str = "hash") -> DataFrame:
-    """Per hash: distinct ``repositories`` and ``owners`` over the whole corpus.
+def ownership(candidates: DataFrame, repository: str, owner: str, words: str, value_hash: str = "hash") -> DataFrame:
+    """Per hash: distinct ``repositories`` and ``owners`` over the whole corpus, ``texts`` and ``authors``.
 
+    Texts with the same ``words`` count once, for one of their owners;
+    ``authors`` are the owners that then remain.
     Counts are combined before every shuffle, so a value copied into a third
     of all repositories adds one row per task. Null owners count as one owner.
     """
-    return (candidates.select(value_hash, owner, repository).distinct()
-            .groupBy(value_hash, owner).agg(F.count("*").alias("held"))
-            .groupBy(value_hash).agg(F.sum("held").alias("repositories"),
-                                     F.count("*").alias("owners")))
+    def counted(pairs: DataFrame, held: str, holders: str) -> DataFrame:
+        return (pairs.groupBy(value_hash, owner).agg(F.count("*").alias("held"))
+                .groupBy(value_hash).agg(F.sum("held").alias(held), F.count("*").alias(holders)))
+
+    texts = candidates.groupBy(value_hash, words).agg(F.min(owner).alias(owner))
+    return counted(candidates.select(value_hash, owner, repository).distinct(), "repositories", "owners").join(
+        counted(texts, "texts", "authors"), value_hash)
 
 
 def scan(df: DataFrame, repository: str = "doc_id", owner: str = "source", text: str = "text",
-         max_owners: int = 1) -> DataFrame:
+         max_owners: int = 3, max_texts: int = 3) -> DataFrame:
     """Every row's candidates, each with how widely its value is held and a verdict.
 
     Returns ``repository``, ``owner`` and ``candidates``, an array in text
-    order of kind, start, end, hash, repositories, owners and ``live``: true
-    for a varied value that at most ``max_owners`` owners hold. One row per
-    input row, also for repeated rows and null texts. Secrets themselves are
-    not returned.
+    order of kind, start, end, hash, repositories, owners, ``live`` and
+    ``copied``. A value is copied if more than ``max_owners`` owners hold it,
+    or more than ``max_texts`` different texts of two or more owners. A varied
+    value that is not copied is live. One row per input row, also for repeated
+    rows and null texts. Secrets themselves are not returned.
     """
     slim = df.select(F.col(repository).alias("repository"), F.col(owner).alias("owner"),
                      F.col(text).alias("text"))
+    words = F.xxhash64(F.trim(F.regexp_replace(F.lower("text"), r"[^\p{L}\p{N}]+", " ")))
     found = find_candidates(slim).select(
         F.monotonically_increasing_id().alias("row"), "repository", "owner",
+        F.when(F.size("candidates") > 0, words).alias("words"),
         F.transform("candidates", lambda s: F.struct(
             s["kind"].alias("kind"), s["start"].alias("start"), s["end"].alias("end"),
             s["hash"].alias("hash"), varied(s["value"]).alias("varied"))).alias("candidates"))
     found = staged(found, "secret-candidates")
-    single = found.select("row", "repository", "owner", F.explode("candidates").alias("c"))
-    single = single.select("row", "repository", "owner", "c", F.col("c.hash").alias("hash"))
-    judged = single.join(ownership(single, "repository", "owner"), "hash").groupBy("row").agg(
+    single = found.select("row", "repository", "owner", "words", F.explode("candidates").alias("c"))
+    single = single.select("row", "repository", "owner", "words", "c", F.col("c.hash").alias("hash"))
+    copied = (F.col("owners") > max_owners) | (F.col("authors") > 1) & (F.col("texts") > max_texts)
+    held = ownership(single, "repository", "owner", "words").withColumn("copied", copied)
+    judged = single.join(held, "hash").groupBy("row").agg(
         F.array_sort(F.collect_list(F.struct(
             "c.start", "c.end", "c.kind", "hash", "repositories", "owners",
-            (F.col("c.varied") & (F.col("owners") <= max_owners)).alias("live")))).alias("judged"))
+            (F.col("c.varied") & ~F.col("copied")).alias("live"), "copied"))).alias("judged"))
     none = F.array().cast(judged.schema["judged"].dataType)
     return found.join(judged, "row", "left").select(
         F.col("repository").alias(repository), F.col("owner").alias(owner),
@@ -111,8 +122,8 @@ def secret_spans(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Secrets in every document; its source counts as the owner, the document as the repository.
 
     The named kinds are always reported. ``mixed`` tokens are added where the
-    corpus shows them to belong to one owner. ``n_live`` and ``n_copied`` tell
-    how many of all spans are live-looking and how many are held by several owners.
+    corpus does not show them to be copied. ``n_live`` and ``n_copied`` tell
+    how many of all spans are live-looking and how many are copied examples.
     """
     docs = spark.read.parquet(table_path(tables_dir, "documents"))
     rank = F.create_map(*[F.lit(x) for i, kind in enumerate(PATTERNS) for x in (kind, i)])
@@ -120,10 +131,10 @@ def secret_spans(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.filter("candidates", lambda s: s["kind"].isin(NAMED) | s["live"]),
         lambda s: F.struct(s["start"].alias("start"), rank[s["kind"]].alias("rank"),
                            s["end"].alias("end"), s["kind"].alias("kind"), s["live"].alias("live"),
-                           s["owners"].alias("owners")))))
+                           s["copied"].alias("copied")))))
     named = F.filter("all", lambda s: s["kind"].isin(NAMED))
     count = lambda kept: F.size(F.filter("all", kept)).cast("long")
     return found.select(
         "doc_id", *[count_of("all", kind).alias(f"n_{kind}") for kind in NAMED],
         F.sha2(listed(named), 256).alias("base_sha256"), listed(F.col("all")).alias("spans"),
-        count(lambda s: s["live"]).alias("n_live"), count(lambda s: s["owners"] > 1).alias("n_copied"))
+        count(lambda s: s["live"]).alias("n_live"), count(lambda s: s["copied"]).alias("n_copied"))
