@@ -38,6 +38,26 @@ def octets(value: Column) -> Column:
     return F.forall(F.split(value, r"\."), lambda part: part.rlike("^0*(?:[0-9]{1,2}|1[0-9]{2}|2[0-4][0-9]|25[0-5])$"))
 
 
+# Length of an account number by country.
+IBAN_LENGTHS = {
+    15: "NO", 16: "BE", 18: "DK FI FK FO GL NL SD", 19: "MK SI", 20: "AT BA EE KZ LT LU MN XK", 21: "CH HR LI LV",
+    22: "BG BH CR DE GB GE IE ME RS VA", 23: "AE GI IL IQ OM SO TL", 24: "AD CZ ES MD PK RO SA SE SK TN VG", 25: "LY PT ST",
+    26: "IS TR", 27: "BI DJ FR GR IT MC MR SM", 28: "AL AZ BY CY DO GT HU LB PL SV", 29: "BR EG PS QA UA", 30: "JO KW MU YE",
+    31: "MT SC", 32: "LC", 33: "RU"}
+
+
+def iban_pattern() -> str:
+    """Account numbers in groups of four, as long as their country has them; those of other countries as long as they go."""
+    def form(countries: str, length: int) -> str:
+        groups, rest = divmod(length - 4, 4)
+        return rf"(?:{countries})[0-9]{{2}}(?:\x20?[A-Z0-9]{{4}}){{{groups}}}" + (rf"\x20?[A-Z0-9]{{{rest}}}" if rest else "")
+
+    known = {length: countries.replace(" ", "|") for length, countries in IBAN_LENGTHS.items()}
+    other = rf"(?!{'|'.join(known.values())})[A-Z]{{2}}[0-9]{{2}}(?:\x20?[A-Z0-9]{{4}}){{2,7}}(?:\x20?[A-Z0-9]{{1,3}})?"
+    forms = "|".join([*(form(countries, length) for length, countries in known.items()), other])
+    return rf"(?<![A-Za-z0-9])(?=[A-Z]{{2}}[0-9]{{2}})(?:{forms})(?![A-Za-z0-9])"
+
+
 @dataclass(frozen=True)
 class Kind:
     """A pattern, its validator, the score of a valid match, and words that raise it.
@@ -63,11 +83,11 @@ KINDS = {
     "ip": Kind(r"(?:\G|(?<![0-9]))[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++", octets, 0.6, "address|host|server|login"),
     "card": Kind(r"[0-9](?:[\x20-]?[0-9]){12,}+", is_card, 0.8, CARD_WORDS),
     "phone": Kind(r"\+[0-9][\x20().0-9-]+[0-9]", is_phone, 0.7, PHONE_WORDS),
-    "single_card": Kind(r"(?<![0-9])(?:[0-9]{13,19}|[0-9]{4}(?:[\x20-][0-9]{4}){3})(?![0-9])", is_card, 0.7, CARD_WORDS, "card"),
+    "single_card": Kind(r"(?<![0-9])(?:[0-9]{13,19}|[0-9]{4}(?:[\x20-][0-9]{4}){3}|[0-9]{4}[\x20-][0-9]{6}[\x20-][0-9]{5})(?![0-9])",
+                        is_card, 0.7, CARD_WORDS, "card"),
     "single_phone": Kind(r"\+[0-9]{1,3}[\x20.-]?(?:\([0-9]{1,4}\)|[0-9]{1,4})(?:[\x20.-]?[0-9]{2,4}){2}(?![0-9-])",
                          is_phone, 0.6, PHONE_WORDS, "phone"),
-    "iban": Kind(r"(?<![A-Za-z0-9])[A-Z]{2}[0-9]{2}(?:\x20?[A-Z0-9]{4}){2,7}(?:\x20?[A-Z0-9]{1,3})?(?![A-Za-z0-9])",
-                 lambda v: mod97(v) == 1, 0.9, "iban|account|bank"),
+    "iban": Kind(iban_pattern(), lambda v: mod97(v) == 1, 0.9, "iban|account|bank"),
     "ssn": Kind(r"(?<![0-9-])(?!000|666|9)[0-9]{3}-(?!00)[0-9]{2}-(?!0000)[0-9]{4}(?![0-9-])",
                 lambda v: F.lit(True), 0.4, "ssn|social|security"),
 }
