@@ -27,7 +27,6 @@ from dunlin.operators.numbering import number_rows, same, staged
 
 FAN = 3
 HEIGHT = 7  # of a block, in steps from its leaves to its root
-LEAVES = FAN ** HEIGHT
 SIZE = 32  # bytes of a digest
 PATH = "array<struct<before:string,after:string>>"
 
@@ -56,10 +55,10 @@ def address(depth: int, place: np.ndarray, levels: int) -> np.ndarray:
     return nodes_in(upper) + place // width * nodes_in(lower) + address(depth - upper, place % width, lower)
 
 
-def steps_to_root(size: int) -> int:
+def steps_to_root(size: int, height: int) -> int:
     """How often nodes are joined until one is left, or a block is full."""
     steps = 0
-    while steps < HEIGHT and FAN ** steps < size:
+    while steps < height and FAN ** steps < size:
         steps += 1
     return steps
 
@@ -92,26 +91,26 @@ def paths_in(block: np.ndarray, count: int, steps: int) -> list[list[dict[str, s
     return paths
 
 
-def build_blocks(nodes: DataFrame) -> DataFrame:
+def build_blocks(nodes: DataFrame, height: int) -> DataFrame:
     """One row per block of ``nodes`` (tree, place, size of the tree, digest): tree, block, size, digests, root."""
     def build(table: pa.Table) -> pa.Table:
         table = table.sort_by("place")
-        block = block_of(table.column("digest").to_pylist(), steps_to_root(table.column("size")[0].as_py()))
+        block = block_of(table.column("digest").to_pylist(), steps_to_root(table.column("size")[0].as_py(), height))
         return table.slice(0, 1).select(["tree", "block", "size"]).append_column(
             "digests", pa.array([block.tobytes()])).append_column("root", pa.array([block[0].tobytes()]))
 
     tree = nodes.select("tree").schema.simpleString()[7:-1]
-    return (nodes.select("tree", F.floor(F.col("place") / LEAVES).alias("block"), "place", "size", "digest")
+    return (nodes.select("tree", F.floor(F.col("place") / FAN ** height).alias("block"), "place", "size", "digest")
             .groupBy("tree", "block").applyInArrow(build, f"{tree}, block long, size long, digests binary, root binary"))
 
 
-def add_paths(nodes: DataFrame, blocks: DataFrame, above: DataFrame) -> DataFrame:
+def add_paths(nodes: DataFrame, blocks: DataFrame, above: DataFrame, height: int) -> DataFrame:
     """Add ``path`` to ``nodes``. ``above`` has the paths from the roots of the blocks: tree, place, path."""
     def find(table: pa.Table) -> pa.Table:
         stored = table.filter(pc.is_valid(table.column("digests"))).to_pylist()[0]
         rows = table.filter(pc.is_null(table.column("digests"))).sort_by("place")
         block = np.frombuffer(stored["digests"], np.uint8).reshape(-1, SIZE)
-        paths = paths_in(block, len(rows), steps_to_root(stored["size"]))
+        paths = paths_in(block, len(rows), steps_to_root(stored["size"], height))
         rows = rows.drop_columns(["digests", "block", "path"])
         return rows.append_column("path", pa.array([path + stored["path"] for path in paths], path_type))
 
@@ -119,28 +118,30 @@ def add_paths(nodes: DataFrame, blocks: DataFrame, above: DataFrame) -> DataFram
     above = above.select(F.struct(F.col("tree"), F.col("place")).alias("of"), "path")
     stored = blocks.join(above, same(F.struct("tree", F.col("block").alias("place")), F.col("of"))).select(
         "tree", "block", "size", "digests", "path")
-    rows = nodes.withColumn("block", F.floor(F.col("place") / LEAVES)).unionByName(stored, allowMissingColumns=True)
+    rows = nodes.withColumn("block", F.floor(F.col("place") / FAN ** height)).unionByName(stored, allowMissingColumns=True)
     schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in nodes.schema) + f", path {PATH}"
     return rows.groupBy("tree", "block").applyInArrow(find, schema)
 
 
-def build_layers(nodes: DataFrame) -> tuple[list[tuple[DataFrame, DataFrame]], DataFrame]:
+def build_layers(nodes: DataFrame, height: int) -> tuple[list[tuple[DataFrame, DataFrame]], DataFrame]:
     """Nodes and blocks of every layer from the leaves up, and the root of each tree."""
     layers = []
     while not layers or (nodes.agg(F.max("size")).first()[0] or 0) > 1:
-        blocks = staged(build_blocks(nodes), "merkle-blocks")
+        blocks = staged(build_blocks(nodes, height), "merkle-blocks")
         layers.append((nodes, blocks))
-        nodes = blocks.select("tree", F.col("block").alias("place"), F.ceil(F.col("size") / LEAVES).alias("size"), F.col("root").alias("digest"))
+        nodes = blocks.select("tree", F.col("block").alias("place"), F.ceil(F.col("size") / FAN ** height).alias("size"), F.col("root").alias("digest"))
     return layers, nodes
 
 
-def prove(df: DataFrame, leaf: str = "leaf", group: str = "source", key: str = "doc_id") -> DataFrame:
+def prove(df: DataFrame, leaf: str = "leaf", group: str = "source", key: str = "doc_id",
+          height: int = HEIGHT) -> DataFrame:
     """Add ``subroot``, ``root`` and ``path``, the proof, to rows whose ``leaf`` is their digest in hex.
 
     Groups are joined in their order, null first, and rows of a group in order
     of ``key``, null first, then of ``leaf``. Repeated rows are leaves of their
     own. An empty table has no root. Columns called like the new ones are
-    replaced. Pass slim rows: all columns are written and shuffled.
+    replaced. A block of the stored tree has ``height`` steps.
+    Pass slim rows: all columns are written and shuffled.
     """
     df = df.drop(*[c for c in df.columns if c.lower() in ("subroot", "root", "path")])
     names = df.columns
@@ -150,17 +151,17 @@ def prove(df: DataFrame, leaf: str = "leaf", group: str = "source", key: str = "
     rows = staged(rows, "merkle-leaves")  # or the sort would read all texts twice, to find its ranges
     placed = number_rows(rows, ["tree"], [column(key), "digest"], "place", "merkle-order")
     sizes = staged(placed.groupBy(F.col("tree").alias("of")).agg(F.count("*").alias("size")), "merkle-sizes")
-    layers, subroots = build_layers(placed.join(sizes, same(F.col("tree"), F.col("of"))).drop("of"))
+    layers, subroots = build_layers(placed.join(sizes, same(F.col("tree"), F.col("of"))).drop("of"), height)
 
     groups = number_rows(subroots.select(F.col("tree").alias("of"), "digest"), [], ["of"], "place", "merkle-groups")
     groups = groups.select("of", F.lit(0).alias("tree"), "place", F.lit(groups.count()).cast("long").alias("size"), "digest")
-    upper, top = build_layers(groups)
+    upper, top = build_layers(groups, height)
     above = top.select("tree", F.lit(0).cast("long").alias("place"), F.array().cast(PATH).alias("path"))
     for nodes, blocks in reversed(upper):
-        above = add_paths(nodes, blocks, above)
+        above = add_paths(nodes, blocks, above, height)
     above = subroot_paths = staged(above.select(F.col("of").alias("tree"), F.lit(0).cast("long").alias("place"), "path", "digest"), "merkle-subroots")
     for nodes, blocks in reversed(layers):
-        above = add_paths(nodes, blocks, above)
+        above = add_paths(nodes, blocks, above, height)
     root = top.first()
     subroots = subroot_paths.select(F.col("tree").alias("of"), F.lower(F.hex("digest")).alias("subroot"))
     return above.join(subroots, same(F.col("tree"), F.col("of"))).select(

@@ -7,7 +7,10 @@ import os
 import pytest
 
 import corpus_pipeline
-from dunlin.llm import exact_dedup, hilbert_shards, packing, personal_data, quality_rules, secrets, simhash, source_mix
+from dunlin.llm import (
+    exact_dedup, fill_middle, hilbert_shards, merkle, packing, personal_data, quality_rules, secrets, simhash, source_mix,
+    suffix_dedup,
+)
 from tests.llm.rows import documents, odd_documents
 
 PER_ROW = {
@@ -18,6 +21,9 @@ PER_ROW = {
     "near duplicates": simhash.near_duplicates,
     "shards": lambda df: hilbert_shards.assign_shards(df, ["lang", "source", "n_chars"], "doc_id"),
     "mix": source_mix.mix,
+    "manifest": lambda df: merkle.prove(df.withColumn("leaf", merkle.row_digest(df.columns))),
+    "repeated passages": suffix_dedup.remove_repeats,
+    "fill in the middle": fill_middle.fill_middle,
 }
 
 
