@@ -248,3 +248,22 @@ def pair_behaviour(pairs: DataFrame, log: DataFrame) -> DataFrame:
     joined = pairs.join(counts, ["user_id", "merchant_id"], "left").join(users, "user_id", "left").join(merchants, "merchant_id", "left")
     return joined.select(*pairs.columns, *[F.coalesce(name, F.lit(0)).alias(name) for name in (
         *actions, "active_days", "user_purchases", "merchant_buyers")])
+
+
+def purchase_paths(log: DataFrame) -> DataFrame:
+    """Per purchase, the buyer's views, cart adds and follows of the product since the purchase before it.
+
+    Repeats of an action at the same moment count once. Read backwards in time,
+    an action belongs to the purchase seen last; at one moment the actions come
+    before the purchase, which only later ones lead to.
+    """
+    key = ["user_id", "item_id"]
+    actions = (log.filter(is_valid_action()).select(*key, "action", "event_time")
+               .repartition(*key).distinct())  # one shuffle for all that follows
+    bought = is_action(ACTION_PURCHASE)
+    backwards = (Window.partitionBy(*key).orderBy(F.desc("event_time"), bought)
+                 .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    led_to = F.last(F.when(bought, F.col("event_time")), ignorenulls=True).over(backwards)
+    return (actions.withColumn("bought_at", led_to).filter("bought_at is not null").groupBy(*key, "bought_at")
+            .agg(F.min(F.when(~bought, F.col("event_time"))).alias("started_at"), count_if(is_action(ACTION_VIEW)).alias("views"),
+                 count_if(is_action(ACTION_CART)).alias("carts"), count_if(is_action(ACTION_FOLLOW)).alias("follows")))

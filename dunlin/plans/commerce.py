@@ -8,17 +8,21 @@ in SQL over a view named ``user_log``.
 
 from __future__ import annotations
 
+import datetime as dt
 import logging
 import uuid
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dunlin.operators import commerce as C
 from dunlin.operators.approx import activity_quantiles, approx_distinct_buyers, top_brand_views_estimate
+from dunlin.operators.day_ranges import sales_by_range, store_days
 from dunlin.operators.recommend import recommend_products
 from dunlin.operators.sampling import sample_by_action
 from dunlin.operators.relational import select_equal
+from dunlin.session import run_folder
 from dunlin.sources.tables import read_table
 from dunlin.sources.text_sinks import delimited, write_lines
 
@@ -460,3 +464,43 @@ s AS (SELECT u.user_id, i.item_id, buyers * coalesce(lift, 1.0) AS score
       WHERE NOT coalesce(bought, false))
 SELECT user_id, CAST(row_number() OVER (PARTITION BY user_id ORDER BY score DESC, item_id) AS INTEGER) AS rank, item_id, score
 FROM s QUALIFY rank <= 10"""
+
+
+def purchase_paths_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What each buyer did with a product before buying it, and since when."""
+    return C.purchase_paths(read_table(spark, tables_dir, "shopper_log"))
+
+
+PURCHASE_PATHS_JOB_SQL = """
+WITH a AS (SELECT DISTINCT user_id, item_id, action, event_time FROM shopper_log WHERE action IN ('0', '1', '2', '3')),
+b AS (SELECT a.user_id, a.item_id, a.action, a.event_time, min(p.event_time) AS bought_at FROM a JOIN a p
+      ON a.user_id = p.user_id AND a.item_id = p.item_id AND p.action = '2' AND p.event_time > a.event_time WHERE a.action <> '2' GROUP BY ALL)
+SELECT p.user_id, p.item_id, p.event_time AS bought_at, min(b.event_time) AS started_at, count(*) FILTER (WHERE b.action = '0') AS views,
+       count(*) FILTER (WHERE b.action = '1') AS carts, count(*) FILTER (WHERE b.action = '3') AS follows
+FROM a p LEFT JOIN b ON b.user_id = p.user_id AND b.item_id = p.item_id AND b.bought_at = p.event_time WHERE p.action = '2' GROUP BY ALL"""
+
+FIRST_DAY, LAST_DAY = dt.date(2026, 11, 1), dt.date(2026, 11, 12)  # of the log
+
+
+def sales_by_day_range_job(spark: SparkSession, tables_dir: str, ranges: Sequence[tuple[dt.date, dt.date]] | None = None,
+                           summary_dir: str | None = None) -> DataFrame:
+    """Exact buyers and the ten best-selling products of ranges of days, by default of all ranges in the log.
+
+    Stores summaries per day in ``summary_dir`` and answers from these.
+    """
+    if ranges is None:
+        days = [FIRST_DAY + dt.timedelta(days=n) for n in range((LAST_DAY - FIRST_DAY).days + 1)]
+        ranges = [(a, b) for a in days for b in days if a <= b]
+    folder = summary_dir or run_folder(spark, "day-summaries")
+    store_days(user_log(spark, tables_dir), folder)
+    return sales_by_range(spark, folder, ranges)
+
+
+SALES_BY_DAY_RANGE_JOB_SQL = """
+WITH p AS (SELECT CAST(timezone('UTC', event_time) AS DATE) AS d, item_id, user_id FROM user_log WHERE action = '2'),
+days AS (SELECT CAST(unnest(generate_series(DATE '2026-11-01', DATE '2026-11-12', INTERVAL 1 DAY)) AS DATE) AS d),
+r AS (SELECT a.d AS from_date, b.d AS to_date FROM days a JOIN days b ON a.d <= b.d),
+i AS (SELECT from_date, to_date, item_id, count(*) AS purchases FROM r JOIN p ON d BETWEEN from_date AND to_date GROUP BY ALL),
+u AS (SELECT from_date, to_date, count(DISTINCT user_id) AS buyers FROM r JOIN p ON d BETWEEN from_date AND to_date GROUP BY ALL)
+SELECT from_date, to_date, row_number() OVER (PARTITION BY from_date, to_date ORDER BY purchases DESC, item_id) AS rank, item_id, purchases, buyers
+FROM i JOIN u USING (from_date, to_date) QUALIFY rank <= 10"""

@@ -13,6 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dunlin.operators.matrix import multiply, multiply_int32, power_chain
+from dunlin.operators.numbering import staged
+from dunlin.operators.tiles import column_correlations, multiply_tiles
 from dunlin.session import run_folder
 from dunlin.sources.files import read_matrix, shape_from_name, write_matrix
 from dunlin.sources.matrices import CELL_PATTERN, ParsedCells, parse_cells
@@ -22,6 +24,7 @@ log = logging.getLogger(__name__)
 
 # Columns of M, and rows and columns of the square matrix N.
 SIZE = 256
+SMALL = 1 << 20  # cells of a matrix that every task may hold
 
 
 def parsed_m(spark: SparkSession, tables_dir: str) -> ParsedCells:
@@ -96,7 +99,8 @@ def multiply_text_files(spark: SparkSession, m_path: str, n_path: str, out_dir:
                         quarantine_dir: str | None = None, int32: bool = False) -> DataFrame:
     """The product of two coordinate text files whose base names carry their shapes, as ``M_3_4`` and ``N_4_2``.
 
-    Fails if a name has no shape or the shapes do not chain. The product is
+    Fails if a name has no shape or the shapes do not chain. Every task gets all
+    of N if its shape is small; otherwise both are multiplied by tiles. The product is
     written as text to ``out_dir``, and lines that are invalid or outside the
     named shape to ``quarantine_dir``, by default a folder beside it.
     """
@@ -108,7 +112,12 @@ def multiply_text_files(spark: SparkSession, m_path: str, n_path: str, out_dir:
     out_dir = (out_dir or run_folder(spark, "matrix_product")).rstrip("/")
     m, n = read_matrix(spark, m_path), read_matrix(spark, n_path)
     _quarantine({"M": m, "N": n}, quarantine_dir or f"{out_dir}_rejects", mode)
-    product = (multiply_int32 if int32 else multiply)(m.cells, n.cells)
+    small = shapes[n_path][0] * shapes[n_path][1] <= SMALL
+    if int32 or small:
+        product = (multiply_int32 if int32 else multiply)(m.cells, n.cells, small)
+    else:
+        product = multiply_tiles(m.cells, n.cells)
+    product = staged(product, "matrix-product")  # computed once, for the text and for the caller
     write_matrix(product, out_dir, mode)
     return product
 
@@ -172,3 +181,19 @@ SELECT matrix, CAST(sum(copies) AS BIGINT) AS lines,
        count(DISTINCT (i, j)) FILTER (WHERE ok) AS cells,
        max(i) FILTER (WHERE ok) AS max_i, max(j) FILTER (WHERE ok) AS max_j
 FROM j GROUP BY matrix""".format(pat=CELL_PATTERN.removeprefix("^").removesuffix(r"\z"), size=SIZE)
+
+
+def matrix_column_correlations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How strongly each two columns of M go together over all its rows."""
+    return column_correlations(staged(parsed_m(spark, tables_dir).cells, "matrix-cells"), SIZE)
+
+
+MATRIX_COLUMN_CORRELATIONS_SQL = f"""WITH {_PARSE_SQL},
+m AS (SELECT i, j, v FROM cells WHERE matrix = 'M'), n AS (SELECT count(DISTINCT i) AS n FROM m),
+c AS (SELECT CAST(unnest(range(1, {SIZE + 1})) AS BIGINT) AS j),
+f AS (SELECT r.i, c.j, coalesce(m.v, 0) AS v FROM (SELECT DISTINCT i FROM m) r CROSS JOIN c LEFT JOIN m ON m.i = r.i AND m.j = c.j),
+s AS (SELECT j, sum(v) AS s, sum(v * v) AS q, min(v) < max(v) AS varies FROM f GROUP BY j),
+g AS (SELECT a.j AS i, b.j, sum(a.v * b.v) AS v FROM m a JOIN m b ON a.i = b.i AND a.j < b.j GROUP BY ALL)
+SELECT a.j AS i, b.j, round(CASE WHEN x.varies AND y.varies THEN
+         (n * coalesce(g.v, 0) - x.s * y.s) / (sqrt(n * x.q - x.s * x.s) * sqrt(n * y.q - y.s * y.s)) END, 6) AS correlation
+FROM n, c a JOIN c b ON a.j < b.j LEFT JOIN s x ON x.j = a.j LEFT JOIN s y ON y.j = b.j LEFT JOIN g ON g.i = a.j AND g.j = b.j"""

@@ -21,6 +21,7 @@ from dunlin.operators.relational import (compare_tagged, keyed_sides, latest_per
                                          natural_join, one_sided_from_sides, one_sided_keys,
                                          operations_from_flags, project, select_cases)
 from dunlin.operators.numbering import staged
+from dunlin.operators.versions import apply_changes, changes, differing_ranges, range_width, store_version
 from dunlin.session import run_folder
 from dunlin.sources.files import read_relation_lines
 from dunlin.sources.relations import Parsed, parse_ra, parse_rb, raw_lines
@@ -367,3 +368,42 @@ SELECT section, line, count(*) AS copies FROM (
   SELECT section, line FROM ({RA_SELECTION_JOB_SQL}) s UNION ALL SELECT 'name', name FROM ({RA_PROJECTION_JOB_SQL}) p
   UNION ALL SELECT op, line FROM ({SET_OPERATIONS_JOB_SQL}) o UNION ALL SELECT 'connection', line FROM ({CONNECTION_JOB_SQL}) c) a
 GROUP BY section, line"""
+
+
+def file_version_changes_job(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """What was added, removed or changed from the people file Ra1 to Ra2, by id; the latest line of an id counts.
+
+    Writes under ``out_dir``: both versions, the changes, the malformed lines,
+    and the old version with the changes made. Fails if that is not the new version.
+    """
+    root = (out_dir or run_folder(spark, "file_versions")).rstrip("/")
+    parsed = parse_ra(rel_lines(spark, tables_dir), ("Ra1", "Ra2"), keep_rel=True)
+    parsed.rejects.write.parquet(f"{root}/rejects")
+    latest = staged(parsed.rows.groupBy("rel", "id").agg(F.max_by(F.struct("name", "age", "weight"), "line_id").alias("row"))
+                    .select("rel", "id", "row.*"), "people")
+    return version_changes(latest.where("rel = 'Ra1'").drop("rel"), latest.where("rel = 'Ra2'").drop("rel"), root)
+
+
+def version_changes(old: DataFrame, new: DataFrame, root: str, key: str = "id") -> DataFrame:
+    """Store two tables with one row per ``key`` under ``root`` and find, write, apply and check their changes."""
+    spark = old.sparkSession
+    width = range_width(old.select(key).union(new.select(key)), key)
+    before, after = (store_version(df, key, f"{root}/{name}", width) for name, df in (("old", old), ("new", new)))
+    changes(before, after, key).write.parquet(f"{root}/changes")
+    changed = spark.read.parquet(f"{root}/changes")
+    updated = store_version(apply_changes(before.rows.drop("part"), changed, key), key, f"{root}/updated", width)
+    if not differing_ranges(updated, after).isEmpty():
+        raise ValueError(f"the old version with its changes differs from the new one, see {root}")
+    return changed
+
+
+FILE_VERSION_CHANGES_JOB_SQL = """
+WITH f AS (SELECT rel, line_id, string_split(line, ',') AS p FROM rel_lines WHERE rel IN ('Ra1', 'Ra2') AND line <> ''),
+v AS (SELECT rel, CAST(p[1] AS BIGINT) AS id, p[2] AS name, CAST(p[3] AS INTEGER) AS age, p[4] AS weight FROM f
+      WHERE len(p) = 4 AND regexp_full_match(p[1], '[0-9]+') AND regexp_full_match(p[3], '-?[0-9]+')
+        AND TRY_CAST(p[1] AS BIGINT) IS NOT NULL AND TRY_CAST(p[3] AS INTEGER) IS NOT NULL
+      QUALIFY row_number() OVER (PARTITION BY rel, id ORDER BY line_id DESC) = 1),
+o AS (SELECT * FROM v WHERE rel = 'Ra1'), n AS (SELECT * FROM v WHERE rel = 'Ra2')
+SELECT coalesce(o.id, n.id) AS id, CASE WHEN o.id IS NULL THEN 'added' WHEN n.id IS NULL THEN 'removed' ELSE 'changed' END AS change,
+       o.name AS old_name, o.age AS old_age, o.weight AS old_weight, n.name AS new_name, n.age AS new_age, n.weight AS new_weight
+FROM o FULL JOIN n ON o.id = n.id WHERE (o.name, o.age, o.weight) IS DISTINCT FROM (n.name, n.age, n.weight) OR o.id IS NULL OR n.id IS NULL"""

@@ -59,6 +59,7 @@ CORPUS_LINES_SCHEMA = T.StructType([
 
 DECLARED_SCHEMAS = {
     "user_log": USER_LOG_SCHEMA,
+    "shopper_log": USER_LOG_SCHEMA,
     "repeat_train": REPEAT_TRAIN_SCHEMA,
     "repeat_candidates": REPEAT_CANDIDATES_SCHEMA,
     "rel_lines": REL_LINES_SCHEMA,
