@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+import tracemalloc
 from functools import lru_cache
 
 from dunlin.llm.page_text import common_lines, extract_text, read_lines
@@ -50,7 +51,7 @@ def test_an_article_keeps_lines_that_its_copy_has(spark):
             "<p><b>One<br>two\n three<p>Four <script>x='</p>'</script>five</p><footer>By me</footer>"
             '<section class="comments"><p>Nice!</p></section></article><aside>Side</aside><p>Loose</p></body>')
     found = texts(spark, [(1, "http://h.example/a", html, None, None), (2, "http://h.example/b", html, None, None)])
-    assert found == {1: "Title & more\nOne two three\nFour five", 2: "Title & more\nOne two three\nFour five"}
+    assert found == dict.fromkeys((1, 2), "Title & more\nOne two three\nFour five\nLoose")  # no different page tells whose line the last is
 
 
 def test_text_beside_a_teaser_stays_and_site_lines_inside_articles_go(spark):
@@ -67,11 +68,12 @@ def test_copies_and_short_pages_lose_site_lines(spark):
     long = lambda i: f"<p>Story {i} is long enough that site lines are a small part of page {i}, as its words go on and on.</p>"
     pages = [(i, f"http://h.example/{i}", page(long(min(i, 4))), None, None) for i in range(3, 9)]
     pages += [(i, f"http://short.example/{i}", page(f"<p>No. {i}</p>"), None, None) for i in range(10, 16)]
+    pages += [(i, f"http://short.example/{i}", page(long(i)), None, None) for i in (16, 17)]
     near = lambda i: page(long(1) + f"<p>Read {i} times</p>")
     pages += [(i, f"http://near.example/{i}", near(i), None, None) for i in (20, 21)] + [(22, "http://near.example/22", page(long(2)), None, None)]
     strip = lambda html: html[3:-4]
     assert texts(spark, pages) == {
-        **{i: strip(long(min(i, 4))) for i in range(3, 9)}, **{i: f"No. {i}" for i in range(10, 16)},
+        **{i: strip(long(min(i, 4))) for i in range(3, 9)}, **{i: f"No. {i}" for i in range(10, 16)}, **{i: strip(long(i)) for i in (16, 17)},
         **{i: strip(long(1)) + f"\nRead {i} times" for i in (20, 21)}, 22: strip(long(2))}
 
 
@@ -87,3 +89,40 @@ def test_only_names_of_furniture_itself_mark_it():
         assert [line.text for line in read_lines(page.format(name))] == ["Side", "Story", "End"]
     for name in ("sidebar", "wide site-footer", "ad_slot", "page__menu", "widget-area"):
         assert [line.text for line in read_lines(page.format(name))] == ["End"]
+
+
+def test_near_copies_in_a_row_keep_their_story(spark):
+    story = "".join(f"<p>Part {k} of a story that was sent to many papers, each of which printed it.</p>" for k in range(8))
+    shell = lambda body: f"<div>Top of site</div>{body}<p>All rights reserved</p>"
+    copy = lambda i, tag: shell(f"<{tag}>{story}<p>Read {i} times</p></{tag}>")
+    other = "<p>Quite another page with a story of its own, longer than any line that the site has.</p>"
+    pages = [(i, f"http://{tag}.example/{i:02d}", copy(i, tag), None, None) for i, tag in enumerate(["div"] * 12 + ["article"] * 12)]
+    pages += [(99, "http://div.example/99", shell(other), None, None), (98, "http://article.example/98", shell(other), None, None)]
+    found = texts(spark, pages)
+    lines = story[3:-4].split("</p><p>")
+    assert found == {i: "\n".join([*lines, f"Read {i} times"]) for i in range(24)} | dict.fromkeys((98, 99), other[3:-4])
+
+
+def test_a_paragraph_gets_one_answer_on_all_pages(spark):
+    quote = "<p>A quotation that two of the stories have.</p>"
+    article = lambda i: f"<article><p>Story {i} goes on for a while, with words of its own.</p>{quote if i in (2, 3) else ''}<p>Share this</p></article>"
+    found = texts(spark, [(i, f"http://h.example/{i}", article(i), None, None) for i in range(6)])
+    assert [i for i, text in found.items() if "quotation" in text] == [2, 3] and not any("Share" in text for text in found.values())
+
+
+def test_forms_around_a_page_and_reader_comments():
+    assert [line.text for line in read_lines("<form><label>Name</label><input><p>A long story in a page-wide form.</p></form>")] == ["A long story in a page-wide form."]
+    assert [line.text for line in read_lines("<p>A story told at length.</p><form><p>Sign up</p></form>")] == ["A story told at length."]
+    for name in ("post-comments", "user-comments"):
+        assert [line.text for line in read_lines(f'<p>Story</p><div class="{name}">Nice!</div>')] == ["Story"]
+
+
+def test_long_pages_are_compared_in_little_memory():
+    a, b = (list(range(i, 40_000, 2)) + list(range(10 ** 6, 10 ** 6 + 20_000)) for i in (0, 1))
+    draw = random.Random(1)
+    mix = lambda own: [x for x in own[20_000:] for x in ((x, draw.choice(own[:20_000])) if draw.random() < 0.5 else (x,))]
+    a, b = mix(a), mix(b)
+    tracemalloc.start()
+    assert len(common_lines(a, b)) == 20_000
+    assert tracemalloc.get_traced_memory()[1] < 60 << 20
+    tracemalloc.stop()
