@@ -10,6 +10,7 @@ part of all calls is ordered by many tasks.
 from __future__ import annotations
 
 import json
+import re
 from collections.abc import Mapping
 
 import pandas as pd
@@ -38,35 +39,91 @@ def parse(text: str):
     return json.loads(text, parse_float=plain_number, parse_constant=refuse)
 
 
+def escaped(text: str) -> str:
+    """The text with halves of surrogate pairs, which no encoding has, written as in JSON."""
+    return re.sub("[\ud800-\udfff]", lambda half: f"\\u{ord(half[0]):04x}", text)
+
+
 def canonical(value) -> str:
     """JSON with sorted keys and no white space between tokens."""
-    return json.dumps(value, sort_keys=True, separators=(",", ":"), ensure_ascii=False, allow_nan=False)
+    return escaped(json.dumps(value, sort_keys=True, separators=(",", ":"), ensure_ascii=False, allow_nan=False))
 
 
-def schema_fault(value, schema: Mapping, at: str = "arguments") -> str | None:
-    """The first place where a value breaks a JSON schema, or None.
+# Keywords of JSON schemas: those that hold one schema, a list of schemas, or schemas by name, other checks, and remarks.
+ONE, LISTS, NAMED = {"additionalProperties", "items", "not"}, {"allOf", "anyOf", "oneOf"}, {"properties"}
+CHECKS = set("""const enum exclusiveMaximum exclusiveMinimum maxItems maxLength maximum minItems minLength minimum pattern
+    required type""".split())
+REMARKS = set("$comment $id $schema default deprecated description examples format readOnly title writeOnly".split())
 
-    Knows type, enum, minimum, maximum, minLength, required, properties,
-    additionalProperties (true or false) and items.
-    """
-    kind = schema.get("type")
-    if kind and (not isinstance(value, TYPES[kind]) or isinstance(value, bool) and kind in ("integer", "number")):
-        return f"{at} is not of type {kind}"
-    if "enum" in schema and value not in schema["enum"]:
+
+def check_schema(schema: Mapping | bool, at: str = "schema") -> None:
+    """Refuse a schema with a keyword or type that ``schema_fault`` does not know."""
+    if isinstance(schema, bool):
+        return
+    if unknown := sorted(schema.keys() - ONE - LISTS - NAMED - CHECKS - REMARKS):
+        raise ValueError(f"{at} has the unknown keyword {unknown[0]}")
+    if unknown := sorted(set(kinds(schema)) - TYPES.keys()):
+        raise ValueError(f"{at} has the unknown type {unknown[0]}")
+    re.compile(schema.get("pattern", ""))
+    parts = [(name, schema[name]) for name in ONE & schema.keys()]
+    parts += [(f"{name}[{i}]", part) for name in LISTS & schema.keys() for i, part in enumerate(schema[name])]
+    parts += [(f"{name}.{key}", part) for name in NAMED & schema.keys() for key, part in schema[name].items()]
+    for name, part in parts:
+        check_schema(part, f"{at}.{name}")
+
+
+def kinds(schema: Mapping) -> list[str]:
+    """The types that a schema allows, none if it does not say."""
+    kind = schema.get("type", [])
+    return [kind] if isinstance(kind, str) else list(kind)
+
+
+def is_kind(value, kind: str) -> bool:
+    return isinstance(value, TYPES[kind]) and not (isinstance(value, bool) and kind in ("integer", "number"))
+
+
+def equal(a, b) -> bool:
+    """Equality of JSON values, in which 1 is 1.0 but not true."""
+    a, b = (canonical(parse(canonical(x))) for x in (a, b))
+    return a == b
+
+
+def schema_fault(value, schema: Mapping | bool, at: str = "arguments") -> str | None:
+    """The first place where a value breaks a JSON schema, or None. See ``check_schema`` for what schemas may hold."""
+    if isinstance(schema, bool):
+        return None if schema else f"{at} is not allowed"
+    if (allowed := kinds(schema)) and not any(is_kind(value, kind) for kind in allowed):
+        return f"{at} is not of type {' or '.join(allowed)}"
+    if "enum" in schema and not any(equal(value, x) for x in schema["enum"]) or (
+            "const" in schema and not equal(value, schema["const"])):
         return f"{at} is not one of the allowed values"
-    if kind in ("integer", "number") and not schema.get("minimum", value) <= value <= schema.get("maximum", value):
-        return f"{at} is out of range"
-    if isinstance(value, str) and len(value) < schema.get("minLength", 0):
+    if is_kind(value, "number"):
+        if not (schema.get("minimum", value) <= value <= schema.get("maximum", value)) or (
+                "exclusiveMinimum" in schema and value <= schema["exclusiveMinimum"]) or (
+                "exclusiveMaximum" in schema and value >= schema["exclusiveMaximum"]):
+            return f"{at} is out of range"
+    size = {str: ("minLength", "maxLength"), list: ("minItems", "maxItems")}.get(type(value))
+    if size and len(value) < schema.get(size[0], 0):
         return f"{at} is too short"
+    if size and len(value) > schema.get(size[1], len(value)):
+        return f"{at} is too long"
+    if isinstance(value, str) and not re.search(schema.get("pattern", ""), value):
+        return f"{at} does not match its pattern"
+    faults = lambda name: [schema_fault(value, part, at) for part in schema.get(name, [])]
+    if broken := next(filter(None, faults("allOf")), None):
+        return broken
+    if "anyOf" in schema and all(faults("anyOf")) or "oneOf" in schema and faults("oneOf").count(None) != 1 or (
+            "not" in schema and not schema_fault(value, schema["not"], at)):
+        return f"{at} fits none of its forms"
     if isinstance(value, list):
-        return next(filter(None, (schema_fault(x, schema.get("items", {}), f"{at}[{i}]") for i, x in enumerate(value))), None)
+        return next(filter(None, (schema_fault(x, schema.get("items", True), f"{at}[{i}]") for i, x in enumerate(value))), None)
     if isinstance(value, dict):
-        known = schema.get("properties", {})
+        known, others = schema.get("properties", {}), schema.get("additionalProperties", True)
         if missing := [name for name in schema.get("required", []) if name not in value]:
             return f"{at} lacks {missing[0]}"
-        if schema.get("additionalProperties") is False and (other := sorted(value.keys() - known.keys())):
+        if others is False and (other := sorted(value.keys() - known.keys())):
             return f"{at} has unknown {other[0]}"
-        return next(filter(None, (schema_fault(value[name], known[name], f"{at}.{name}") for name in sorted(value.keys() & known.keys()))), None)
+        return next(filter(None, (schema_fault(value[name], known.get(name, others), f"{at}.{name}") for name in sorted(value))), None)
     return None
 
 
@@ -80,6 +137,7 @@ def write_call(call_id: str | None, tool: str | None, arguments: str | None, res
         given = parse("{}" if arguments is None else arguments)
         written = canonical(given)
         fault = schema_fault(given, schemas[tool]) if tool in schemas else "unknown tool"
+        fault = fault and escaped(fault)
     except (ValueError, RecursionError):
         written, fault = canonical(arguments), "arguments are not JSON"
     parts = {"arguments": written, "id": canonical(call_id), "result": canonical(result), "tool": canonical(tool)}
@@ -146,7 +204,8 @@ def link_calls(calls: DataFrame, results: DataFrame, schemas: Mapping[str, Mappi
     ``calls`` has conversation, call_id, turn, tool, arguments (JSON) and
     after (the call whose result it uses, or null); ``results`` has
     conversation, call_id, turn and content; other columns are ignored.
-    ``schemas`` holds the JSON schema of each tool's arguments.
+    ``schemas`` holds the JSON schema of each tool's arguments; one with an
+    unknown keyword is refused at once.
 
     Returns conversation, position (from 0 in its conversation), call_id,
     tool, status and json. The status is ``ok``, ``unanswered``, ``no call``,
@@ -154,6 +213,8 @@ def link_calls(calls: DataFrame, results: DataFrame, schemas: Mapping[str, Mappi
     have theirs, or what is wrong with the arguments. Identifiers may be used
     again (see ``pair_up``); a null identifier is an identifier like others.
     """
+    for tool, schema in schemas.items():
+        check_schema(schema, tool)
     rows = staged(pair_up(calls, results).withColumn("node", F.monotonically_increasing_id()), "tool-calls")
     order = call_order(rows.where("called")).withColumnRenamed("node", "ordered")
     rows = rows.join(order, F.col("node") == F.col("ordered"), "left")

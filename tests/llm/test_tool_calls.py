@@ -8,6 +8,7 @@ from collections import defaultdict
 
 import pytest
 
+from dunlin.llm import tool_calls
 from dunlin.llm.tool_calls import canonical, link_calls, parse, schema_fault, write_call
 
 SCHEMAS = {"add": {"type": "object", "required": ["a"], "additionalProperties": False,
@@ -78,3 +79,28 @@ def test_identifiers_may_start_again_each_turn(spark):
 
 def test_no_calls_give_no_rows(spark):
     assert link_calls(spark.createDataFrame([], CALLS), spark.createDataFrame([], RESULTS), SCHEMAS).collect() == []
+
+
+@pytest.mark.parametrize("schema, good, bad", [
+    ({"type": ["string", "null"]}, ["a", None], [1]),
+    ({"anyOf": [{"type": "integer"}, {"const": "auto"}]}, [3, "auto"], ["other", True]),
+    ({"oneOf": [{"minimum": 2}, {"type": "integer"}]}, [1, 2.5], [3]),
+    ({"type": "string", "pattern": "^x", "maxLength": 2}, ["x", "xy"], ["y", "xyz"]),
+    ({"exclusiveMinimum": 0, "exclusiveMaximum": 1e300}, [0.1, 1e299], [0, 1e300]),
+    ({"enum": [1.0, "1"]}, [1, "1"], [True]),
+    ({"additionalProperties": {"type": "integer"}, "properties": {"a": {}}}, [{"a": "x", "b": 1}], [{"b": "x"}]),
+])
+def test_schema_keywords(schema, good, bad):
+    tool_calls.check_schema(schema)
+    assert [tool_calls.schema_fault(value, schema) for value in good] == [None] * len(good)
+    assert all(tool_calls.schema_fault(value, schema) for value in bad)
+
+
+def test_unknown_keywords_are_refused():
+    with pytest.raises(ValueError, match="patternProperties"):
+        tool_calls.check_schema({"properties": {"a": {"items": {"patternProperties": {}}}}})
+
+
+def test_half_an_emoji_is_written_as_an_escape():
+    written, fault = tool_calls.write_call("1", "t", '{"\\ud83d": "cut \\ud83d"}', None, {"t": {"additionalProperties": False}})
+    assert written.encode() and fault.encode() and '"cut \\ud83d"' in written
