@@ -20,22 +20,28 @@ BITS = 4  # each column is cut into 2 ** BITS ranges
 ACCURACY = 1000
 
 
-def as_number(df: DataFrame, name: str) -> Column:
-    """A number in the order of the column's values; strings go by their first seven bytes."""
-    column = F.col(name)
-    if isinstance(df.schema[name].dataType, T.StringType):
-        head = F.hex(F.substring(F.encode(column, "utf-8"), 1, 7))
-        return F.conv(F.rpad(head, 14, "0"), 16, 10).cast("double")
-    return column.cast("double")
+def string_cuts(df: DataFrame, name: str, tie_break: str, ranges: int) -> list[str]:
+    """The strings at which ranges of equally many rows begin, from the order of all rows."""
+    row, value, place = "row", "value", "place"
+    rows = df.select(F.col(name).alias(value), F.col(tie_break).alias(row)).where(F.col(value).isNotNull())
+    placed = number_rows(rows, [], [value, row], place, "string-order")
+    total = placed.count()
+    begins = [k * total // ranges for k in range(1, ranges)]
+    return [r[0] for r in placed.where(F.col(place).isin(begins)).select(value).distinct().collect()]  # fewer than the ranges
 
 
-def grid_cells(df: DataFrame, dimensions: list[str], bits: int = BITS) -> list[Column]:
+def grid_cells(df: DataFrame, dimensions: list[str], tie_break: str, bits: int = BITS) -> list[Column]:
     """Per column, the range of 0 to ``2 ** bits - 1`` that a row falls in; null falls in the first."""
-    shares = [k / 2 ** bits for k in range(1, 2 ** bits)]
-    bounds = df.select(*[F.percentile_approx(as_number(df, d), shares, ACCURACY) for d in dimensions]).first()
+    strings = [d for d in dimensions if isinstance(df.schema[d].dataType, T.StringType)]
+    cuts = {d: string_cuts(df, d, tie_break, 2 ** bits) for d in strings}
+    if numbers := [d for d in dimensions if d not in strings]:
+        shares = [k / 2 ** bits for k in range(1, 2 ** bits)]
+        bounds = df.select(*[F.percentile_approx(F.col(d).cast("double"), shares, ACCURACY) for d in numbers]).first()
+        cuts |= dict(zip(numbers, bounds))
     cells = []
-    for name, cuts in zip(dimensions, bounds):
-        above = [(as_number(df, name) > F.lit(cut)).cast("int") for cut in sorted(cuts or [])]
+    for name in dimensions:
+        # Equal strings are many rows as a rule, so a range begins with one; a number ends its range.
+        above = [(F.col(name) >= F.lit(cut) if name in strings else F.col(name).cast("double") > F.lit(cut)).cast("int") for cut in sorted(cuts[name] or [])]
         cells.append(F.coalesce(sum(above, F.lit(0)), F.lit(0)))
     return cells
 
@@ -85,7 +91,7 @@ def assign_shards(df: DataFrame, dimensions: list[str], tie_break: str, shards:
     df = df.drop(*[c for c in df.columns if c.lower() in ("shard", "slot")])
     curve, place = free_names(df, "_curve", "_place")
     total = df.count()
-    placed = number_rows(with_curve_index(df, grid_cells(df, dimensions, bits), curve, bits),
+    placed = number_rows(with_curve_index(df, grid_cells(df, dimensions, tie_break, bits), curve, bits),
                          [], [curve, tie_break], place, "curve-order")
     shard = F.floor(F.col(place) * shards / F.lit(max(total, 1)))
     if total:  # whole-number division, exact at any size

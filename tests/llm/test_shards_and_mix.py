@@ -39,6 +39,15 @@ def test_shards_are_even_and_narrow(spark):
     assert sum(width(rows, "x") + width(rows, "y") for rows in shards.values()) / 32 < 450  # of 1000; random shards span all
 
 
+def test_sources_with_a_common_beginning_are_kept_apart(spark):
+    rows = [(i, "text", f"https://site{i % 16:02d}.example") for i in range(1600)]
+    placed = hilbert_shards.assign_shards(documents(spark, rows), ["source"], "doc_id").collect()
+    shards = defaultdict(set)
+    for row in placed:
+        shards[row["shard"]].add(row["source"])
+    assert len(shards) == 16 and max(map(len, shards.values())) <= 2
+
+
 def test_rows_are_numbered_within_groups(spark):
     draw = random.Random(4)
     rows = [(draw.choice(["hot"] * 5 + ["b", None]), draw.randrange(20)) for _ in range(500)]
