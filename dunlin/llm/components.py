@@ -4,7 +4,8 @@ Alternates two steps until nothing changes: every node links its larger
 neighbours to its smallest one, then its smaller neighbours. Each component
 ends as a star around its smallest node after a number of steps that grows
 with the logarithm of its size. Smallest neighbours are found by aggregation
-and joined back, so a node with very many links is not gathered in one task.
+and written before they are joined back, so Spark divides the links of a node
+with very many of them among tasks.
 """
 
 from __future__ import annotations
@@ -15,17 +16,16 @@ from pyspark.sql import functions as F
 from dunlin.operators.numbering import staged
 
 
-
 def _larger_to_smallest(links: DataFrame) -> DataFrame:
     both = links.union(links.select("b", "a")).toDF("a", "b")
     smallest = both.groupBy(F.col("a").alias("of")).agg(F.min("b").alias("m"))
-    smallest = smallest.select("of", F.least("of", "m").alias("m"))
+    smallest = staged(smallest.select("of", F.least("of", "m").alias("m")), "smallest-neighbours")
     return (both.where("b > a").join(smallest, F.col("a") == F.col("of"))
             .select(F.col("b").alias("a"), F.col("m").alias("b")).distinct())
 
 
 def _smaller_to_smallest(links: DataFrame) -> DataFrame:
-    smallest = links.groupBy(F.col("a").alias("of")).agg(F.min("b").alias("m"))
+    smallest = staged(links.groupBy(F.col("a").alias("of")).agg(F.min("b").alias("m")), "smallest-neighbours")
     others = links.join(smallest, (F.col("a") == F.col("of")) & (F.col("b") > F.col("m")))
     return others.select(F.col("b").alias("a"), F.col("m").alias("b")).union(smallest).distinct()
 

@@ -107,7 +107,8 @@ def scan(df: DataFrame, repository: str = "doc_id", owner: str = "source", text:
     single = found.select("row", "repository", "owner", "words", F.explode("candidates").alias("c"))
     single = single.select("row", "repository", "owner", "words", "c", F.col("c.hash").alias("hash"))
     copied = (F.col("owners") > max_owners) | (F.col("authors") > 1) & (F.col("texts") > max_texts)
-    held = ownership(single, "repository", "owner", "words").withColumn("copied", copied)
+    # Written first, so that Spark can divide the places of a widely copied value among tasks.
+    held = staged(ownership(single, "repository", "owner", "words").withColumn("copied", copied), "secret-owners")
     judged = single.join(held, "hash").groupBy("row").agg(
         F.array_sort(F.collect_list(F.struct(
             "c.start", "c.end", "c.kind", "hash", "repositories", "owners",
