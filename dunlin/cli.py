@@ -9,7 +9,10 @@ Commands:
   stored under ``OUT``; rejected lines and product rankings go beside it.
 * ``matrix-multiply M N OUT [--int32]``: the product of two coordinate text
   files whose base names carry their shapes (``M_3_4``, ``N_4_2``).
-* ``inverted-index DOCS OUT``: the index of a folder (or files) of text documents.
+* ``inverted-index DOCS OUT [--chunk LENGTH]``: the index of a folder (or files)
+  of text documents; with ``--chunk``, a line holds at most so many documents.
+* ``file-changes OLD NEW OUT``: what changed between two files of people (lines
+  ``id,name,age,weight``, each id once); a malformed line fails the job.
 * ``sales-top-items``, ``attention-top-items``, ``shop-rankings`` ``TABLES OUT``:
   the shopping-log rankings.
 * ``repeat-buyers TABLES OUT``: the classifier comparison and candidate scoring.
@@ -34,10 +37,22 @@ def _matrix(spark, args) -> None:
 
 
 def _index(spark, args) -> None:
-    from dunlin.operators.text import inverted_index, term_frequency
+    from dunlin.operators.text import inverted_index, inverted_index_chunks, render_postings, term_frequency
     from dunlin.sources import files
 
-    files.write_index(inverted_index(term_frequency(files.read_documents(spark, args.docs))), args.out, args.mode)
+    tf = term_frequency(files.read_documents(spark, args.docs))
+    if args.chunk:
+        index = inverted_index_chunks(tf, args.chunk).withColumn("line", render_postings())
+        files.write_index(index, args.out, args.mode, ["term", "chunk"])
+    else:
+        files.write_index(inverted_index(tf), args.out, args.mode)
+
+
+def _file_changes(spark, args) -> None:
+    from dunlin.plans.relational import PEOPLE, version_changes
+    from dunlin.sources.files import read_relation
+
+    version_changes(read_relation(spark, args.old, PEOPLE), read_relation(spark, args.new, PEOPLE), args.out).show(truncate=False)
 
 
 def _load_log(spark, args) -> None:
@@ -78,7 +93,13 @@ def parser() -> argparse.ArgumentParser:
     ix = sub.add_parser("inverted-index")
     ix.add_argument("docs")
     ix.add_argument("out")
+    ix.add_argument("--chunk", type=int, help="documents per line, so that a frequent term gets several lines")
     ix.set_defaults(run=_index)
+    changed = sub.add_parser("file-changes")
+    changed.add_argument("old")
+    changed.add_argument("new")
+    changed.add_argument("out")
+    changed.set_defaults(run=_file_changes)
     load = sub.add_parser("load-log")
     load.add_argument("files")
     load.add_argument("out")

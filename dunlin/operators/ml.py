@@ -2,9 +2,10 @@
 
 Labelled pairs are ``(user_id, age_range, gender, merchant_id, label)``. The
 only features are age band, gender and merchant, each treated as a category
-with null a category of its own; they are indexed and one-hot encoded into a
-sparse vector, so a merchant id with thousands of values costs one non-zero
-per row. Unseen values at scoring time fall into a shared extra slot.
+with null a category of its own. A value's slot in the sparse feature vector is
+computed from the value alone: ids and codes go round a fixed number of slots. So
+no list of merchants is kept or sent to any machine, and one that was never seen
+in training has a slot as well.
 
 Splits and class thinning draw from a hash of the pair's key and a seed
 (``dunlin.functions.hashing.unit_hash``), so they never depend on row order or
@@ -18,7 +19,7 @@ from collections.abc import Sequence
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import (LinearSVC, LogisticRegression, NaiveBayes,
                                        RandomForestClassifier)
-from pyspark.ml.feature import OneHotEncoder, SQLTransformer, StringIndexer, VectorAssembler
+from pyspark.ml.feature import OneHotEncoder, SQLTransformer, VectorAssembler
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -28,7 +29,8 @@ FEATURE_COLUMNS = ("age_range", "gender", "merchant_id")
 KEY_COLUMNS = ("user_id", "merchant_id")
 SPLIT_SEED = 42
 RESAMPLE_SEED = 43
-NULL_CATEGORY = "null"
+# Slots of each feature; values that differ by less than this number never share one.
+SLOTS = {"age_range": 16, "gender": 4, "merchant_id": 8192}
 ALGORITHMS = ("logistic", "svm", "naive_bayes", "random_forest")
 # Target positives per negative for the class-ratio sweep: 0.1, 0.2, ..., 1.0.
 SWEEP_RATIOS = tuple(round(0.1 * step, 1) for step in range(1, 11))
@@ -73,13 +75,10 @@ def resample_class_ratio(rows: DataFrame, ratio: float, seed: int = RESAMPLE_SEE
 
 
 def feature_pipeline(columns: Sequence[str] = FEATURE_COLUMNS) -> Pipeline:
-    """Categories (null included) -> indices -> one-hot ``features`` vector."""
-    cats = [f"{c}_cat" for c in columns]
-    as_text = ", ".join(f"coalesce(CAST({c} AS STRING), '{NULL_CATEGORY}') AS {c}_cat" for c in columns)
+    """Categories (null included) -> slots -> one-hot ``features`` vector."""
+    slots = ", ".join(f"CAST(pmod(coalesce({c}, -1) + 1, {SLOTS[c]}) AS DOUBLE) AS {c}_idx" for c in columns)
     return Pipeline(stages=[
-        SQLTransformer(statement=f"SELECT *, {as_text} FROM __THIS__"),
-        StringIndexer(inputCols=cats, outputCols=[f"{c}_idx" for c in columns],
-                      handleInvalid="keep", stringOrderType="alphabetAsc"),
+        SQLTransformer(statement=f"SELECT *, {slots} FROM __THIS__"),
         OneHotEncoder(inputCols=[f"{c}_idx" for c in columns], outputCols=[f"{c}_vec" for c in columns],
                       handleInvalid="keep", dropLast=False),
         VectorAssembler(inputCols=[f"{c}_vec" for c in columns], outputCol="features"),
@@ -93,9 +92,9 @@ def classifier(algorithm: str, label: str = "label"):
     if algorithm == "svm":
         return LinearSVC(labelCol=label, maxIter=20, regParam=0.001)
     if algorithm == "naive_bayes":
-        return NaiveBayes(labelCol=label, modelType="multinomial", smoothing=1.0)
+        return NaiveBayes(labelCol=label, modelType="multinomial", smoothing=0.3)  # little, as it goes to every slot
     if algorithm == "random_forest":
-        return RandomForestClassifier(labelCol=label, numTrees=20, maxDepth=5, seed=42, featureSubsetStrategy="all")
+        return RandomForestClassifier(labelCol=label, numTrees=20, maxDepth=5, seed=42, featureSubsetStrategy="onethird")
     raise ValueError(f"unknown algorithm {algorithm!r}; expected one of {ALGORITHMS}")
 
 

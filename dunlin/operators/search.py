@@ -4,9 +4,9 @@ Documents are numbered by length and cut into blocks of equal number. The index
 holds, per term and block, the documents with the term and its places in them,
 and beside that the best score any of these can get from the term. Per term it
 also keeps the tenth best score in the whole corpus. A ranked search first adds
-up the best scores of its terms in each block. A block that stays below the
-tenth best score of one of the terms cannot hold one of the ten best documents,
-so its documents are never read.
+up the best scores of its terms in each block. The most promising blocks, and the
+tenth best score of each single term, tell what the tenth document reaches at
+least. A block that stays below that is never read.
 """
 
 from __future__ import annotations
@@ -22,6 +22,7 @@ from dunlin.operators.ranking import top_k
 
 BEST = 10  # documents that a ranked search returns
 BLOCK = 256  # documents
+TRIED = 2  # blocks per query that are read to find how good the tenth document is at least
 ROUNDING = 0.000001  # scores are compared after rounding
 
 
@@ -66,24 +67,32 @@ def store_index(corpus: DataFrame, folder: str, block: int = BLOCK) -> None:
     tenth.select("term", F.col("score").alias("tenth")).write.parquet(f"{folder}/terms")
 
 
+def block_scores(spark: SparkSession, folder: str, blocks: DataFrame) -> DataFrame:
+    """(query, doc, score) for the documents of some blocks (query, term, block)."""
+    chunks = spark.read.parquet(f"{folder}/chunks").select("term", "block", "found.doc", "found.score")
+    found = blocks.join(chunks, ["term", "block"]).select("query", F.explode(F.arrays_zip("doc", "score")).alias("d"))
+    return found.groupBy("query", "d.doc").agg(F.round(F.sum("d.score"), 6).alias("score"))
+
+
 def needed_blocks(spark: SparkSession, folder: str, queries: Sequence[str]) -> DataFrame:
     """The chunks that can hold one of a query's best documents: (query, term, block)."""
     asked = spark.createDataFrame([(q,) for q in dict.fromkeys(queries)], "query string")
     asked = asked.select("query", F.explode(F.array_distinct(tokens("query"))).alias("term"))
-    # At least ten documents score as much as the tenth best of any one term.
-    least = (asked.join(spark.read.parquet(f"{folder}/terms"), "term").groupBy("query").agg(F.max("tenth").alias("least")))
-    blocks = asked.join(spark.read.parquet(f"{folder}/blocks"), "term")
-    reach = blocks.groupBy("query", "block").agg(F.sum("best").alias("most")).join(least, "query", "left")
-    reach = reach.where(F.col("least").isNull() | (F.col("most") >= F.col("least") - ROUNDING))
+    blocks = staged(asked.join(spark.read.parquet(f"{folder}/blocks"), "term"), "asked-blocks")
+    reach = blocks.groupBy("query", "block").agg(F.sum("best").alias("most"))
+    # Two bounds that ten documents reach: the tenth best of any one term, and of the most promising blocks.
+    single = asked.join(spark.read.parquet(f"{folder}/terms"), "term").select("query", F.col("tenth").alias("least"))
+    tried = top_k(reach, ["query"], [F.desc("most"), F.asc("block")], TRIED).select("query", "block")
+    tried = block_scores(spark, folder, blocks.join(tried, ["query", "block"]))
+    tenth = top_k(tried, ["query"], [F.desc("score")], BEST).where(F.col("rank") == BEST).select("query", F.col("score").alias("least"))
+    least = single.unionByName(tenth).groupBy("query").agg(F.max("least").alias("least"))
+    reach = reach.join(least, "query", "left").where(F.col("least").isNull() | (F.col("most") >= F.col("least") - ROUNDING))
     return blocks.select("query", "term", "block").join(reach.select("query", "block"), ["query", "block"])
 
 
 def ranked_search(spark: SparkSession, folder: str, queries: Sequence[str]) -> DataFrame:
     """The ten best documents of each query: (query, rank, doc, score); ties go by document name."""
-    chunks = spark.read.parquet(f"{folder}/chunks").select("term", "block", "found.doc", "found.score")
-    found = needed_blocks(spark, folder, queries).join(chunks, ["term", "block"])
-    found = found.select("query", F.explode(F.arrays_zip("doc", "score")).alias("d")).select("query", "d.doc", "d.score")
-    scores = found.groupBy("query", "doc").agg(F.round(F.sum("score"), 6).alias("score"))
+    scores = block_scores(spark, folder, needed_blocks(spark, folder, queries))
     return top_k(scores, ["query"], [F.desc("score"), F.asc("doc")], BEST).select("query", "rank", "doc", "score")
 
 

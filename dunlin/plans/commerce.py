@@ -19,6 +19,8 @@ from pyspark.sql import functions as F
 from dunlin.operators import commerce as C
 from dunlin.operators.approx import activity_quantiles, approx_distinct_buyers, top_brand_views_estimate
 from dunlin.operators.day_ranges import sales_by_range, store_days
+from dunlin.operators.forecast import eve_of, fit_forecast, forecast, hit_share, open_interest, with_outcome
+from dunlin.operators.numbering import staged
 from dunlin.operators.recommend import recommend_products
 from dunlin.operators.sampling import sample_by_action
 from dunlin.operators.relational import select_equal
@@ -504,3 +506,25 @@ i AS (SELECT from_date, to_date, item_id, count(*) AS purchases FROM r JOIN p ON
 u AS (SELECT from_date, to_date, count(DISTINCT user_id) AS buyers FROM r JOIN p ON d BETWEEN from_date AND to_date GROUP BY ALL)
 SELECT from_date, to_date, row_number() OVER (PARTITION BY from_date, to_date ORDER BY purchases DESC, item_id) AS rank, item_id, purchases, buyers
 FROM i JOIN u USING (from_date, to_date) QUALIFY rank <= 10"""
+
+
+def sale_day_forecast_job(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """On the eve of the sale, how likely each user is to buy each product they have seen but not bought.
+
+    Writes the fitted ``model`` and ``hit_share`` under ``out_dir``. The latter
+    tells, for the last day before the sale and a model of the days before that,
+    how many of the likeliest purchases were made, beside those of best sellers.
+    """
+    root = (out_dir or run_folder(spark, "sale_day_forecast")).rstrip("/")
+    log_rows = read_table(spark, tables_dir, "shopper_log").filter(F.col("recv_time") < F.lit(eve_of(C.SALE_DAY)))
+    known = staged(log_rows.select("user_id", "item_id", "action", "event_time", "recv_time"), "known-log")
+    days = [C.SALE_DAY - dt.timedelta(days=n) for n in range(5, 0, -1)]
+    interest = open_interest(known, days[-1])
+    outcome = with_outcome(interest, known, days[-1])
+    tried = staged(outcome.join(forecast(fit_forecast(known, days[:-1]), interest), ["user_id", "item_id"]), "forecast-trial")
+    report = [(name, hit_share(tried, column)) for name, column in (("forecast", "probability"), ("best sellers", "item_buyers"))]
+    spark.createDataFrame(report, "ranking string, hit_share double").write.json(f"{root}/hit_share")
+    logging.getLogger(__name__).info("hit shares on %s: %s", days[-1], dict(report))
+    model = fit_forecast(known, days)
+    model.save(f"{root}/model")
+    return forecast(model, open_interest(known, C.SALE_DAY))

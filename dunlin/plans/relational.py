@@ -4,7 +4,8 @@
 (``id,name,age,weight``), ``Rb`` (``id,gender,height``) and the tuple files
 ``Ra1`` and ``Ra2`` in Ra's format. Jobs parse what they need, set malformed
 lines aside (written to ``quarantine_dir`` when one is given) and, when given
-``out_dir``, write their text output there with Spark's save ``mode``.
+``out_dir``, write their text output there with Spark's save ``mode``. What is
+written is computed once and also returned.
 """
 
 from __future__ import annotations
@@ -16,6 +17,7 @@ from functools import reduce
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from dunlin.operators.relational import (compare_tagged, keyed_sides, latest_per_key, merge_latest,
                                          natural_join, one_sided_from_sides, one_sided_keys,
@@ -100,6 +102,7 @@ def ra_selection_job(spark: SparkSession, tables_dir: str, out_dir: str | None =
                                     (SELECTION_TITLES[1], F.col("age") < 18)])
     result = selected.select("section", "line_id", "line")
     if out_dir:
+        result = staged(result, "selection")
         write_marked_sections(result, "section", SELECTION_TITLES, "line", ["line_id"], out_dir, mode)
     return result
 
@@ -118,6 +121,7 @@ def ra_projection_job(spark: SparkSession, tables_dir: str, out_dir: str | None
     _quarantine(parsed, quarantine_dir, mode)
     result = project(parsed.rows, ["line_id", "name"])
     if out_dir:
+        result = staged(result, "projection")
         write_sections([(PROJECTION_TITLE, result, "name", ["line_id"])], out_dir, mode)
     return result
 
@@ -133,6 +137,7 @@ def set_operations_job(spark: SparkSession, tables_dir: str, out_dir: str | None
     lines = raw_lines(rel_lines(spark, tables_dir), ("Ra1", "Ra2"))
     result = operations_from_flags(compare_tagged(lines, "rel", "Ra1", "Ra2", ["line"]), ["line"])
     if out_dir:
+        result = staged(result, "set_operations")
         write_marked_sections(result, "op", SET_SECTIONS, "line", ["line"], out_dir, mode)
     return result
 
@@ -184,6 +189,7 @@ def connection_job(spark: SparkSession, tables_dir: str, out_dir: str | None = N
     result = joined.select("ra_line_id", "rb_line_id", *CONNECTION_COLUMNS,
                            delimited(*CONNECTION_COLUMNS).alias("line"))
     if out_dir:
+        result = staged(result, "connection")
         write_lines(result, "line", out_dir, ["id", "ra_line_id", "rb_line_id"], mode)
     return result
 
@@ -330,6 +336,15 @@ def relational_algebra_run(spark: SparkSession, tables_dir: str, out_root: str |
     per job with its count of result rows.
     """
     root = (out_root or run_folder(spark, "relational_algebra")).rstrip("/")
+    report = []
+    for name in _run_jobs(spark, tables_dir, root, mode, quarantine_dir):
+        written = spark.read.option("lineSep", "\n").text(f"{root}/{name}").count()
+        report.append((name, "ok", written - FRAME_LINES[name]))
+    return spark.createDataFrame(report, "job string, status string, data_lines bigint")
+
+
+def _run_jobs(spark: SparkSession, tables_dir: str, root: str, mode: str, quarantine_dir: str | None) -> dict[str, DataFrame]:
+    """The results of the jobs by name, each written to its folder under ``root``."""
     rejects = (quarantine_dir or f"{root}_rejects").rstrip("/")
     jobs = {
         "selection": lambda p: ra_selection_job(spark, tables_dir, p, mode, f"{rejects}/selection"),
@@ -337,13 +352,7 @@ def relational_algebra_run(spark: SparkSession, tables_dir: str, out_root: str |
         "set_operations": lambda p: set_operations_job(spark, tables_dir, p, mode),
         "connection": lambda p: connection_job(spark, tables_dir, p, mode, f"{rejects}/connection"),
     }
-    report = []
-    for name in RUN_JOBS:
-        path = f"{root}/{name}"
-        jobs[name](path)
-        written = spark.read.option("lineSep", "\n").text(path).count()
-        report.append((name, "ok", written - FRAME_LINES[name]))
-    return spark.createDataFrame(report, "job string, status string, data_lines bigint")
+    return {name: jobs[name](f"{root}/{name}") for name in RUN_JOBS}
 
 
 def relational_sections(spark: SparkSession, tables_dir: str, out_root: str | None = None, mode: str = "error",
@@ -353,12 +362,13 @@ def relational_sections(spark: SparkSession, tables_dir: str, out_root: str | No
     Sections are the two selections, the projected names, the three set
     operations and the connection. Output is written as by ``relational_algebra_run``.
     """
-    relational_algebra_run(spark, tables_dir, out_root, mode, quarantine_dir)
+    root = (out_root or run_folder(spark, "relational_algebra")).rstrip("/")
+    found = _run_jobs(spark, tables_dir, root, mode, quarantine_dir)
     sections = [
-        ra_selection_job(spark, tables_dir).select("section", "line"),
-        ra_projection_job(spark, tables_dir).select(F.lit(PROJECTION_TITLE), "name"),
-        set_operations_job(spark, tables_dir).select("op", "line"),
-        connection_job(spark, tables_dir).select(F.lit("connection"), "line"),
+        found["selection"].select("section", "line"),
+        found["projection"].select(F.lit(PROJECTION_TITLE), "name"),
+        found["set_operations"].select("op", "line"),
+        found["connection"].select(F.lit("connection"), "line"),
     ]
     return reduce(DataFrame.union, sections).groupBy("section", "line").agg(F.count("*").alias("copies"))
 
@@ -384,6 +394,10 @@ def file_version_changes_job(spark: SparkSession, tables_dir: str, out_dir: str
     return version_changes(latest.where("rel = 'Ra1'").drop("rel"), latest.where("rel = 'Ra2'").drop("rel"), root)
 
 
+PEOPLE = T.StructType([T.StructField("id", T.LongType()), T.StructField("name", T.StringType()),
+                       T.StructField("age", T.IntegerType()), T.StructField("weight", T.StringType())])
+
+
 def version_changes(old: DataFrame, new: DataFrame, root: str, key: str = "id") -> DataFrame:
     """Store two tables with one row per ``key`` under ``root`` and find, write, apply and check their changes."""
     spark = old.sparkSession

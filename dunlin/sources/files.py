@@ -97,6 +97,6 @@ def write_matrix(cells: DataFrame, path: str, mode: str = "error") -> None:
     write_lines(cells, line, path, ["i", "j"], mode)
 
 
-def write_index(index: DataFrame, path: str, mode: str = "error") -> None:
+def write_index(index: DataFrame, path: str, mode: str = "error", order: Sequence[str] = ("term",)) -> None:
     """The rendered index lines, ordered by term."""
-    write_lines(index, "line", path, ["term"], mode)
+    write_lines(index, "line", path, order, mode)

@@ -49,8 +49,8 @@ def validate_log(log: DataFrame) -> Validated:
 
 
 def load_log_table(spark: SparkSession, log: DataFrame, table: str, location: str,
-                   quarantine_dir: str | None = None) -> tuple[DataFrame, int]:
-    """Replace ``table`` (stored at ``location``) with the validated log.
+                   quarantine_dir: str | None = None, buckets: int = 0) -> tuple[DataFrame, int]:
+    """Replace ``table`` (stored at ``location``) with the validated log, in ``buckets`` of users if given.
 
     Returns the table and the number of quarantined rows; with
     ``quarantine_dir`` the rejected rows are written to a new ``load-...``
@@ -60,7 +60,7 @@ def load_log_table(spark: SparkSession, log: DataFrame, table: str, location: st
     rejected = checked.rejects.count()
     if quarantine_dir:
         checked.rejects.write.mode("error").parquet(load_folder(quarantine_dir))
-    return load_table(checked.rows.select(*WAREHOUSE_COLUMNS), table, location, ("event_date",)), rejected
+    return load_table(checked.rows.select(*WAREHOUSE_COLUMNS), table, location, ("event_date",), ("user_id",), buckets), rejected
 
 
 def _day_range(day: dt.date):
@@ -120,17 +120,25 @@ def load_folder(root: str) -> str:
     return f"{root.rstrip('/')}/load-{stamp}-{uuid.uuid4().hex[:8]}"
 
 
-def load_table(df: DataFrame, table: str, location: str, partition_by: tuple[str, ...] = ()) -> DataFrame:
+def load_table(df: DataFrame, table: str, location: str, partition_by: tuple[str, ...] = (),
+               bucket_by: tuple[str, ...] = (), buckets: int = 0) -> DataFrame:
     """Make ``table`` hold ``df``, for SQL queries.
 
     The rows go to a fresh ``load-<time>-<id>`` folder under ``location`` and the
     table definition is replaced to point there, so a rerun replaces the
-    table's contents without deleting any earlier folder.
+    table's contents without deleting any earlier folder. With ``buckets``, rows
+    are dealt into so many by the hash of ``bucket_by``: tables with the same
+    buckets are joined and grouped on these columns without a shuffle.
     """
     folder = load_folder(location)
+    spark = df.sparkSession
+    if buckets:
+        spark.sql(f"DROP TABLE IF EXISTS {table}")
+        (df.repartition(buckets, *bucket_by).write.partitionBy(*partition_by).bucketBy(buckets, *bucket_by).sortBy(*bucket_by)
+         .option("path", folder).saveAsTable(table))
+        return spark.table(table).select(*df.columns)
     # One or a few files per partition: without this every task writes a file for each.
     (df.hint("rebalance", *partition_by) if partition_by else df).write.mode("error").partitionBy(*partition_by).parquet(folder)
-    spark = df.sparkSession
     spark.sql(f"DROP TABLE IF EXISTS {table}")
     spark.catalog.createTable(table, path=folder, source="parquet")
     if partition_by:

@@ -7,7 +7,10 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
+from dunlin.functions.time import utc_micros
+
 BATCH_BYTES = 64 << 30  # of files that one micro-batch reads at most
+CLOCK_SCHEMA = "clock bigint"
 
 
 def file_stream(spark: SparkSession, source_dir: str, schema: T.StructType, glob: str,
@@ -53,3 +56,12 @@ def read_batches(spark: SparkSession, path: str, schema: str | None = None) -> D
                 return spark.createDataFrame([], schema)
             return None
         raise
+
+
+def advance_clock(spark: SparkSession, batch: DataFrame, clock_dir: str, batch_id: int) -> tuple[int | None, int | None]:
+    """The largest receive time of all rows before this batch, and with it; kept per batch, so only the last is read."""
+    last = read_batch(spark, clock_dir, batch_id - 1, CLOCK_SCHEMA).first()
+    before = last["clock"] if last else None
+    now = max((t for t in (before, batch.agg(F.max(utc_micros("recv_time"))).first()[0]) if t is not None), default=None)
+    write_batch(spark.createDataFrame([(now,)], CLOCK_SCHEMA), clock_dir, batch_id)
+    return before, now

@@ -9,10 +9,11 @@ Both jobs follow one pattern inside ``foreachBatch``: each micro-batch writes,
 under its batch id (so a replay rewrites rather than repeats), its late rows,
 its on-time contribution per window (partial counts, or distinct (day, buyer)
 pairs for the non-additive distinct count). The stream's receive clock is the
-largest receive time of any log row so far; a window is emitted once, into
-``closed``, in the first batch whose clock passes the window's end plus the allowance. Contributions are summed when read, so the
-final state is exact whatever order the rows arrive in, even when an on-time
-row arrives after rows received much later.
+largest receive time of any log row so far; a window is emitted, into
+``closed``, in the first batch whose clock passes the window's end plus the
+allowance. Contributions are summed when read, so the final state is exact
+whatever order the rows arrive in. An on-time row that arrives after its
+window's hourly count was emitted has the corrected count emitted again.
 
 ``hourly_views_in_order`` is the native alternative for sources that arrive in
 receive order: a watermarked windowed aggregation in append mode, with the
@@ -30,7 +31,7 @@ from dunlin.functions.actions import ACTION_PURCHASE, ACTION_VIEW, is_action
 from dunlin.functions.time import MICROS_PER_HOUR, day_end_micros, utc_date, utc_micros
 from dunlin.session import run_folder
 from dunlin.sources.tables import USER_LOG_COLUMNS, USER_LOG_SCHEMA
-from dunlin.streaming.common import file_stream, read_batch, read_batches, run_available, write_batch
+from dunlin.streaming.common import advance_clock, file_stream, read_batches, run_available, write_batch
 
 ALLOWANCE = dt.timedelta(hours=2)
 
@@ -39,18 +40,7 @@ def _micros(delta: dt.timedelta) -> int:
     return int(delta.total_seconds() * 1_000_000)
 
 
-def _advance_clock(spark: SparkSession, batch: DataFrame, clock_dir: str, batch_id: int) -> tuple[int | None, int | None]:
-    """The largest receive time of all rows before this batch, and with it; kept per batch, so only the last is read."""
-    last = read_batch(spark, clock_dir, batch_id - 1, CLOCK_SCHEMA).first()
-    before = last["clock"] if last else None
-    now = max((t for t in (before, batch.agg(F.max(utc_micros("recv_time"))).first()[0]) if t is not None), default=None)
-    write_batch(spark.createDataFrame([(now,)], CLOCK_SCHEMA), clock_dir, batch_id)
-    return before, now
-
-
-CLOCK_SCHEMA = "clock bigint"
 PARTIAL_SCHEMA = "brand_id bigint, window_start timestamp, views bigint, window_date date, batch_id int"
-HOURLY_SCHEMA = "brand_id bigint, window_start timestamp, views bigint, late_views bigint"
 
 
 def _hour_start(ts: str) -> Column:
@@ -67,7 +57,7 @@ def hourly_views(spark: SparkSession, source_dir: str, root: str, glob: str = "u
         return utc_micros(window_start) + F.lit(MICROS_PER_HOUR + grace)
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        before, clock = _advance_clock(spark, batch, clock_dir, batch_id)
+        before, clock = advance_clock(spark, batch, clock_dir, batch_id)
         views = batch.filter(is_action(ACTION_VIEW) & F.col("brand_id").isNotNull())
         rows = views.withColumn("window_start", _hour_start("event_time"))
         rows = rows.withColumn("on_time", utc_micros("recv_time") <= close_at()).cache()
@@ -77,16 +67,17 @@ def hourly_views(spark: SparkSession, source_dir: str, root: str, glob: str = "u
         rows.unpersist()
         if clock is None:
             return
+        window = ["brand_id", "window_start", "window_date"]
         partial = read_batches(spark, partial_dir, PARTIAL_SCHEMA).filter(F.col("batch_id") <= batch_id)
         if before is not None:
-            # Windows that closed by the previous clock were emitted then, unless first seen now.
+            # Windows that closed by the previous clock were emitted then, and change only by rows of this batch.
             still_open = F.timestamp_micros(F.lit(before - grace - MICROS_PER_HOUR))
-            partial = partial.filter((F.col("window_start") >= still_open) & (F.col("window_date") >= F.to_date(still_open))
-                                     | (F.col("batch_id") == batch_id))
-        done = read_batches(spark, closed_dir, HOURLY_SCHEMA + ", batch_id int").filter(F.col("batch_id") < batch_id)
+            emitted = F.col("window_start") < still_open
+            corrected = partial.filter(emitted & (F.col("batch_id") == batch_id)).select(*window)
+            partial = (partial.filter(~emitted & (F.col("window_date") >= F.to_date(still_open)))
+                       .unionByName(partial.join(corrected, window, "left_semi").select(*partial.columns)))
         closing = (partial.filter(close_at() < F.lit(clock))
-                   .groupBy("brand_id", "window_start").agg(F.sum("views").cast("long").alias("views"))
-                   .join(done.select("brand_id", "window_start"), ["brand_id", "window_start"], "left_anti"))
+                   .groupBy("brand_id", "window_start").agg(F.sum("views").cast("long").alias("views")))
         write_batch(closing.withColumn("late_views", F.lit(0).cast("long")), closed_dir, batch_id)
 
     query = (stream.writeStream.foreachBatch(process).option("checkpointLocation", f"{root}/checkpoint")
@@ -126,7 +117,7 @@ def daily_buyers(spark: SparkSession, source_dir: str, root: str, glob: str = "u
     grace = _micros(allowance)
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        _, clock = _advance_clock(spark, batch, clock_dir, batch_id)
+        _, clock = advance_clock(spark, batch, clock_dir, batch_id)
         purchases = batch.filter(is_action(ACTION_PURCHASE))
         rows = purchases.withColumn("event_date", utc_date("event_time")).withColumn(
             "on_time", utc_micros("recv_time") < day_end_micros("event_date") + F.lit(grace)).cache()

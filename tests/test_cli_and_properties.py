@@ -82,3 +82,20 @@ def test_set_and_count_laws(spark, a, b, docs):
     assert (tf.agg(F.sum("tf")).first()[0] or 0) == sum(len(w) for _, w in docs)
     moved = TX.term_frequency(corpus.repartition(3))
     assert sorted(tf.collect()) == sorted(moved.collect())
+
+
+def test_cli_writes_chunks_and_file_changes(spark, scratch):
+    docs = os.path.join(scratch, "chunked")
+    os.makedirs(docs)
+    for name in "abc":
+        with open(os.path.join(docs, name), "w", encoding="utf-8") as handle:
+            handle.write("w\n")
+    run_cli(spark, ["inverted-index", docs, f"{scratch}/chunks", "--chunk", "2"])
+    assert lines_of(f"{scratch}/chunks") == ["w\t<1,a> <1,b> ", "w\t<1,c> "]
+    for name, text in (("old", "1,ann,30,60\n2,bo,40,70\n"), ("new", "1,ann,31,60\n3,cy,20,50\n")):
+        with open(os.path.join(scratch, name), "w", encoding="utf-8") as handle:
+            handle.write(text)
+    run_cli(spark, ["file-changes", f"{scratch}/old", f"{scratch}/new", f"{scratch}/compared"])
+    changed = spark.read.parquet(f"{scratch}/compared/changes").collect()
+    assert sorted((row["id"], row["change"], row["old_age"], row["new_age"]) for row in changed) == [
+        (1, "changed", 30, 31), (2, "removed", 40, None), (3, "added", None, 20)]

@@ -11,11 +11,12 @@ from pyspark.sql import functions as F
 
 from dunlin.plans import commerce as Q
 from dunlin.plans import index as I
-from dunlin.sources.tables import LANDING_LINES_SCHEMA
+from dunlin.sources.tables import LANDING_LINES_SCHEMA, USER_LOG_SCHEMA
 from dunlin.streaming import closing
 from dunlin.streaming import index as SI
 from dunlin.streaming import ingest as SG
 from dunlin.streaming import rankings as SR
+from dunlin.streaming import reminders as SM
 from dunlin.streaming import windows as SW
 from dunlin.plans import warehouse as W
 from tests.oracle import assert_same_rows, duck, rows_of_spark
@@ -70,7 +71,40 @@ def test_hourly_views_match_sql(spark, odd_dir, landing, scratch):
     result = SW.hourly_views(spark, landing, f"{scratch}/hourly", max_files_per_trigger=1)
     assert_same_rows(result, duck(odd_dir), SW.STREAM_BRAND_VIEWS_HOURLY_SQL)
     emitted = spark.read.parquet(f"{scratch}/hourly/closed")
-    assert emitted.count() == emitted.select("brand_id", "window_start").distinct().count()
+    latest = emitted.groupBy("brand_id", "window_start").agg(F.max_by("views", "batch_id").alias("emitted"))
+    assert latest.join(result, ["brand_id", "window_start"]).where("emitted <> views").isEmpty()
+
+
+def view_at(event: str, received: str) -> dict:
+    """A made-up view row; times are of 11 November 2026."""
+    at = lambda time: dt.datetime.fromisoformat(f"2026-11-11T{time}:00+00:00")
+    return {"user_id": 1, "item_id": 1, "cat_id": 1, "merchant_id": 1, "brand_id": 5, "action": "0", "age_range": None, "gender": None,
+            "province": None, "event_time": at(event), "recv_time": at(received)}
+
+
+def test_corrected_count_is_emitted_again(spark, landing, scratch):
+    for number, row in enumerate([view_at("08:10", "08:20"), view_at("12:00", "12:00"), view_at("08:30", "09:00"), view_at("12:01", "12:05")], 1):
+        path = os.path.join(landing, f"user_log-{number}.parquet")
+        spark.createDataFrame([row], USER_LOG_SCHEMA).coalesce(1).write.parquet(path)
+        os.utime(path, (number, 1_000_000 + number))
+        SW.hourly_views(spark, landing, f"{scratch}/hourly", glob="user_log-*.parquet")
+    forget_last_commit(f"{scratch}/hourly/checkpoint")
+    SW.hourly_views(spark, landing, f"{scratch}/hourly", glob="user_log-*.parquet")
+    emitted = spark.read.parquet(f"{scratch}/hourly/closed").orderBy("batch_id").collect()
+    assert [(row["batch_id"], row["views"]) for row in emitted] == [(1, 1), (2, 2)]
+
+
+def test_each_reminder_is_sent_once(spark, odd_dir, landing, scratch):
+    table = pq.read_table(f"{odd_dir}/shopper_log.parquet").sort_by("recv_time")
+    pq.write_table(table, f"{scratch}/shopper_log.parquet")
+    args = (landing, f"{scratch}/reminders")
+    stage(spark, f"{scratch}/shopper_log.parquet", landing, "shopper_log", 5, 1, 3)
+    first = SM.cart_reminders(spark, *args, max_files_per_trigger=1).count()
+    stage(spark, f"{scratch}/shopper_log.parquet", landing, "shopper_log", 5, 4, 5)
+    forget_last_commit(f"{scratch}/reminders/checkpoint")
+    sent = SM.cart_reminders(spark, *args, max_files_per_trigger=1)
+    assert 0 < first < sent.count()
+    assert_same_rows(sent, duck(odd_dir), SM.STREAM_CART_REMINDERS_JOB_SQL)
 
 
 def test_daily_buyers_match_sql(spark, odd_dir, landing, scratch):
