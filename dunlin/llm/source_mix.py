@@ -5,7 +5,9 @@ number of copies of itself. Within a source the expected copies of its
 documents are summed up in order of size, one random offset is added, and a
 document is emitted once for every whole number that its share of the sum
 crosses. Neighbours in that order are alike in size, so the words taken come
-close to the target. No row depends on another's draw, and reruns agree.
+close to the target. What a few very long documents take above or below their
+share, the shorter ones, drawn after them with the same offset, make up for.
+Reruns agree.
 """
 
 from __future__ import annotations
@@ -19,7 +21,7 @@ from dunlin.sources.tables import table_path
 
 WEIGHTS = (5, 2, 1)
 MAX_COPIES = 3
-OFFSETS = 16  # seeded offsets that are tried per source; the one nearest its target is used
+LONG = 0.1  # share of its source's target above which a document is drawn before the others
 SEED = 17
 
 
@@ -69,18 +71,19 @@ def mix(df: DataFrame, key: str = "doc_id", source: str = "source", text: str =
     slim = staged(slim, "document-sizes")  # or the sort would count all words twice, to find its ranges
     rows = number_rows(slim, ["source"], ["size", "shuffled"], "place", "mix-order")
     targets = source_targets(rows.groupBy("source").agg(F.sum("size").alias("source_size")), weights, max_copies)
-    draws = [F.pmod(F.xxhash64(F.lit(seed), F.lit(k), "source"), F.lit(1 << 30)) / float(1 << 30)
-             for k in range(OFFSETS)]
+    offset = F.pmod(F.xxhash64(F.lit(seed), F.lit(0), "source"), F.lit(1 << 30)) / float(1 << 30)
     targets = targets.select(F.col("source").alias("of"), "source_size", "target", F.when(
         F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(0.0).alias("rate"))
     rows = rows.join(targets, same(F.col("source"), F.col("of"))).drop("of")
-    taken = [F.sum(copies_at(F.col("place"), F.col("rate"), draw, max_copies) * F.col("size")) for draw in draws]
-    tried = rows.groupBy("source").agg(F.max("target").alias("aim"), *[t.alias(f"taken_{k}") for k, t in enumerate(taken)])
-    nearest = F.array_min(F.array(*[F.struct(F.abs(F.col(f"taken_{k}") - F.col("aim")).alias("miss"), draw.alias("offset"))
-                                    for k, draw in enumerate(draws)]))["offset"]
-    tried = tried.select(F.col("source").alias("of"), nearest.alias("offset"))
-    copies = copies_at(F.col("place"), F.col("rate"), F.col("offset"), max_copies)
-    return rows.join(tried, same(F.col("source"), F.col("of"))).select(
+    rows = rows.withColumn("long", F.col("size") > F.col("target") * LONG)
+    long_copies = copies_at(F.col("place"), F.col("rate"), offset, max_copies)
+    short = rows.groupBy("source").agg(
+        (F.max("target") - F.sum(F.when(F.col("long"), long_copies * F.col("size")).otherwise(0))).alias("left"),
+        F.sum(F.when(F.col("long"), 0).otherwise(F.col("size"))).alias("short_size"))
+    short = short.select(F.col("source").alias("of"), F.when(F.col("short_size") > 0, F.greatest(
+        F.lit(0.0), F.least(F.col("left") / F.col("short_size"), F.lit(float(max_copies))))).otherwise(0.0).alias("short_rate"))
+    copies = copies_at(F.col("place"), F.when(F.col("long"), F.col("rate")).otherwise(F.col("short_rate")), offset, max_copies)
+    return rows.join(short, same(F.col("source"), F.col("of"))).select(
         F.col("key").alias(key), "size", "source_size", "target",
         F.when(F.col("size") > 0, copies).otherwise(0).alias("copies"), "key_hash", "text_hash")
 

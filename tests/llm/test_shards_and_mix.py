@@ -98,3 +98,17 @@ def test_mix_comes_near_its_targets_and_repeats_itself(spark):
     assert sorted(source_mix.mix(df.repartition(7)).collect()) == sorted(mixed)
     copies = {row["doc_id"]: row["copies"] for row in mixed if row["copies"]}
     assert Counter(row["doc_id"] for row in source_mix.mixed_rows(df).collect()) == copies
+
+
+def test_short_documents_make_up_for_long_ones(spark):
+    draw = random.Random(9)
+    sources = [f"s{i}" for i in range(12)]
+    rows = [(i, "w " * draw.randint(20, 60), sources[i % 12]) for i in range(1200)]
+    rows += [(1200 + i, "w " * 2000, source) for i, source in enumerate(sources)]  # up to nine tenths of a target
+    source = {i: s for i, _, s in rows}
+    for seed in (1, 2):
+        taken, target = Counter(), {}
+        for row in source_mix.mix(documents(spark, rows), seed=seed).collect():
+            taken[source[row["doc_id"]]] += row["copies"] * row["size"]
+            target[source[row["doc_id"]]] = row["target"]
+        assert taken == pytest.approx(target, rel=0.03)
