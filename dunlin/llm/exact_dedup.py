@@ -17,6 +17,8 @@ from dunlin.operators.numbering import free_names, same, staged
 from dunlin.sources.tables import table_path
 
 SUPPORT = 0.001  # share of all rows from which a digest counts as frequent
+LEAST_SUPPORT = 0.0001  # the smallest share that Spark's summary takes
+GROUP = 1_000_000  # rows of a digest from which it should count as frequent in a very large table
 
 
 def text_digest(text: str | Column) -> Column:
@@ -25,12 +27,19 @@ def text_digest(text: str | Column) -> Column:
     return F.sha2(F.regexp_replace(F.coalesce(text, F.lit("")), WHITE_SPACE, " "), 256)
 
 
-def frequent_winners(digests: DataFrame, digest: str, key: str, support: float = SUPPORT) -> DataFrame:
+def support_for(rows: int) -> float:
+    """Share of so many rows from which a digest counts as frequent."""
+    return min(SUPPORT, max(LEAST_SUPPORT, GROUP / max(rows, 1)))
+
+
+def frequent_winners(digests: DataFrame, digest: str, key: str, support: float | None = None) -> DataFrame:
     """Per frequent digest: ``digest``, ``keep_id`` (smallest key) and ``group_size``.
 
     The summary may name digests that are rarer, and these are counted too;
-    it holds at most ``1 / support`` digests, whatever the input.
+    it holds at most ``1 / support`` digests, whatever the input. Unless given,
+    ``support`` follows from the number of rows.
     """
+    support = support or support_for(digests.count())
     names = digests.stat.freqItems([digest], support).first()[0] or []
     return (digests.where(F.col(digest).isin([n for n in names if n is not None]))
             .groupBy(F.col(digest).alias("digest"))
@@ -38,7 +47,7 @@ def frequent_winners(digests: DataFrame, digest: str, key: str, support: float =
 
 
 def duplicate_report(df: DataFrame, key: str = "doc_id", text: str = "text",
-                     support: float = SUPPORT) -> DataFrame:
+                     support: float | None = None) -> DataFrame:
     """One row per input row: its key, the key that stays, the group's size, and the verdict.
 
     Of equal texts the row with the smallest key stays; null keys lose to all
@@ -62,7 +71,7 @@ def duplicate_report(df: DataFrame, key: str = "doc_id", text: str = "text",
 
 
 def drop_duplicates(df: DataFrame, key: str = "doc_id", text: str = "text",
-                    support: float = SUPPORT) -> DataFrame:
+                    support: float | None = None) -> DataFrame:
     """The rows that stay, with all their columns.
 
     Copies of frequent texts go before the shuffle, so no group of whole texts

@@ -13,6 +13,7 @@ not all pairs of them.
 from __future__ import annotations
 
 import random
+from itertools import islice
 
 import numpy as np
 import pandas as pd
@@ -30,6 +31,7 @@ BITS = 64
 SHINGLE = 3  # words
 DISTANCE = 3  # bits
 SEED = 42
+PART = 1 << 16  # hashes whose bits are added up at a time
 BUCKET = 1024  # fingerprints that one task compares with one another
 
 
@@ -42,11 +44,13 @@ def fingerprint_text(text: str | None, shingle: int = SHINGLE) -> int:
     words = (text or "").encode().lower().split()
     if not words:
         return 0
-    rows = zip(*(words[i:] for i in range(shingle))) if len(words) >= shingle else [words]
-    hashes = np.array([xxhash.xxh64_intdigest(b" ".join(row), SEED) for row in rows], "<u8")
-    bits = np.unpackbits(hashes.view(np.uint8).reshape(-1, 8), axis=1, bitorder="little")
-    most = 2 * bits.sum(axis=0, dtype=np.int64) > len(hashes)
-    return int(np.packbits(most, bitorder="little").view("<i8")[0])
+    rows = zip(*(islice(words, i, None) for i in range(shingle))) if len(words) >= shingle else [words]
+    hashes = np.fromiter((xxhash.xxh64_intdigest(b" ".join(row), SEED) for row in rows), "<u8")
+    ones = np.zeros(BITS, np.int64)
+    for at in range(0, len(hashes), PART):
+        octets = hashes[at:at + PART].view(np.uint8).reshape(-1, 8)
+        ones += np.unpackbits(octets, axis=1, bitorder="little").sum(axis=0, dtype=np.int64)
+    return int(np.packbits(2 * ones > len(hashes), bitorder="little").view("<i8")[0])
 
 
 def fingerprints(text: str, shingle: int = SHINGLE) -> Column:
