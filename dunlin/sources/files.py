@@ -23,6 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from dunlin.operators.numbering import number_rows
 from dunlin.sources.matrices import ParsedCells, parse_cells
 from dunlin.sources.text_sinks import delimited, write_lines
 
@@ -46,15 +47,18 @@ def _file_name() -> F.Column:
 def read_relation_lines(spark: SparkSession, files: Mapping[str, str]) -> DataFrame:
     """Raw lines of relation files, ``{rel: path}``, as ``(line_id, rel, line)``.
 
-    ``line_id`` increases with the position of a line in its file as Spark
-    reads it (one split per file below the split size).
+    ``line_id`` counts the lines from 0 in the order of file paths and, within
+    a file, of position. So where ``path`` is a folder of files, later names come later.
     """
-    frames = [spark.read.text(path, lineSep="\n").select(F.lit(rel).alias("rel"), F.col("value").alias("line"))
-              for rel, path in files.items()]
+    frames = [spark.read.text(path, lineSep="\n").select(
+        F.lit(rel).alias("rel"), F.col("value").alias("line"), F.col("_metadata.file_path").alias("file"),
+        F.col("_metadata.file_block_start").alias("block")) for rel, path in files.items()]
     lines = frames[0]
     for frame in frames[1:]:
         lines = lines.unionByName(frame)
-    return lines.select(F.monotonically_increasing_id().alias("line_id"), "rel", "line")
+    # Spark reads large files first, but the lines of a block one after another.
+    lines = lines.withColumn("place", F.monotonically_increasing_id())
+    return number_rows(lines, [], ["file", "block", "place"], "line_id", "relation-lines").select("line_id", "rel", "line")
 
 
 def read_documents(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:

@@ -74,6 +74,16 @@ def test_strict_merge_rejects_unmatched_and_latest_wins(spark, scratch):
                        unmatched="error").collect()
 
 
+def test_lines_of_a_folder_follow_the_names_of_its_files(spark, scratch):
+    folder = os.path.join(scratch, "Ra.txt")
+    os.mkdir(folder)
+    write(folder, "b", "".join(f"{i},later,20,60\n" for i in range(50)))  # Spark reads larger files first
+    write(folder, "a", "".join(f"{i},earlier,20,60\n" for i in range(9)))
+    lines = sorted(files.read_relation_lines(spark, {"Ra": folder}).collect())
+    assert [row.line_id for row in lines] == list(range(59))
+    assert [row.line.split(",")[:2] for row in lines] == [[str(i), "earlier"] for i in range(9)] + [[str(i), "later"] for i in range(50)]
+
+
 def test_malformed_lines_are_quarantined(spark, scratch):
     # Deliberately broken lines, made up for the test.
     text = "1,ann,18,50\n\n 2,bo,17,60\n3,cy,,55\n4;di;20;58\n5,ed,18,60,extra\n99999999999999999999,x,1,2\n6,fy,-3,40\n"
