@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dunlin.operators import commerce, ml
+from dunlin.operators.numbering import staged
 from dunlin.session import checkpoint_root, run_folder
 from dunlin.sources.tables import read_table
 from dunlin.sources.text_sinks import delimited, write_lines
@@ -54,17 +55,18 @@ GROUP BY merchant_id"""
 
 
 class Prepared:
-    """Split, fitted feature encoder and encoded train/test rows, materialized once."""
+    """Split and fitted feature encoder, with the training rows counted per feature vector: all (``pairs``), or those kept at each ratio."""
 
-    def __init__(self, spark: SparkSession, tables_dir: str, seed: int = ml.SPLIT_SEED):
+    def __init__(self, spark: SparkSession, tables_dir: str, seed: int = ml.SPLIT_SEED, ratios=()):
         checkpoint_root(spark)
-        split = train_test_split(spark, tables_dir, seed)
+        split = staged(train_test_split(spark, tables_dir, seed), "split-pairs")
         train = split.filter(F.col("split") == "train").drop("split")
-        test = split.filter(F.col("split") == "test").drop("split")
+        self.test = split.filter(F.col("split") == "test").drop("split")
         self.encoder = ml.fit_features(train)
-        self.train = self.encoder.transform(train).checkpoint()
-        self.test = self.encoder.transform(test).checkpoint()
-        self.counts = ml.class_counts(self.train)
+        self.kept = {ratio: f"kept_{place}" for place, ratio in enumerate(ratios)}
+        counts = ml.class_counts(train) if ratios else None
+        self.train = ml.feature_groups(self.encoder, train, {"pairs": F.lit(True)} | {
+            name: ml.kept_at_ratio(ratio, counts) for ratio, name in self.kept.items()})
 
 
 def _save(model: PipelineModel, path: str, mode: str) -> None:
@@ -75,8 +77,8 @@ def _save(model: PipelineModel, path: str, mode: str) -> None:
 def _single_model(spark: SparkSession, tables_dir: str, algorithm: str,
                   model_dir: str | None, mode: str = "error") -> DataFrame:
     prep = Prepared(spark, tables_dir)
-    model = ml.fit(prep.train, algorithm)
-    predictions = ml.predict(model, prep.test)
+    model = ml.fit(prep.train, algorithm, weight="pairs")
+    predictions = ml.predict(model, prep.encoder.transform(prep.test))
     target = (model_dir or run_folder(spark, f"{algorithm}_model")).rstrip("/")
     _save(PipelineModel(stages=[*prep.encoder.stages, model]), target, mode)
     report = ml.accuracy_report(predictions).select(F.lit(algorithm).alias("algorithm"), "*")
@@ -114,7 +116,7 @@ def random_forest_repeat_model(spark: SparkSession, tables_dir: str, model_dir:
 def holdout_accuracy(spark: SparkSession, tables_dir: str, algorithm: str = "logistic") -> DataFrame:
     """Test accuracy of one trained classifier beside the test majority share."""
     prep = Prepared(spark, tables_dir)
-    predictions = ml.predict(ml.fit(prep.train, algorithm), prep.test)
+    predictions = ml.predict(ml.fit(prep.train, algorithm, weight="pairs"), prep.encoder.transform(prep.test))
     return ml.accuracy_report(predictions).select(F.lit(algorithm).alias("algorithm"), "*")
 
 
@@ -137,15 +139,18 @@ def buyer_features(spark: SparkSession, tables_dir: str) -> DataFrame:
                           slots.alias("feature_slots"), F.lit(sum(sizes)).alias("feature_width"))
 
 
-def _sweep(prep: Prepared, algorithms, ratios, workers: int = 4):
-    settings = [(a, r) for a in algorithms for r in ratios]
+def _sweep(prep: Prepared, algorithms, workers: int = 4):
+    # Ratio by ratio, so that fits which run at the same time are of different algorithms.
+    settings = [(a, r) for r in prep.kept for a in algorithms]
+    test = ml.feature_groups(prep.encoder, prep.test, {"pairs": F.lit(True)})
 
     def run(setting):
         algorithm, ratio = setting
-        train = ml.resample_class_ratio(prep.train, ratio, counts=prep.counts)
-        rows = train.count()
-        model = ml.fit(train, algorithm)
-        report = ml.accuracy_report(ml.predict(model, prep.test)).first()
+        kept = prep.kept[ratio]
+        train = prep.train.filter(F.col(kept) > 0)
+        rows = train.agg(F.sum(kept)).first()[0] or 0
+        model = ml.fit(train, algorithm, weight=kept)
+        report = ml.accuracy_report(ml.predict(model, test), weight="pairs").first()
         return algorithm, float(ratio), rows, float(report["accuracy"]), float(report["majority_share"]), model
 
     with ThreadPoolExecutor(max_workers=workers) as pool:
@@ -162,7 +167,7 @@ def class_ratio_sweep(spark: SparkSession, tables_dir: str, algorithms=ml.ALGORI
     Encoding and splitting happen once; every model reuses them. Fits run a
     few at a time as concurrent Spark jobs.
     """
-    results = _sweep(Prepared(spark, tables_dir), algorithms, ratios)
+    results = _sweep(Prepared(spark, tables_dir, ratios=ratios), algorithms)
     return spark.createDataFrame([r[:5] for r in results], SWEEP_SCHEMA)
 
 
@@ -175,8 +180,8 @@ def repeat_buyer_job(spark: SparkSession, tables_dir: str, out_dir: str | None =
     ``user_id,merchant_id,prediction``) and ``model`` (the chosen pipeline).
     """
     root = (out_dir or run_folder(spark, "repeat_buyer_job")).rstrip("/")
-    prep = Prepared(spark, tables_dir)
-    results = _sweep(prep, ml.ALGORITHMS, ml.SWEEP_RATIOS)
+    prep = Prepared(spark, tables_dir, ratios=ml.SWEEP_RATIOS)
+    results = _sweep(prep, ml.ALGORITHMS)
     order = {a: k for k, a in enumerate(ml.ALGORITHMS)}
     best = max(results, key=lambda r: (r[3], -order[r[0]], -r[1]))
     log.info("chosen model: %s at ratio %.1f, test accuracy %.4f (majority share %.4f)", *best[:2], best[3], best[4])

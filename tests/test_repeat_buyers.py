@@ -66,6 +66,21 @@ def test_classifiers_learn(learnable, algorithm):
     assert report["accuracy"] >= 0.95
 
 
+def test_classifiers_read_counted_groups_of_equal_pairs(spark, scratch):
+    # Made-up pairs: 6,000 users, 12 different feature vectors.
+    rows = spark.range(6000).select(
+        F.col("id").alias("user_id"), (F.col("id") % 3).cast("int").alias("age_range"), (F.col("id") % 2).cast("int").alias("gender"),
+        (F.col("id") % 4).alias("merchant_id"), (F.col("id") % 7 == 0).cast("int").alias("label"))
+    rows.write.parquet(f"{scratch}/repeat_train.parquet")
+    prep = R.Prepared(spark, scratch, ratios=(0.1, 1.0))
+    train = R.train_test_split(spark, scratch).filter("split = 'train'")
+    assert prep.train.count() == 24  # each vector with either label
+    assert prep.train.agg(F.sum("pairs")).first()[0] == train.count()
+    for ratio, kept in prep.kept.items():
+        assert prep.train.agg(F.sum(kept)).first()[0] == R.resample_class_ratio(spark, scratch, ratio).count()
+    assert ml.fit(prep.train, "random_forest", weight="pairs").numFeatures == 3
+
+
 @pytest.mark.parametrize("query", [R.logistic_repeat_model, R.naive_bayes_repeat_model])
 def test_model_queries_beat_majority(spark, sf001, scratch, query):
     predictions = query(spark, sf001, model_dir=f"{scratch}/model")
