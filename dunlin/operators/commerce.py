@@ -30,6 +30,9 @@ UTC = dt.timezone.utc
 SALE_DAY = dt.date(2026, 11, 11)
 # A row is late when it was received more than this long after its event.
 LATE_AFTER = dt.timedelta(hours=2)
+# Of products bought by the same user: how many one part holds, and how many pairs one task makes.
+PRODUCTS_PER_PART = 1000
+PAIRS_PER_TASK = 4_000_000
 
 
 def count_if(cond: Column) -> Column:
@@ -223,17 +226,40 @@ def user_sessions(log: DataFrame, quiet: str = "30 minutes") -> DataFrame:
 def bought_together(log: DataFrame, k: int = 10) -> DataFrame:
     """Per product, the ``k`` others that most of its buyers bought too.
 
-    Every pair of a user's products is counted once and then read both ways.
+    Pairs are counted among products with several buyers only, and kept if they have several
+    buyers themselves. A pair with one buyer can only be listed if it is among that buyer's
+    lowest products, so these few are added without counting.
     """
-    bought = purchases(log).select("user_id", "item_id").distinct()
-    other = bought.select("user_id", F.col("item_id").alias("other_item_id"))
-    pairs = (bought.join(other, "user_id").filter("item_id < other_item_id")
-             .groupBy("item_id", "other_item_id").agg(F.count("*").alias("buyers")))
+    bought = staged(purchases(log).select("user_id", "item_id").dropna().distinct(), "bought")
+    several = bought.groupBy("item_id").agg(F.count("*").alias("buyers")).filter("buyers > 1")
+    counted = _pair_buyers(bought.join(several, "item_id", "left_semi")).filter("buyers > 1")
     ways = F.array(F.struct("item_id", "other_item_id"), F.struct(F.col("other_item_id").alias("item_id"), F.col("item_id").alias("other_item_id")))
-    both = pairs.select(F.explode(ways).alias("way"), "buyers").select("way.*", "buyers")
+    counted = staged(counted.select(F.explode(ways).alias("way"), "buyers").select("way.*", "buyers"), "bought-together")
+    complete = counted.groupBy("item_id").agg(F.count("*").alias("others")).filter(F.col("others") >= k)
+    lowest = top_k(bought, ["user_id"], [F.asc("item_id")], k + 1).select("user_id", F.col("item_id").alias("other_item_id"))
+    once = (bought.join(complete, "item_id", "left_anti").join(lowest, "user_id").filter("item_id <> other_item_id")
+            .select("item_id", "other_item_id", F.lit(1).cast("long").alias("buyers")))
+    both = counted.unionByName(once).groupBy("item_id", "other_item_id").agg(F.max("buyers").alias("buyers"))
     return top_k(both, ["item_id"], [F.desc("buyers"), F.asc("other_item_id")], k).select("item_id", "rank", "other_item_id", "buyers")
 
 
+def _pair_buyers(bought: DataFrame) -> DataFrame:
+    """How many users bought both products of each pair, the lower id first.
+
+    The pairs of a user with many products are made by several tasks: each takes a
+    part of the products and pairs it with all of them.
+    """
+    sizes = bought.groupBy("user_id").agg(F.count("*").alias("products")).filter("products > 1")
+    pairs = sizes.agg(F.sum(F.col("products") * F.col("products"))).first()[0] or 0
+    tasks = pairs // PAIRS_PER_TASK + 1
+    parts = F.ceil(F.col("products") / PRODUCTS_PER_PART).cast("int")
+    rows = bought.join(sizes.select("user_id", parts.alias("parts")), "user_id")
+    left = rows.select("user_id", "item_id", F.pmod(F.hash("item_id"), "parts").alias("part"))
+    right = rows.select("user_id", F.col("item_id").alias("other_item_id"), F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part"))
+    return (left.repartition(tasks, "user_id", "part").join(right.repartition(tasks, "user_id", "part"), ["user_id", "part"])
+            .filter("item_id < other_item_id").groupBy("item_id", "other_item_id").agg(F.count("*").alias("buyers")))
+
+
 def pair_behaviour(pairs: DataFrame, log: DataFrame) -> DataFrame:
     """Add to each (``user_id``, ``merchant_id``) what the log tells of the user there, of the user, and of the merchant.
 
