@@ -78,7 +78,8 @@ def _single_model(spark: SparkSession, tables_dir: str, algorithm: str,
                   model_dir: str | None, mode: str = "error") -> DataFrame:
     prep = Prepared(spark, tables_dir)
     model = ml.fit(prep.train, algorithm, weight="pairs")
-    predictions = ml.predict(model, prep.encoder.transform(prep.test))
+    predictions = staged(ml.predict(model, prep.encoder.transform(prep.test))
+                         .select("user_id", "merchant_id", "label", "prediction"), "predictions")
     target = (model_dir or run_folder(spark, f"{algorithm}_model")).rstrip("/")
     _save(PipelineModel(stages=[*prep.encoder.stages, model]), target, mode)
     report = ml.accuracy_report(predictions).select(F.lit(algorithm).alias("algorithm"), "*")
@@ -86,7 +87,7 @@ def _single_model(spark: SparkSession, tables_dir: str, algorithm: str,
     row = report.first()
     log.info("%s: test accuracy %.4f, majority share %.4f over %d rows",
              algorithm, row["accuracy"] or 0.0, row["majority_share"] or 0.0, row["rows"])
-    return predictions.select("user_id", "merchant_id", "label", "prediction")
+    return predictions
 
 
 def logistic_repeat_model(spark: SparkSession, tables_dir: str, model_dir: str | None = None,
