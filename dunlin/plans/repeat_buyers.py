@@ -190,7 +190,7 @@ def repeat_buyer_job(spark: SparkSession, tables_dir: str, out_dir: str | None =
     chosen = PipelineModel(stages=[*prep.encoder.stages, best[5]])
     _save(chosen, f"{root}/model", mode)
     candidates = read_table(spark, tables_dir, "repeat_candidates").distinct()
-    scored = ml.predict_repeat_buyers(chosen, candidates.select("user_id", "merchant_id", "age_range", "gender"))
+    scored = staged(ml.predict_repeat_buyers(chosen, candidates.select("user_id", "merchant_id", "age_range", "gender")), "scored")
     write_lines(scored, delimited("user_id", "merchant_id", "prediction"), f"{root}/predictions",
                 ["user_id", "merchant_id"], mode)
     return scored
