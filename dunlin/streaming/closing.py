@@ -68,7 +68,11 @@ def closed_windows(spark: SparkSession, source_dir: str, root: str, glob: str =
     added_dir, clock_dir, emitted_dir = (f"{root}/{part}" for part in ("added", "clock", "emitted"))
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        log = parse_log_lines(batch).filter(~F.col("malformed"))
+        # A file may be read by one task only, so its lines are dealt out before they are parsed, once for clock and windows.
+        # Malformed ones are dropped after that: Spark would move the filter, and the parsing with it, before the dealing.
+        parsed = parse_log_lines(batch.repartition(spark.sparkContext.defaultParallelism)).select(
+            "user_id", "brand_id", "action", "event_time", "recv_time", "malformed").cache()
+        log = parsed.filter(~F.col("malformed"))
         previous = read_batch(spark, clock_dir, batch_id - 1, CLOCK_SCHEMA).first()
         before = previous["clock"] if previous else None
         landed_at = batch.agg(F.max("landed_at")).first()[0]
@@ -76,6 +80,7 @@ def closed_windows(spark: SparkSession, source_dir: str, root: str, glob: str =
         clock = max((t for t in (before, latest) if t is not None), default=None)
         write_batch(spark.createDataFrame([(landed_at, before, clock)], CLOCK_SCHEMA), clock_dir, batch_id)
         write_batch(_window_rows(log, allowance).withColumn("window_date", utc_date("window_start")), added_dir, batch_id, ("window_date",))
+        parsed.unpersist()
         added = read_batches(spark, added_dir, ADDED_SCHEMA).filter((F.col("batch_id") <= batch_id) & (F.col("last_on_time") < F.lit(clock)))
         if before is not None:  # the date lets Spark skip the folders of windows closed long ago
             oldest = F.to_date(F.timestamp_micros(F.lit(before))) - (allowance.days + 2)

@@ -234,3 +234,12 @@ def test_windows_are_emitted_once_as_they_stood_when_they_closed(spark, landing,
     assert set(last) == {
         ("hour", 7, hour(8), hour(2, 11), 3, 4, 1), ("hour", 7, hour(7), hour(1, 11), 0, 1, 0),
         ("day", None, hour(0), None, None, 1, 0)}
+
+
+def test_lines_of_one_file_are_parsed_once_by_many_tasks(spark, landing, scratch, monkeypatch):
+    parts = []
+    parse = closing.parse_log_lines
+    monkeypatch.setattr(closing, "parse_log_lines", lambda lines: parts.append(lines.rdd.getNumPartitions()) or parse(lines))
+    land(spark, landing, 1, [(user, "0", "10 08:10", "10 08:11") for user in range(50)])
+    closing.closed_windows(spark, landing, f"{scratch}/state")
+    assert parts == [spark.sparkContext.defaultParallelism]
