phrase_search_job: store the index as sorted places, not nested lists

Symptom: Building the search index for phrase_search_job spilled to disk, as each task held lists of all places of all terms of its documents.
Evidence: Over 44 million tokens on 6 cores with 3 GB, 4949 MB were spilled to disk, 2186 MB of it where places were gathered into lists. Places were then shuffled three more times, and one task held up to 436 MB.
Fix: Every place of a term is now a row. Lines are shuffled as text, places once by term and block of documents, by a number of tasks that grows with the tokens. A phrase search reads only the rows of its own words.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1050 -> 513 s, shuffle 5.62 -> 1.53 GB, spill 0.52 -> 0.00 GB, read 1.97 -> 0.65 GB, longest task 29 -> 5 s, peak JVM execution memory of a task 372 -> 168 MB; at 6 GB of input CPU 5059 -> 1985 s, shuffle 33.24 -> 9.81 GB, spill 12.98 -> 0.00 GB, read 12.06 -> 4.06 GB, longest task 36 -> 8 s, peak JVM execution memory of a task 974 -> 570 MB; with hot keys, at 1 GB of input CPU 1150 -> 506 s, shuffle 5.62 -> 1.53 GB, spill 0.52 -> 0.00 GB, read 1.97 -> 0.65 GB, longest task 35 -> 5 s, peak JVM execution memory of a task 372 -> 168 MB.

@@ -1,12 +1,12 @@
 """A stored text index that answers phrases and ranked searches without the corpus.
 
 Documents are numbered by length and cut into blocks of equal number. The index
-holds, per term and block, the documents with the term and its places in them,
-and beside that the best score any of these can get from the term. Per term it
-also keeps the tenth best score in the whole corpus. A ranked search first adds
-up the best scores of its terms in each block. The most promising blocks, and the
-tenth best score of each single term, tell what the tenth document reaches at
-least. A block that stays below that is never read.
+holds every place of every term, one row each and sorted by term, so that no row
+or task grows with a frequent term. Beside that it keeps the best score that each
+term gives any document of a block, and per term the tenth best score in the whole
+corpus. A ranked search first adds up the best scores of its terms in each block.
+The most promising blocks, and the tenth best score of each single term, tell what
+the tenth document reaches at least. A block that stays below that is never read.
 """
 
 from __future__ import annotations
@@ -24,75 +24,92 @@ BEST = 10  # documents that a ranked search returns
 BLOCK = 256  # documents
 TRIED = 2  # blocks per query that are read to find how good the tenth document is at least
 ROUNDING = 0.000001  # scores are compared after rounding
+TOKENS_PER_TASK = 1_000_000  # that one task sorts, about 100 MB
 
 
-def placed_tokens(corpus: DataFrame) -> DataFrame:
-    """Every token with its place in its document, from 0, and its line: (doc, term, at, line)."""
+def placed_tokens(corpus: DataFrame, documents: DataFrame, tasks: int) -> DataFrame:
+    """Every token with its place in its document, from 0, and its line: (term, block, number, length, at, line).
+
+    Lines are brought together and sorted as text, which is much smaller than their tokens.
+    """
     before = Window.partitionBy("doc").orderBy("line_no").rowsBetween(Window.unboundedPreceding, -1)
-    lines = corpus.select("doc", "line_no", tokens("text").alias("found"))
-    lines = lines.withColumn("begin", F.coalesce(F.sum(F.size("found")).over(before), F.lit(0)))
-    return lines.select("doc", "line_no", "begin", F.posexplode("found").alias("i", "term")).select(
-        "doc", "term", (F.col("begin") + F.col("i")).cast("int").alias("at"), F.col("line_no").alias("line"))
+    lines = corpus.select("doc", "line_no", "text").repartition(tasks, "doc").sortWithinPartitions("doc", "line_no")
+    lines = lines.select("doc", "line_no", tokens("text").alias("found"))
+    lines = lines.withColumn("begin", F.coalesce(F.sum(F.size("found")).over(before), F.lit(0))).join(documents, "doc")
+    return lines.select("block", "number", "length", "line_no", "begin", F.posexplode("found").alias("i", "term")).select(
+        "term", "block", "number", "length", (F.col("begin") + F.col("i")).cast("int").alias("at"), F.col("line_no").alias("line"))
+
+
+def term_rarity(documents: Column, df: Column) -> Column:
+    """How much a term counts: more if few documents have it."""
+    return F.ln(1 + (documents - df + 0.5) / (df + 0.5))
 
 
-def term_score(documents: Column, df: Column, tf: Column, length: Column, mean: Column) -> Column:
-    """What a term adds to a document's score: rare terms and short documents count more."""
-    rarity = F.ln(1 + (documents - df + 0.5) / (df + 0.5))
-    return rarity * 2.2 * tf / (tf + 0.3 + 0.9 * length / mean)
+def term_score(tf: Column, length: Column, mean: Column) -> Column:
+    """What a term adds to a document's score, times its rarity: short documents count more."""
+    return 2.2 * tf / (tf + 0.3 + 0.9 * length / mean)
 
 
 def store_index(corpus: DataFrame, folder: str, block: int = BLOCK) -> None:
     """Write the index of a corpus (doc, line_no, text) to a new folder.
 
-    ``chunks`` has the documents of each term and block with the term's places
-    there, ``blocks`` the best score of each chunk, and ``terms`` the tenth best
-    score of each term.
+    ``documents`` has the number of each document, and ``places`` every place of
+    each term; the first one in a document has the term's score there. ``chunks``
+    has the best score per term and block. These scores are still to be multiplied
+    by the term's rarity, which ``terms`` has with the tenth best score of each term.
     """
     spark = corpus.sparkSession
     lengths = corpus.groupBy("doc").agg(F.coalesce(F.sum(F.size(tokens("text"))), F.lit(0)).alias("length"))
-    numbered = staged(number_rows(lengths, [], ["length", "doc"], "number", "document-lengths"), "numbered-documents")
-    totals = numbered.agg(F.count("*").cast("double").alias("documents"), F.avg("length").alias("mean")).first()
-    docs = numbered.select("doc", "length", F.floor(F.col("number") / block).alias("block"))
-    places = placed_tokens(corpus).groupBy("term", "doc").agg(F.array_sort(F.collect_list(F.struct("at", "line"))).alias("places"))
-    postings = staged(places.join(docs, "doc"), "postings")
-    df = postings.groupBy("term").agg(F.count("*").alias("df"))
-    score = term_score(F.lit(totals["documents"]), F.col("df"), F.size("places"), F.col("length"), F.lit(totals["mean"]))
-    scored = staged(postings.join(df, "term").select("term", "block", "doc", "places", score.alias("score")), "scored-postings")
-    chunks = scored.groupBy("term", "block").agg(
-        F.max("score").alias("best"), F.array_sort(F.collect_list(F.struct("doc", "score", "places"))).alias("found"))
-    chunks.repartitionByRange("term", "block").sortWithinPartitions("term", "block").write.parquet(f"{folder}/chunks")
-    stored = spark.read.parquet(f"{folder}/chunks")
-    stored.select("term", "block", "best").write.parquet(f"{folder}/blocks")
+    number_rows(lengths, [], ["length", "doc"], "number", "document-lengths").write.parquet(f"{folder}/documents")
+    documents = spark.read.parquet(f"{folder}/documents")
+    totals = documents.agg(F.count("*").cast("double").alias("documents"), F.avg("length").alias("mean"), F.sum("length").alias("tokens")).first()
+    tasks = (totals["tokens"] or 0) // TOKENS_PER_TASK + 1
+
+    placed = placed_tokens(corpus, documents.withColumn("block", F.floor(F.col("number") / block)), tasks)
+    in_document = Window.partitionBy("term", "block", "number").orderBy("at")
+    tf = F.count("*").over(in_document.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
+    places = placed.repartition(tasks, "term", "block").select(
+        "term", "block", "number", "length", "at", "line", tf.alias("tf"), F.row_number().over(in_document).alias("nth"))
+    score = F.when(F.col("nth") == 1, term_score(F.col("tf"), F.col("length"), F.lit(totals["mean"])))
+    places.select("term", "block", "number", "at", "line", score.alias("score")).write.parquet(f"{folder}/places")
+
+    scored = spark.read.parquet(f"{folder}/places").where("score IS NOT NULL")
+    scored.groupBy("term", "block").agg(F.max("score").alias("best"), F.count("*").alias("found")).write.parquet(f"{folder}/chunks")
+    df = spark.read.parquet(f"{folder}/chunks").groupBy("term").agg(F.sum("found").alias("df"))
     tenth = top_k(scored.select("term", "score"), ["term"], [F.desc("score")], BEST).where(F.col("rank") == BEST)
-    tenth.select("term", F.col("score").alias("tenth")).write.parquet(f"{folder}/terms")
+    rarity = term_rarity(F.lit(totals["documents"]), F.col("df"))
+    df.join(tenth, "term", "left").select("term", rarity.alias("rarity"), (rarity * F.col("score")).alias("tenth")).write.parquet(f"{folder}/terms")
 
 
 def block_scores(spark: SparkSession, folder: str, blocks: DataFrame) -> DataFrame:
-    """(query, doc, score) for the documents of some blocks (query, term, block)."""
-    chunks = spark.read.parquet(f"{folder}/chunks").select("term", "block", "found.doc", "found.score")
-    found = blocks.join(chunks, ["term", "block"]).select("query", F.explode(F.arrays_zip("doc", "score")).alias("d"))
-    return found.groupBy("query", "d.doc").agg(F.round(F.sum("d.score"), 6).alias("score"))
+    """(query, number, score) for the documents of some blocks (query, term, rarity, block)."""
+    scored = spark.read.parquet(f"{folder}/places").where("score IS NOT NULL").select("term", "block", "number", "score")
+    found = blocks.join(scored, ["term", "block"])
+    return found.groupBy("query", "number").agg(F.round(F.sum(F.col("rarity") * F.col("score")), 6).alias("score"))
 
 
 def needed_blocks(spark: SparkSession, folder: str, queries: Sequence[str]) -> DataFrame:
-    """The chunks that can hold one of a query's best documents: (query, term, block)."""
+    """The chunks that can hold one of a query's best documents: (query, term, rarity, block)."""
     asked = spark.createDataFrame([(q,) for q in dict.fromkeys(queries)], "query string")
     asked = asked.select("query", F.explode(F.array_distinct(tokens("query"))).alias("term"))
-    blocks = staged(asked.join(spark.read.parquet(f"{folder}/blocks"), "term"), "asked-blocks")
+    asked = asked.join(spark.read.parquet(f"{folder}/terms"), "term")
+    blocks = asked.join(spark.read.parquet(f"{folder}/chunks"), "term")
+    blocks = staged(blocks.select("query", "term", "rarity", "block", (F.col("rarity") * F.col("best")).alias("best")), "asked-blocks")
     reach = blocks.groupBy("query", "block").agg(F.sum("best").alias("most"))
     # Two bounds that ten documents reach: the tenth best of any one term, and of the most promising blocks.
-    single = asked.join(spark.read.parquet(f"{folder}/terms"), "term").select("query", F.col("tenth").alias("least"))
+    single = asked.select("query", F.col("tenth").alias("least"))
     tried = top_k(reach, ["query"], [F.desc("most"), F.asc("block")], TRIED).select("query", "block")
     tried = block_scores(spark, folder, blocks.join(tried, ["query", "block"]))
     tenth = top_k(tried, ["query"], [F.desc("score")], BEST).where(F.col("rank") == BEST).select("query", F.col("score").alias("least"))
     least = single.unionByName(tenth).groupBy("query").agg(F.max("least").alias("least"))
     reach = reach.join(least, "query", "left").where(F.col("least").isNull() | (F.col("most") >= F.col("least") - ROUNDING))
-    return blocks.select("query", "term", "block").join(reach.select("query", "block"), ["query", "block"])
+    return blocks.select("query", "term", "rarity", "block").join(reach.select("query", "block"), ["query", "block"])
 
 
 def ranked_search(spark: SparkSession, folder: str, queries: Sequence[str]) -> DataFrame:
     """The ten best documents of each query: (query, rank, doc, score); ties go by document name."""
     scores = block_scores(spark, folder, needed_blocks(spark, folder, queries))
+    scores = scores.join(spark.read.parquet(f"{folder}/documents").select("number", "doc"), "number")
     return top_k(scores, ["query"], [F.desc("score"), F.asc("doc")], BEST).select("query", "rank", "doc", "score")
 
 
@@ -103,14 +120,12 @@ def phrase_search(spark: SparkSession, folder: str, phrases: Sequence[str]) -> D
     """
     asked = spark.createDataFrame([(p,) for p in dict.fromkeys(phrases)], "phrase string")
     asked = asked.select("phrase", F.size(tokens("phrase")).alias("words"), F.posexplode(tokens("phrase")).alias("i", "term"))
-    found = asked.join(spark.read.parquet(f"{folder}/chunks").select("term", "found"), "term")
-    found = found.select("phrase", "words", "i", F.explode("found").alias("d"))
-    starts = F.transform("d.places", lambda place: place["at"] - F.col("i"))
-    first = F.when(F.col("i") == 0, F.col("d.places"))
-    both = found.groupBy("phrase", "words", "d.doc").agg(
-        F.collect_list(F.struct(starts.alias("starts"))).alias("words_at"), F.first(first, ignorenulls=True).alias("begins"))
-    both = both.where(F.size("words_at") == F.col("words"))
-    common = F.reduce("words_at", F.col("words_at")[0]["starts"], lambda all_words, word: F.array_intersect(all_words, word["starts"]))
-    both = both.withColumn("common", common).where(F.size("common") > 0)
-    line = F.filter("begins", lambda place: place["at"] == F.array_min("common"))[0]["line"]
-    return both.select("phrase", "doc", F.size("common").cast("long").alias("occurrences"), line.alias("first_line"))
+    terms = [row["term"] for row in asked.select("term").distinct().collect()]
+    places = spark.read.parquet(f"{folder}/places").where(F.col("term").isin(terms)).select("term", "number", "at", "line")
+    # A phrase starts wherever each of its words stands as far on as in the phrase.
+    starts = places.join(F.broadcast(asked), "term").groupBy("phrase", "words", "number", (F.col("at") - F.col("i")).alias("start")).agg(
+        F.count("*").alias("found"), F.max(F.when(F.col("i") == 0, F.col("line"))).alias("line"))
+    found = starts.where("found = words").groupBy("phrase", "number").agg(
+        F.count("*").alias("occurrences"), F.min_by("line", "start").alias("first_line"))
+    documents = spark.read.parquet(f"{folder}/documents").select("number", "doc")
+    return found.join(documents, "number").select("phrase", "doc", "occurrences", "first_line")

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import math
 import random
 
 import pytest
@@ -52,6 +53,34 @@ def test_phrases_run_over_lines_and_overlap(spark, scratch):
     assert sorted(map(tuple, found.collect())) == [("a  a", "d", 2, 1), ("a a", "d", 2, 1)]
 
 
+def test_frequent_terms_are_stored_by_many_tasks(spark, scratch, monkeypatch):
+    monkeypatch.setattr(search, "TOKENS_PER_TASK", 500)
+    lines = [(f"d{i:03d}", 1, "a " * 9 + "b") for i in range(300)]
+    search.store_index(spark.createDataFrame(lines, "doc string, line_no int, text string"), f"{scratch}/index", block=10)
+    places = spark.read.parquet(f"{scratch}/index/places").where("term = 'a'")
+    rows = [row["count"] for row in places.groupBy(F.input_file_name()).count().collect()]
+    assert sum(rows) == 2700 and max(rows) < 2700 / 2
+    assert search.phrase_search(spark, f"{scratch}/index", ["a b"]).count() == 300
+
+
+def test_searches_over_odd_lines(spark, scratch):
+    """Lines without text or number, a line that comes twice, and documents without a word."""
+    lines = [("d", 1, "a b"), ("d", 1, "a b"), ("d", 2, None), ("e", 1, " "), ("f", None, "b a"), ("g", 1, None)]
+    search.store_index(spark.createDataFrame(lines, "doc string, line_no int, text string"), f"{scratch}/index")
+    found = search.phrase_search(spark, f"{scratch}/index", ["b a", "a b"]).collect()
+    assert {tuple(row) for row in found} == {("a b", "d", 2, 1), ("b a", "d", 1, 1), ("b a", "f", 1, None)}
+    score = lambda tf, length: round(math.log(1 + 2.5 / 2.5) * 2.2 * tf / (tf + 0.3 + 0.9 * length / 1.5), 6)
+    assert list(map(tuple, search.ranked_search(spark, f"{scratch}/index", ["a"]).orderBy("rank").collect())) == [
+        ("a", 1, "d", score(2, 4)), ("a", 2, "f", score(1, 2))]
+
+
+@pytest.mark.parametrize("lines", [[], [("d", 1, ""), ("e", 1, None)]], ids=["no lines", "no words"])
+def test_searches_over_nothing(spark, scratch, lines):
+    search.store_index(spark.createDataFrame(lines, "doc string, line_no int, text string"), f"{scratch}/index")
+    assert search.phrase_search(spark, f"{scratch}/index", ["a b", ""]).isEmpty()
+    assert search.ranked_search(spark, f"{scratch}/index", ["a b", ""]).isEmpty()
+
+
 def test_best_of_a_range_may_lead_no_day(spark, scratch):
     """Product 0 is bought a little every day, so it is best over all days and far down the list of each."""
     rows = [(day, day * 100 + item, n) for day in range(1, 6) for item in range(1, 20) for n in range(4)]
