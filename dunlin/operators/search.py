ranked_search_job: read only the rows of the words asked for

Symptom: ranked_search_job still spilled to disk while answering, after its index was built without spilling.
Evidence: Over 44 million tokens on 6 cores with 3 GB, a search joined its few blocks with the scores of all terms, twice. That shuffled 566 MB and spilled 151 MB, with 252 MB held by one task.
Fix: The stored tables are filtered by the words of the queries while they are read, as phrase searches do already.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1147 -> 621 s, shuffle 5.44 -> 1.53 GB, spill 0.52 -> 0.00 GB, read 1.96 -> 0.94 GB, longest task 34 -> 7 s, peak JVM execution memory of a task 372 -> 168 MB; at 6 GB of input CPU 5052 -> 2352 s, shuffle 32.02 -> 9.79 GB, spill 12.46 -> 0.00 GB, read 11.94 -> 5.82 GB, longest task 36 -> 10 s, peak JVM execution memory of a task 974 -> 570 MB; with hot keys, at 1 GB of input CPU 1063 -> 640 s, shuffle 5.44 -> 1.53 GB, spill 0.51 -> 0.00 GB, read 1.96 -> 0.94 GB, longest task 29 -> 7 s, peak JVM execution memory of a task 372 -> 168 MB.

@@ -81,9 +81,15 @@ def store_index(corpus: DataFrame, folder: str, block: int = BLOCK) -> None:
     df.join(tenth, "term", "left").select("term", rarity.alias("rarity"), (rarity * F.col("score")).alias("tenth")).write.parquet(f"{folder}/terms")
 
 
-def block_scores(spark: SparkSession, folder: str, blocks: DataFrame) -> DataFrame:
+def stored_rows(spark: SparkSession, folder: str, table: str, asked: Sequence[str]) -> DataFrame:
+    """The rows of a stored table for the words of some phrases or queries; others are left out while reading."""
+    words = spark.createDataFrame([(text,) for text in asked], "text string").select(F.explode(tokens("text")).alias("term")).distinct()
+    return spark.read.parquet(f"{folder}/{table}").where(F.col("term").isin([row["term"] for row in words.collect()]))
+
+
+def block_scores(places: DataFrame, blocks: DataFrame) -> DataFrame:
     """(query, number, score) for the documents of some blocks (query, term, rarity, block)."""
-    scored = spark.read.parquet(f"{folder}/places").where("score IS NOT NULL").select("term", "block", "number", "score")
+    scored = places.where("score IS NOT NULL").select("term", "block", "number", "score")
     found = blocks.join(scored, ["term", "block"])
     return found.groupBy("query", "number").agg(F.round(F.sum(F.col("rarity") * F.col("score")), 6).alias("score"))
 
@@ -92,14 +98,14 @@ def needed_blocks(spark: SparkSession, folder: str, queries: Sequence[str]) -> D
     """The chunks that can hold one of a query's best documents: (query, term, rarity, block)."""
     asked = spark.createDataFrame([(q,) for q in dict.fromkeys(queries)], "query string")
     asked = asked.select("query", F.explode(F.array_distinct(tokens("query"))).alias("term"))
-    asked = asked.join(spark.read.parquet(f"{folder}/terms"), "term")
-    blocks = asked.join(spark.read.parquet(f"{folder}/chunks"), "term")
+    asked = asked.join(stored_rows(spark, folder, "terms", queries), "term")
+    blocks = asked.join(stored_rows(spark, folder, "chunks", queries), "term")
     blocks = staged(blocks.select("query", "term", "rarity", "block", (F.col("rarity") * F.col("best")).alias("best")), "asked-blocks")
     reach = blocks.groupBy("query", "block").agg(F.sum("best").alias("most"))
     # Two bounds that ten documents reach: the tenth best of any one term, and of the most promising blocks.
     single = asked.select("query", F.col("tenth").alias("least"))
     tried = top_k(reach, ["query"], [F.desc("most"), F.asc("block")], TRIED).select("query", "block")
-    tried = block_scores(spark, folder, blocks.join(tried, ["query", "block"]))
+    tried = block_scores(stored_rows(spark, folder, "places", queries), blocks.join(tried, ["query", "block"]))
     tenth = top_k(tried, ["query"], [F.desc("score")], BEST).where(F.col("rank") == BEST).select("query", F.col("score").alias("least"))
     least = single.unionByName(tenth).groupBy("query").agg(F.max("least").alias("least"))
     reach = reach.join(least, "query", "left").where(F.col("least").isNull() | (F.col("most") >= F.col("least") - ROUNDING))
@@ -108,7 +114,7 @@ def needed_blocks(spark: SparkSession, folder: str, queries: Sequence[str]) -> D
 
 def ranked_search(spark: SparkSession, folder: str, queries: Sequence[str]) -> DataFrame:
     """The ten best documents of each query: (query, rank, doc, score); ties go by document name."""
-    scores = block_scores(spark, folder, needed_blocks(spark, folder, queries))
+    scores = block_scores(stored_rows(spark, folder, "places", queries), needed_blocks(spark, folder, queries))
     scores = scores.join(spark.read.parquet(f"{folder}/documents").select("number", "doc"), "number")
     return top_k(scores, ["query"], [F.desc("score"), F.asc("doc")], BEST).select("query", "rank", "doc", "score")
 
@@ -120,8 +126,7 @@ def phrase_search(spark: SparkSession, folder: str, phrases: Sequence[str]) -> D
     """
     asked = spark.createDataFrame([(p,) for p in dict.fromkeys(phrases)], "phrase string")
     asked = asked.select("phrase", F.size(tokens("phrase")).alias("words"), F.posexplode(tokens("phrase")).alias("i", "term"))
-    terms = [row["term"] for row in asked.select("term").distinct().collect()]
-    places = spark.read.parquet(f"{folder}/places").where(F.col("term").isin(terms)).select("term", "number", "at", "line")
+    places = stored_rows(spark, folder, "places", phrases).select("term", "number", "at", "line")
     # A phrase starts wherever each of its words stands as far on as in the phrase.
     starts = places.join(F.broadcast(asked), "term").groupBy("phrase", "words", "number", (F.col("at") - F.col("i")).alias("start")).agg(
         F.count("*").alias("found"), F.max(F.when(F.col("i") == 0, F.col("line"))).alias("line"))

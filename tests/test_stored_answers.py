@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import math
 import random
+import re
 
 import pytest
 from pyspark.sql import functions as F
@@ -63,6 +64,15 @@ def test_frequent_terms_are_stored_by_many_tasks(spark, scratch, monkeypatch):
     assert search.phrase_search(spark, f"{scratch}/index", ["a b"]).count() == 300
 
 
+def test_searches_read_only_their_words(spark, scratch):
+    lines = [(f"d{i}", 1, "a b c d") for i in range(20)]
+    search.store_index(spark.createDataFrame(lines, "doc string, line_no int, text string"), f"{scratch}/index")
+    for found in (search.phrase_search(spark, f"{scratch}/index", ["b c"]), search.ranked_search(spark, f"{scratch}/index", ["c b"])):
+        plan = found._jdf.queryExecution().executedPlan().toString()
+        scans = [line for line in plan.split("\n") if "FileScan" in line and "term#" in line and "places" in line]
+        assert scans and all(re.search(r"In\(term, \[[bc],[bc]\]\)", line) for line in scans)
+
+
 def test_searches_over_odd_lines(spark, scratch):
     """Lines without text or number, a line that comes twice, and documents without a word."""
     lines = [("d", 1, "a b"), ("d", 1, "a b"), ("d", 2, None), ("e", 1, " "), ("f", None, "b a"), ("g", 1, None)]
